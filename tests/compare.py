@@ -1,5 +1,6 @@
 """Helpers that compare a Spark result with DuckDB running reference SQL."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -28,6 +29,12 @@ def _flat(v, digits):
     return v
 
 
+def _micros(v) -> float:
+    if isinstance(v, dt.datetime):
+        return (v.replace(tzinfo=None) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)
+    return float((v - dt.date(1970, 1, 1)).days) * 86400e6
+
+
 def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(pdf)))
     for c in pdf.columns:
@@ -46,8 +53,7 @@ def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
                      for v in vals):
                 out[c] = pd.Series([np.nan if v is None else float(v) for v in vals])
             elif all(v is None or hasattr(v, "toordinal") for v in vals):
-                out[c] = pd.Series([np.nan if v is None else float(pd.Timestamp(v).value)
-                                    for v in vals])
+                out[c] = pd.Series([np.nan if v is None else _micros(v) for v in vals])
             else:
                 out[c] = pd.Series([None if v is None else str(v) for v in vals], dtype=object)
     keys = []
