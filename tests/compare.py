@@ -35,10 +35,30 @@ def _micros(v) -> float:
     return float((v - dt.date(1970, 1, 1)).days) * 86400e6
 
 
-def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
+def _is_array_col(s: pd.Series) -> bool:
+    for v in s:
+        if v is not None:
+            return isinstance(v, (list, tuple, np.ndarray))
+    return False
+
+
+def _as_float_array(v):
+    if v is None:
+        return None
+    if len(v) and isinstance(v[0], (list, tuple, np.ndarray)):
+        if isinstance(v[0], np.ndarray):
+            return np.stack(list(v)).astype(float)
+        return np.array(v, dtype=float)
+    return np.asarray(v, dtype=float)
+
+
+def _normalise(pdf: pd.DataFrame, digits: int, key=None) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(pdf)))
     for c in pdf.columns:
         s = pdf[c].reset_index(drop=True)
+        if key and c not in key and _is_array_col(s):
+            out[c] = pd.Series([_as_float_array(v) for v in s], dtype=object)
+            continue
         if pd.api.types.is_float_dtype(s):
             out[c] = s.astype("float64").round(digits)
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
@@ -57,7 +77,7 @@ def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
             else:
                 out[c] = pd.Series([None if v is None else str(v) for v in vals], dtype=object)
     keys = []
-    for c in out.columns:
+    for c in (key or out.columns):
         k = f"__k_{c}"
         if out[c].dtype == object:
             out[k] = out[c].map(lambda v: "" if v is None else repr(v))
@@ -69,6 +89,8 @@ def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
 
 
 def _close(a, b, rel, abs_tol):
+    if isinstance(a, np.ndarray) and isinstance(b, np.ndarray):
+        return a.shape == b.shape and bool(np.all(np.abs(a - b) <= np.maximum(abs_tol, rel * np.abs(b))))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
@@ -76,10 +98,11 @@ def _close(a, b, rel, abs_tol):
     return a == b
 
 
-def assert_frames_equal(got: pd.DataFrame, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-6):
+def assert_frames_equal(got: pd.DataFrame, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-6,
+                        key=None):
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    g, e = _normalise(got, digits), _normalise(expected, digits)
+    g, e = _normalise(got, digits, key), _normalise(expected, digits, key)
     abs_tol = 2 * 10 ** -digits
     for c in g.columns:
         a, b = g[c], e[c]
@@ -97,7 +120,11 @@ def assert_frames_equal(got: pd.DataFrame, expected: pd.DataFrame, digits: int =
                 assert _close(x, y, rel, abs_tol), (c, i, g.iloc[i].to_dict(), e.iloc[i].to_dict())
 
 
-def assert_same(df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-6):
-    """Same columns, same row multiset; doubles agree to ``digits`` places or ``rel``."""
+def assert_same(df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-6, key=None):
+    """Same columns, same row multiset; doubles agree to ``digits`` places or ``rel``.
+
+    With ``key`` (columns unique per row), rows are matched by key, which keeps
+    the comparison of large array columns fast.
+    """
     expected = duck(data_dir).execute(sql).df()
-    assert_frames_equal(df.toPandas(), expected, digits, rel)
+    assert_frames_equal(df.toPandas(), expected, digits, rel, key)
