@@ -21,8 +21,12 @@ def city_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(read_incidents(spark, data_dir), keys=["city_id"]).select(*SERIES_COLUMNS)
 
 
-def city_train_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_hourly_series(spark, data_dir).where(F.col("role") == "train")
+def city_train_series(spark: SparkSession, data_dir: str, test_hours: int = 50) -> DataFrame:
+    """Train rows of each city's series, with ``n`` the number of train rows."""
+    series = hourly_series(read_incidents(spark, data_dir), keys=["city_id"], test_hours=test_hours)
+    return (series.where(F.col("role") == "train")
+            .withColumn("n", F.col("n") - test_hours)
+            .select(*SERIES_COLUMNS, "n"))
 
 
 def _write_and_reload(spark: SparkSession, series: DataFrame, name: str,
