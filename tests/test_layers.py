@@ -1,0 +1,100 @@
+import numpy as np
+import pytest
+
+from tsforge.models.layers import Adam, loss_and_grad
+from tsforge.models.specs import build_classifier, build_model, classifier_spec
+from tsforge.models.training import run_epoch
+
+SPECS = {
+    "stacked": ({"family": "stacked_lstm", "steps": 80, "features": ["n"], "middle_layers": 2, "units": 20,
+                 "activation": "tanh", "dropout": 0.2}, 11621),
+    "bi": ({"family": "bidirectional_lstm", "steps": 80, "features": ["n"], "middle_layers": 2, "units": 20,
+            "activation": "tanh", "dropout": 0.2}, 32841),
+    "cnn_lstm": ({"family": "cnn_lstm", "steps": 80, "n_seq": 2, "features": ["n"], "middle_layers": 2,
+                  "units": 20, "filters": 64, "kernel_size": 1, "activation": "tanh", "dropout": 0.2}, 110789),
+    "two": ({"family": "stacked_lstm", "steps": 80, "features": ["n", "l"], "middle_layers": 2, "units": 20,
+             "activation": "tanh", "dropout": 0.2}, 11701),
+    "lstm_dense": ({"family": "lstm_dense", "steps": 12, "features": list("abcdef"), "middle_layers": 1,
+                    "units": 64, "activation": "tanh", "dropout": 0.0}, 22401),
+    "cnn": ({"family": "cnn", "steps": 12, "features": list("abcdef"), "middle_layers": 1, "units": 16,
+             "filters": 16, "kernel_size": 5, "activation": "relu", "dropout": 0.0}, 1553),
+}
+
+
+@pytest.mark.parametrize("name", list(SPECS))
+def test_parameter_counts(name):
+    spec, count = SPECS[name]
+    assert build_model(spec).n_params() == count
+
+
+def _small(spec):
+    small = dict(spec)
+    small["steps"] = 6 if spec["family"] != "cnn" else 8
+    small["units"] = 3
+    if "filters" in spec and spec.get("filters"):
+        small["filters"] = 4
+    small["dropout"] = 0.0
+    return small
+
+
+@pytest.mark.parametrize("name", list(SPECS))
+def test_gradients_match_finite_differences(name):
+    spec = _small(SPECS[name][0])
+    model = build_model(spec, seed=3, dtype=np.float64)
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(4, *model.input_shape))
+    y = rng.normal(size=4)
+    kind = "mse"
+    out = model.forward(x, train=True, rng=rng)
+    _, g = loss_and_grad(kind, out, y)
+    grad = model.backward(g)
+    theta = model.get_flat()
+    idx = np.random.default_rng(1).choice(len(theta), size=min(25, len(theta)), replace=False)
+    eps = 1e-6
+    for i in idx:
+        t2 = theta.copy()
+        t2[i] += eps
+        model.set_flat(t2)
+        lp = loss_and_grad(kind, model.forward(x), y)[0]
+        t2[i] -= 2 * eps
+        model.set_flat(t2)
+        lm = loss_and_grad(kind, model.forward(x), y)[0]
+        num = (lp - lm) / (2 * eps)
+        assert abs(num - grad[i]) <= 1e-5 + 1e-4 * abs(num), (i, num, grad[i])
+    model.set_flat(theta)
+
+
+def test_classifier_gradients():
+    model = build_classifier(classifier_spec(5, (4, 3), 3), seed=1, dtype=np.float64)
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(6, 5)), rng.integers(0, 3, size=6)
+    from tsforge.models.layers import softmax_rows
+    _, g = loss_and_grad("sparse_ce", softmax_rows(model.forward(x)), y)
+    grad = model.backward(g)
+    theta = model.get_flat()
+    for i in range(0, len(theta), 7):
+        t2 = theta.copy()
+        t2[i] += 1e-6
+        model.set_flat(t2)
+        lp = loss_and_grad("sparse_ce", softmax_rows(model.forward(x)), y)[0]
+        t2[i] -= 2e-6
+        model.set_flat(t2)
+        lm = loss_and_grad("sparse_ce", softmax_rows(model.forward(x)), y)[0]
+        assert abs((lp - lm) / 2e-6 - grad[i]) < 1e-5
+    model.set_flat(theta)
+
+
+def test_loss_falls_on_a_sine_wave():
+    spec = {"family": "lstm_dense", "steps": 12, "features": ["v"], "middle_layers": 1, "units": 8,
+            "activation": "tanh", "dropout": 0.0}
+    model = build_model(spec, seed=0, dtype=np.float64)
+    t = np.arange(400)
+    v = np.sin(t / 6.0)
+    x = np.stack([v[i - 12:i] for i in range(12, 400)])[..., None]
+    y = v[12:400]
+    opt = Adam(model.n_params(), rate=1e-2)
+    rng = np.random.default_rng(0)
+    first, _ = run_epoch(model, opt, x, y, "mse", 32, True, rng)
+    for _ in range(15):
+        last, _ = run_epoch(model, opt, x, y, "mse", 32, True, rng)
+    assert last < first / 5

@@ -1,0 +1,5 @@
+"""Forecaster and classifier specifications and the Spark jobs that train them.
+
+The arithmetic of each layer is NumPy inside Spark tasks; Spark shards the
+samples, runs the passes and combines results.
+"""

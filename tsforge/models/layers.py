@@ -1,0 +1,409 @@
+"""Layer arithmetic for the fixed model families, forward and backward.
+
+Conventions follow the common Keras defaults: LSTM gates in the order input,
+forget, cell, output with sigmoid gates, forget bias 1, Glorot-uniform input
+weights, orthogonal recurrent weights and zero biases; inverted dropout; Adam
+with rate 1e-3, betas 0.9 / 0.999 and epsilon 1e-7.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def glorot(rng: np.random.Generator, fan_in: int, fan_out: int, shape) -> np.ndarray:
+    limit = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=shape)
+
+
+def orthogonal(rng: np.random.Generator, rows: int, cols: int) -> np.ndarray:
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if rows >= cols else q.T
+
+
+def sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+ACTIVATIONS = {
+    "linear": (lambda z: z, lambda z, a: np.ones_like(z)),
+    "relu": (lambda z: np.maximum(z, 0.0), lambda z, a: (z > 0).astype(z.dtype)),
+    "tanh": (np.tanh, lambda z, a: 1.0 - a * a),
+    "sigmoid": (sigmoid, lambda z, a: a * (1.0 - a)),
+}
+
+
+class Layer:
+    params: list[np.ndarray]
+    grads: list[np.ndarray]
+
+    def build(self, rng, in_shape: tuple) -> tuple:
+        self.params, self.grads = [], []
+        return in_shape
+
+    def forward(self, x, train: bool, rng) -> np.ndarray:
+        raise NotImplementedError
+
+    def backward(self, dy) -> np.ndarray:
+        raise NotImplementedError
+
+
+class Dense(Layer):
+    """Affine map on the last axis, then an activation."""
+
+    def __init__(self, units: int, activation: str = "linear", bias_init: float = 0.0):
+        self.units, self.activation, self.bias_init = units, activation, bias_init
+
+    def build(self, rng, in_shape):
+        n_in = in_shape[-1]
+        self.params = [glorot(rng, n_in, self.units, (n_in, self.units)),
+                       np.full(self.units, self.bias_init)]
+        return (*in_shape[:-1], self.units)
+
+    def forward(self, x, train, rng):
+        w, b = self.params
+        self.x = x
+        self.z = x @ w + b
+        self.a = ACTIVATIONS[self.activation][0](self.z)
+        return self.a
+
+    def backward(self, dy):
+        w, _ = self.params
+        dz = dy * ACTIVATIONS[self.activation][1](self.z, self.a)
+        x2 = self.x.reshape(-1, self.x.shape[-1])
+        dz2 = dz.reshape(-1, dz.shape[-1])
+        self.grads = [x2.T @ dz2, dz2.sum(axis=0)]
+        return dz @ w.T
+
+
+class Dropout(Layer):
+    def __init__(self, rate: float):
+        self.rate = rate
+
+    def forward(self, x, train, rng):
+        if not train or self.rate <= 0:
+            self.mask = None
+            return x
+        keep = 1.0 - self.rate
+        self.mask = (rng.random(x.shape) < keep) / keep
+        return x * self.mask
+
+    def backward(self, dy):
+        self.grads = []
+        return dy if self.mask is None else dy * self.mask
+
+
+class Flatten(Layer):
+    """Flatten every axis after the first ``keep`` axes."""
+
+    def __init__(self, keep: int = 1):
+        self.keep = keep
+
+    def build(self, rng, in_shape):
+        self.params, self.grads = [], []
+        head = in_shape[: self.keep - 1]
+        return (*head, int(np.prod(in_shape[self.keep - 1:])))
+
+    def forward(self, x, train, rng):
+        self.shape = x.shape
+        return x.reshape(*x.shape[: self.keep], -1)
+
+    def backward(self, dy):
+        self.grads = []
+        return dy.reshape(self.shape)
+
+
+class LSTM(Layer):
+    """Recurrent layer over axis 1 of ``(batch, time, features)``."""
+
+    def __init__(self, units: int, return_sequences: bool = False, activation: str = "tanh",
+                 go_backwards: bool = False):
+        self.units, self.return_sequences = units, return_sequences
+        self.activation, self.go_backwards = activation, go_backwards
+
+    def build(self, rng, in_shape):
+        n_in, u = in_shape[-1], self.units
+        bias = np.zeros(4 * u)
+        bias[u:2 * u] = 1.0
+        self.params = [glorot(rng, n_in, 4 * u, (n_in, 4 * u)), orthogonal(rng, u, 4 * u), bias]
+        t = in_shape[0]
+        return (t, u) if self.return_sequences else (u,)
+
+    def forward(self, x, train, rng):
+        w, r, b = self.params
+        if self.go_backwards:
+            x = x[:, ::-1]
+        bsz, steps, _ = x.shape
+        u = self.units
+        act, _ = ACTIVATIONS[self.activation]
+        xw = (x.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * u) + b
+        h = np.zeros((bsz, u), dtype=x.dtype)
+        c = np.zeros((bsz, u), dtype=x.dtype)
+        self.cache = []
+        hs = np.empty((bsz, steps, u), dtype=x.dtype)
+        for t in range(steps):
+            z = xw[:, t] + h @ r
+            i = sigmoid(z[:, :u])
+            f = sigmoid(z[:, u:2 * u])
+            g = act(z[:, 2 * u:3 * u])
+            o = sigmoid(z[:, 3 * u:])
+            c_prev, h_prev = c, h
+            c = f * c + i * g
+            tc = act(c)
+            h = o * tc
+            self.cache.append((i, f, g, o, c_prev, h_prev, tc))
+            hs[:, t] = h
+        self.x = x
+        return hs if self.return_sequences else h
+
+    def backward(self, dy):
+        w, r, _ = self.params
+        x = self.x
+        bsz, steps, _ = x.shape
+        u = self.units
+        dw, dr, db = np.zeros_like(w), np.zeros_like(r), np.zeros(4 * u, dtype=x.dtype)
+        dx = np.empty_like(x)
+        dh_next = np.zeros((bsz, u), dtype=x.dtype)
+        dc_next = np.zeros((bsz, u), dtype=x.dtype)
+        dz_all = np.empty((bsz, steps, 4 * u), dtype=x.dtype)
+        tanh_like = self.activation == "tanh"
+        for t in reversed(range(steps)):
+            i, f, g, o, c_prev, h_prev, tc = self.cache[t]
+            dh = dh_next + (dy[:, t] if self.return_sequences else (dy if t == steps - 1 else 0.0))
+            do = dh * tc
+            dtc = dh * o
+            dc = dc_next + dtc * ((1.0 - tc * tc) if tanh_like else ACTIVATIONS[self.activation][1](None, tc))
+            di = dc * g
+            dg = dc * i
+            df = dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f),
+                                 dg * ((1 - g * g) if tanh_like else 1.0), do * o * (1 - o)], axis=1)
+            dz_all[:, t] = dz
+            dr += h_prev.T @ dz
+            dh_next = dz @ r.T
+        dz2 = dz_all.reshape(bsz * steps, 4 * u)
+        dw = x.reshape(bsz * steps, -1).T @ dz2
+        db = dz2.sum(axis=0)
+        dx = (dz2 @ w.T).reshape(x.shape)
+        self.grads = [dw, dr, db]
+        return dx[:, ::-1] if self.go_backwards else dx
+
+
+class Bidirectional(Layer):
+    """A forward and a backward LSTM whose outputs are concatenated."""
+
+    def __init__(self, units: int, return_sequences: bool = False, activation: str = "tanh"):
+        self.fwd = LSTM(units, return_sequences, activation)
+        self.bwd = LSTM(units, return_sequences, activation, go_backwards=True)
+        self.units, self.return_sequences = units, return_sequences
+
+    def build(self, rng, in_shape):
+        out = self.fwd.build(rng, in_shape)
+        self.bwd.build(rng, in_shape)
+        self.params = self.fwd.params + self.bwd.params
+        return (*out[:-1], 2 * self.units)
+
+    def _sync(self):
+        self.fwd.params = self.params[:3]
+        self.bwd.params = self.params[3:]
+
+    def forward(self, x, train, rng):
+        self._sync()
+        a = self.fwd.forward(x, train, rng)
+        bk = self.bwd.forward(x, train, rng)
+        if self.return_sequences:
+            bk = bk[:, ::-1]
+        return np.concatenate([a, bk], axis=-1)
+
+    def backward(self, dy):
+        u = self.units
+        da, db_ = dy[..., :u], dy[..., u:]
+        if self.return_sequences:
+            db_ = db_[:, ::-1]
+        dx = self.fwd.backward(da) + self.bwd.backward(db_)
+        self.grads = self.fwd.grads + self.bwd.grads
+        return dx
+
+
+class Conv1D(Layer):
+    """Valid 1-D convolution over axis −2 (time), channels last; any leading axes."""
+
+    def __init__(self, filters: int, kernel_size: int, activation: str = "relu"):
+        self.filters, self.k, self.activation = filters, kernel_size, activation
+
+    def build(self, rng, in_shape):
+        n_in = in_shape[-1]
+        fan_in, fan_out = self.k * n_in, self.k * self.filters
+        self.params = [glorot(rng, fan_in, fan_out, (self.k, n_in, self.filters)), np.zeros(self.filters)]
+        return (*in_shape[:-2], in_shape[-2] - self.k + 1, self.filters)
+
+    def forward(self, x, train, rng):
+        w, b = self.params
+        steps = x.shape[-2] - self.k + 1
+        cols = np.stack([x[..., j:j + steps, :] for j in range(self.k)], axis=-2)  # (..., steps, k, in)
+        self.cols = cols
+        self.x_shape = x.shape
+        self.z = np.einsum("...tki,kif->...tf", cols, w) + b
+        self.a = ACTIVATIONS[self.activation][0](self.z)
+        return self.a
+
+    def backward(self, dy):
+        w, _ = self.params
+        dz = dy * ACTIVATIONS[self.activation][1](self.z, self.a)
+        cols2 = self.cols.reshape(-1, self.k, self.cols.shape[-1])
+        dw = np.einsum("nki,nf->kif", cols2, dz.reshape(-1, self.filters))
+        db = dz.reshape(-1, self.filters).sum(axis=0)
+        dcols = np.einsum("...tf,kif->...tki", dz, w)
+        dx = np.zeros(self.x_shape, dtype=dy.dtype)
+        steps = dz.shape[-2]
+        for j in range(self.k):
+            dx[..., j:j + steps, :] += dcols[..., j, :]
+        self.grads = [dw, db]
+        return dx
+
+
+class MaxPoolTime(Layer):
+    """Max pooling of size ``p`` over axis −2 (time); a remainder is dropped."""
+
+    def __init__(self, pool: int = 2):
+        self.p = pool
+
+    def build(self, rng, in_shape):
+        self.params, self.grads = [], []
+        return (*in_shape[:-2], in_shape[-2] // self.p, in_shape[-1])
+
+    def forward(self, x, train, rng):
+        steps = x.shape[-2] // self.p
+        xs = x[..., : steps * self.p, :].reshape(*x.shape[:-2], steps, self.p, x.shape[-1])
+        self.x_shape = x.shape
+        self.arg = xs.argmax(axis=-2)
+        return xs.max(axis=-2)
+
+    def backward(self, dy):
+        steps = dy.shape[-2]
+        grad = np.zeros((*dy.shape[:-2], steps, self.p, dy.shape[-1]), dtype=dy.dtype)
+        np.put_along_axis(grad, self.arg[..., None, :], dy[..., None, :], axis=-2)
+        dx = np.zeros(self.x_shape, dtype=dy.dtype)
+        dx[..., : steps * self.p, :] = grad.reshape(*dy.shape[:-2], steps * self.p, dy.shape[-1])
+        self.grads = []
+        return dx
+
+
+class AvgPoolLast(Layer):
+    """Average pooling of size ``p`` over the last axis (the filter axis of a
+    channels-last convolution output), a remainder dropped."""
+
+    def __init__(self, pool: int = 2):
+        self.p = pool
+
+    def build(self, rng, in_shape):
+        self.params, self.grads = [], []
+        return (*in_shape[:-1], in_shape[-1] // self.p)
+
+    def forward(self, x, train, rng):
+        m = x.shape[-1] // self.p
+        self.x_shape = x.shape
+        return x[..., : m * self.p].reshape(*x.shape[:-1], m, self.p).mean(axis=-1)
+
+    def backward(self, dy):
+        m = dy.shape[-1]
+        dx = np.zeros(self.x_shape, dtype=dy.dtype)
+        dx[..., : m * self.p] = np.repeat(dy / self.p, self.p, axis=-1)
+        self.grads = []
+        return dx
+
+
+class Sequential:
+    """A stack of layers with flat weight vectors for storage and averaging."""
+
+    def __init__(self, layers: list[Layer], input_shape: tuple, seed: int = 0, dtype=np.float64):
+        self.layers = layers
+        self.input_shape = input_shape
+        self.dtype = dtype
+        rng = np.random.default_rng(seed)
+        shape = input_shape
+        for layer in layers:
+            shape = layer.build(rng, shape)
+            layer.params = [p.astype(dtype) for p in layer.params]
+        self.output_shape = shape
+
+    def all_params(self) -> list[np.ndarray]:
+        return [p for layer in self.layers for p in layer.params]
+
+    def n_params(self) -> int:
+        return int(sum(p.size for p in self.all_params()))
+
+    def get_flat(self) -> np.ndarray:
+        return np.concatenate([p.ravel() for p in self.all_params()]).astype(np.float64)
+
+    def set_flat(self, flat: np.ndarray) -> None:
+        off = 0
+        for layer in self.layers:
+            new = []
+            for p in layer.params:
+                new.append(np.asarray(flat[off:off + p.size], dtype=self.dtype).reshape(p.shape))
+                off += p.size
+            layer.params = new
+
+    def forward(self, x: np.ndarray, train: bool = False, rng=None) -> np.ndarray:
+        out = x.astype(self.dtype, copy=False)
+        for layer in self.layers:
+            out = layer.forward(out, train, rng)
+        return out
+
+    def backward(self, dy: np.ndarray) -> np.ndarray:
+        grad = dy
+        for layer in reversed(self.layers):
+            grad = layer.backward(grad)
+        return np.concatenate([g.ravel() for layer in self.layers for g in layer.grads]).astype(np.float64) \
+            if any(layer.params for layer in self.layers) else np.zeros(0)
+
+
+class Adam:
+    """Adam over a flat parameter vector; its state can be averaged across shards."""
+
+    def __init__(self, n: int, rate: float = 1e-3, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7):
+        self.rate, self.b1, self.b2, self.eps = rate, beta1, beta2, eps
+        self.m = np.zeros(n)
+        self.v = np.zeros(n)
+        self.t = 0
+
+    def step(self, theta: np.ndarray, grad: np.ndarray) -> np.ndarray:
+        self.t += 1
+        self.m = self.b1 * self.m + (1 - self.b1) * grad
+        self.v = self.b2 * self.v + (1 - self.b2) * grad * grad
+        mhat = self.m / (1 - self.b1 ** self.t)
+        vhat = self.v / (1 - self.b2 ** self.t)
+        return theta - self.rate * mhat / (np.sqrt(vhat) + self.eps)
+
+
+def loss_and_grad(kind: str, pred: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Batch loss and its gradient with respect to the model output.
+
+    ``mse`` and ``rmse`` take ``pred`` of shape (batch, 1); ``sparse_ce`` takes
+    softmax probabilities (batch, classes) and integer labels, and returns the
+    gradient with respect to the logits feeding the softmax.
+    """
+    n = len(y)
+    if kind == "mse":
+        err = pred[:, 0] - y
+        return float(np.mean(err * err)), (2.0 * err / n)[:, None]
+    if kind == "rmse":
+        err = pred[:, 0] - y
+        r = float(np.sqrt(np.mean(err * err)))
+        return r, (err / (n * max(r, 1e-12)))[:, None]
+    if kind == "sparse_ce":
+        idx = y.astype(int)
+        p = np.clip(pred[np.arange(n), idx], 1e-7, 1.0)
+        grad = pred.copy()
+        grad[np.arange(n), idx] -= 1.0
+        return float(np.mean(-np.log(p))), grad / n
+    raise ValueError(kind)
+
+
+def softmax_rows(z: np.ndarray) -> np.ndarray:
+    e = np.exp(z - z.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)

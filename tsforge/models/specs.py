@@ -1,0 +1,76 @@
+"""Model specifications -> layer stacks.
+
+A specification is a row of the ``model_specs`` table (as a dict). The families
+are a stacked recurrent forecaster, its bidirectional variant, a
+convolutional-recurrent forecaster over sub-windows, a recurrent + dense
+forecaster and a convolutional forecaster, plus a dense classifier.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tsforge.models.layers import (
+    LSTM,
+    AvgPoolLast,
+    Bidirectional,
+    Conv1D,
+    Dense,
+    Dropout,
+    Flatten,
+    MaxPoolTime,
+    Sequential,
+)
+
+# Output bias of ReLU-output forecasters starts positive, so the unit is not
+# dead from the first step.
+RELU_OUTPUT_BIAS = 0.1
+
+
+def input_shape(spec: dict) -> tuple:
+    n_feat = len(spec["features"])
+    if spec["family"] == "cnn_lstm":
+        n_seq = int(spec["n_seq"])
+        return (n_seq, int(spec["steps"]) // n_seq, n_feat)
+    return (int(spec["steps"]), n_feat)
+
+
+def build_model(spec: dict, seed: int = 0, dtype=np.float32) -> Sequential:
+    fam = spec["family"]
+    units = int(spec["units"])
+    act = spec.get("activation") or "tanh"
+    rate = float(spec.get("dropout") or 0.0)
+    layers = []
+    if fam in ("stacked_lstm", "bidirectional_lstm"):
+        n = int(spec["middle_layers"]) + 2
+        cell = Bidirectional if fam == "bidirectional_lstm" else LSTM
+        for i in range(n):
+            layers += [cell(units, return_sequences=i < n - 1, activation=act), Dropout(rate)]
+        layers.append(Dense(1, "relu", bias_init=RELU_OUTPUT_BIAS))
+    elif fam == "cnn_lstm":
+        layers += [Conv1D(int(spec["filters"]), int(spec["kernel_size"]), "relu"), MaxPoolTime(2), Flatten(keep=2)]
+        n = int(spec["middle_layers"]) + 1
+        for i in range(n):
+            layers += [LSTM(units, return_sequences=i < n - 1, activation=act), Dropout(rate)]
+        layers.append(Dense(1, "relu", bias_init=RELU_OUTPUT_BIAS))
+    elif fam == "lstm_dense":
+        layers += [LSTM(units, activation="tanh"), Dense(units, act), Dense(1)]
+    elif fam == "cnn":
+        layers += [Conv1D(int(spec["filters"]), int(spec["kernel_size"]), act), AvgPoolLast(2), Flatten(),
+                   Dense(units), Dense(1)]
+    else:
+        raise ValueError(f"unknown model family {fam}")
+    return Sequential(layers, input_shape(spec), seed=seed, dtype=dtype)
+
+
+def classifier_spec(n_inputs: int, hidden=(16, 32), classes: int = 10) -> dict:
+    return {"family": "mlp", "n_inputs": n_inputs, "hidden": list(hidden), "classes": classes}
+
+
+def build_classifier(spec: dict, seed: int = 0, dtype=np.float32) -> Sequential:
+    layers = [Dense(h, "relu") for h in spec["hidden"]] + [Dense(int(spec["classes"]))]
+    return Sequential(layers, (int(spec["n_inputs"]),), seed=seed, dtype=dtype)
+
+
+def loss_kind(spec: dict) -> str:
+    return {"mse": "mse", "rmse": "rmse"}.get(spec.get("loss") or "mse", "mse")

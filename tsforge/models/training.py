@@ -1,0 +1,55 @@
+"""Mini-batch training passes on NumPy arrays, run inside Spark tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tsforge.models.layers import Adam, Sequential, loss_and_grad, softmax_rows
+
+
+def stable_seed(*parts) -> int:
+    """A seed derived from the parts only, so a retried task repeats its draws."""
+    import hashlib
+    text = "|".join("" if p is None else str(p) for p in parts)
+    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], "little") & ((1 << 63) - 1)
+
+
+def predict(model: Sequential, x: np.ndarray, batch_size: int = 4096, probs: bool = False) -> np.ndarray:
+    outs = []
+    for s in range(0, len(x), batch_size):
+        out = model.forward(x[s:s + batch_size], train=False)
+        outs.append(softmax_rows(out) if probs else out)
+    if not outs:
+        return np.zeros((0, 1))
+    return np.concatenate(outs)
+
+
+def run_epoch(model: Sequential, opt: Adam, x: np.ndarray, y: np.ndarray, loss: str, batch_size: int,
+              shuffle: bool, rng: np.random.Generator, on_batch=None) -> tuple[float, int]:
+    """One pass of mini-batch Adam; returns (mean batch loss, number of batches)."""
+    n = len(x)
+    order = rng.permutation(n) if shuffle else np.arange(n)
+    theta = model.get_flat()
+    total, batches = 0.0, 0
+    for s in range(0, n, batch_size):
+        idx = order[s:s + batch_size]
+        out = model.forward(x[idx], train=True, rng=rng)
+        if loss == "sparse_ce":
+            value, grad = loss_and_grad(loss, softmax_rows(out), y[idx])
+        else:
+            value, grad = loss_and_grad(loss, out, y[idx])
+        g = model.backward(grad.astype(model.dtype))
+        theta = opt.step(theta, g)
+        model.set_flat(theta)
+        total += value
+        batches += 1
+        if on_batch is not None:
+            on_batch(batches, value)
+    return (total / batches if batches else float("nan")), batches
+
+
+def evaluate(model: Sequential, x: np.ndarray, y: np.ndarray, loss: str) -> float:
+    if len(x) == 0:
+        return float("nan")
+    out = predict(model, x, probs=(loss == "sparse_ce"))
+    return loss_and_grad(loss, out, y)[0]
