@@ -1,0 +1,164 @@
+"""Spark jobs that train and apply the models.
+
+Global models use iterative parameter mixing: samples are hashed to a fixed
+number of shards and checkpointed (reliable storage, lineage cut, one partition
+per shard). Each epoch the driver broadcasts the weights and optimizer state,
+every shard runs one local pass of mini-batch Adam in its own task, and the
+driver averages the returned vectors weighted by sample count. Only weight
+vectors travel to the driver, never samples. With one shard this is ordinary
+sequential training.
+
+Per-series models are trained with ``applyInPandas``: each group is one series
+(and fold), bounded by the length of that series.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tsforge.models.layers import Adam
+from tsforge.models.specs import build_classifier, build_model, loss_kind
+from tsforge.models.training import predict, run_epoch, stable_seed
+
+SHARD_RESULT = T.StructType([
+    T.StructField("shard", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("loss", T.DoubleType()),
+    T.StructField("batches", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("m", T.ArrayType(T.DoubleType())),
+    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("t", T.LongType()),
+])
+
+
+def to_tensor(col: pd.Series, dtype=np.float32) -> np.ndarray:
+    """Stack an array (or nested array) column into one NumPy tensor."""
+    if len(col) == 0:
+        return np.zeros((0,), dtype=dtype)
+    first = col.iloc[0]
+    if len(first) and isinstance(first[0], (np.ndarray, list)):
+        if len(first[0]) and isinstance(first[0][0], (np.ndarray, list)):
+            return np.stack([np.stack([np.stack(list(r)) for r in v]) for v in col]).astype(dtype)
+        return np.stack([np.stack(list(v)) for v in col]).astype(dtype)
+    return np.stack(list(col)).astype(dtype)
+
+
+def samples_tensor(x: np.ndarray, spec: dict) -> np.ndarray:
+    """Reshape stacked windows to the model's input shape."""
+    from tsforge.models.specs import input_shape
+    return x.reshape(len(x), *input_shape(spec))
+
+
+def shard_samples(samples: DataFrame, keys: list[str], n_shards: int, seed: int) -> DataFrame:
+    """Samples hashed to ``n_shards`` partitions and reliably checkpointed."""
+    shard = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(n_shards)).cast("int")
+    return samples.withColumn("shard", shard).repartition(n_shards, "shard").checkpoint(eager=True)
+
+
+def _epoch_task(spec: dict, state_bc, epoch: int, seed, classifier: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        shard = int(pdf["shard"].iloc[0])
+        state = state_bc.value
+        if classifier:
+            model = build_classifier(spec)
+            x = to_tensor(pdf["x"])
+            y = pdf["y"].to_numpy(dtype=np.int64)
+            loss = "sparse_ce"
+        else:
+            model = build_model(spec)
+            x = samples_tensor(to_tensor(pdf["x"]), spec)
+            y = pdf["y"].to_numpy(dtype=np.float32)
+            loss = loss_kind(spec)
+        model.set_flat(np.asarray(state["weights"]))
+        opt = Adam(model.n_params())
+        opt.m, opt.v, opt.t = np.asarray(state["m"]), np.asarray(state["v"]), int(state["t"])
+        # a fixed order inside the shard, so a retried task sees the same batches
+        order = np.lexsort([pdf[k].to_numpy() for k in reversed(spec.get("_order_keys", []))]) \
+            if spec.get("_order_keys") else np.arange(len(pdf))
+        x, y = x[order], y[order]
+        rng = np.random.default_rng(stable_seed(seed, shard, epoch))
+        mean_loss, n_batches = run_epoch(model, opt, x, y, loss, int(spec["batch_size"]),
+                                         bool(spec.get("shuffle", True)), rng)
+        yield pd.DataFrame([{
+            "shard": shard, "n": len(x), "loss": mean_loss * n_batches, "batches": n_batches,
+            "weights": model.get_flat().tolist(), "m": opt.m.tolist(), "v": opt.v.tolist(), "t": opt.t}])
+    return run
+
+
+def fit_global(spark: SparkSession, sharded: DataFrame, spec: dict, seed, epochs: range,
+               state: dict, on_epoch: Callable[[int, float, dict], None] | None = None,
+               classifier: bool = False) -> dict:
+    """Run ``epochs`` of parameter-mixing training from ``state``.
+
+    ``state`` holds ``weights``, ``m``, ``v`` and ``t``. ``on_epoch(epoch,
+    loss, state)`` is called after every epoch with the mean batch loss.
+    """
+    columns = [c for c in ("x", "y", "shard", *spec.get("_order_keys", [])) if c in sharded.columns]
+    data = sharded.select(*columns)
+    for epoch in epochs:
+        bc = spark.sparkContext.broadcast(state)
+        rows = data.mapInPandas(_epoch_task(spec, bc, epoch, seed, classifier), SHARD_RESULT).collect()
+        bc.unpersist()
+        if not rows:
+            break
+        total = float(sum(r["n"] for r in rows))
+
+        def mix(name: str) -> np.ndarray:
+            return sum(np.asarray(r[name]) * (r["n"] / total) for r in rows)
+
+        state = {"weights": mix("weights"), "m": mix("m"), "v": mix("v"), "t": max(int(r["t"]) for r in rows)}
+        loss = sum(r["loss"] for r in rows) / max(1, sum(r["batches"] for r in rows))
+        if on_epoch is not None:
+            on_epoch(epoch, loss, state)
+    return state
+
+
+def initial_state(spec: dict, seed, classifier: bool = False) -> dict:
+    model = build_classifier(spec, seed=stable_seed(seed, "init")) if classifier else \
+        build_model(spec, seed=stable_seed(seed, "init"))
+    n = model.n_params()
+    return {"weights": model.get_flat(), "m": np.zeros(n), "v": np.zeros(n), "t": 0}
+
+
+def predict_frame(spark: SparkSession, samples: DataFrame, spec: dict, weights: np.ndarray,
+                  keep: list[str], out_col: str = "predicted_scaled", classifier: bool = False) -> DataFrame:
+    """Batch inference with broadcast weights; one output value (or probability array) per sample."""
+    bc = spark.sparkContext.broadcast(np.asarray(weights))
+    fields = [f for f in samples.schema.fields if f.name in keep]
+    out_type = T.ArrayType(T.DoubleType()) if classifier else T.DoubleType()
+    schema = T.StructType(fields + [T.StructField(out_col, out_type)])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = build_classifier(spec) if classifier else build_model(spec)
+        model.set_flat(bc.value)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = to_tensor(pdf["x"])
+            if classifier:
+                probs = predict(model, x.astype(np.float64), probs=True)
+                vals = [p.astype(float).tolist() for p in probs]
+            else:
+                vals = predict(model, samples_tensor(x, spec))[:, 0].astype(float)
+            out = pdf[keep].copy()
+            out[out_col] = list(vals) if classifier else vals
+            yield out
+
+    return samples.select(*keep, "x").mapInPandas(run, schema)
+
+
+def spec_json(spec: dict) -> str:
+    return json.dumps({k: (v.tolist() if isinstance(v, np.ndarray) else v) for k, v in spec.items()
+                       if not k.startswith("_")}, sort_keys=True, default=str)

@@ -35,6 +35,18 @@ ACTIVATIONS = {
 }
 
 
+def _project(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` on the last axis; few input features use broadcasting, which is
+    much faster than a matrix product with a tiny inner dimension."""
+    n_in = x.shape[-1]
+    if n_in <= 4:
+        out = x[..., 0:1] * w[0]
+        for j in range(1, n_in):
+            out = out + x[..., j:j + 1] * w[j]
+        return out
+    return (x.reshape(-1, n_in) @ w).reshape(*x.shape[:-1], w.shape[1])
+
+
 class Layer:
     params: list[np.ndarray]
     grads: list[np.ndarray]
@@ -87,7 +99,7 @@ class Dropout(Layer):
             self.mask = None
             return x
         keep = 1.0 - self.rate
-        self.mask = (rng.random(x.shape) < keep) / keep
+        self.mask = ((rng.random(x.shape) < keep) / keep).astype(x.dtype)
         return x * self.mask
 
     def backward(self, dy):
@@ -138,7 +150,7 @@ class LSTM(Layer):
         bsz, steps, _ = x.shape
         u = self.units
         act, _ = ACTIVATIONS[self.activation]
-        xw = (x.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * u) + b
+        xw = _project(x, w) + b
         h = np.zeros((bsz, u), dtype=x.dtype)
         c = np.zeros((bsz, u), dtype=x.dtype)
         self.cache = []
