@@ -1,0 +1,86 @@
+"""The model table: stored weights, scalers, training history and forecasts.
+
+Each trained model lives in its own folder under the shared checkpoint root,
+named by its registry id (derived from its specification) and a tag of the
+data it was trained on. The folder holds:
+
+- ``weights``: ``(model_id, spec_id, spec, epoch, kind, weights, trained_until)``
+  rows, one per saved checkpoint and one ``final`` row;
+- ``scalers``: the per-series scalers fitted for training, stored with the
+  model and reused at inference (never refitted);
+- ``history``: ``(model_id, epoch, loss)``;
+- ``forecast``: the job's forecast table;
+- ``_COMPLETE``: written last, so a half-written model is never used.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tsforge.session import checkpoint_root, path_exists, source_tag, touch
+
+WEIGHTS_SCHEMA = T.StructType([
+    T.StructField("model_id", T.StringType()),
+    T.StructField("spec_id", T.LongType()),
+    T.StructField("spec", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("trained_until", T.LongType()),
+])
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("model_id", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("loss", T.DoubleType()),
+])
+
+
+class ModelFolder:
+    def __init__(self, spark: SparkSession, model_id: str, data_dir: str, namespace: str = "models"):
+        self.spark = spark
+        self.model_id = model_id
+        safe = model_id.replace("/", "__")
+        self.path = f"{checkpoint_root(spark)}/tsforge/{namespace}/{source_tag(data_dir)}/{safe}"
+
+    def complete(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/_COMPLETE")
+
+    def mark_complete(self) -> None:
+        touch(self.spark, f"{self.path}/_COMPLETE")
+
+    def save_weights(self, spec_id: int, spec: str, epoch: int, kind: str, weights: np.ndarray,
+                     trained_until: int | None = None) -> None:
+        row = (self.model_id, int(spec_id), spec, int(epoch), kind, [float(v) for v in weights], trained_until)
+        df = self.spark.createDataFrame([row], WEIGHTS_SCHEMA)
+        df.write.mode("append").parquet(f"{self.path}/weights/kind={kind}/epoch={epoch}")
+
+    def weights(self) -> DataFrame:
+        return self.spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{self.path}/weights/*/*")
+
+    def final_weights(self) -> np.ndarray:
+        row = self.weights().where(F.col("kind") == "final").orderBy(F.desc("epoch")).first()
+        if row is None:
+            raise LookupError(f"no stored model {self.model_id}")
+        return np.asarray(row["weights"])
+
+    def latest_checkpoint(self, at_most: int | None = None):
+        df = self.weights().where(F.col("kind") == "checkpoint")
+        if at_most is not None:
+            df = df.where(F.col("epoch") <= at_most)
+        return df.orderBy(F.desc("epoch")).first()
+
+    def save_table(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def save_history(self, rows: list[tuple[int, float]], name: str = "history") -> None:
+        df = self.spark.createDataFrame([(self.model_id, int(e), float(v)) for e, v in rows], HISTORY_SCHEMA)
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}")

@@ -1,0 +1,234 @@
+"""Temperature forecasters per station: expanding-fold cross-validation, a
+refit on all samples, a one-month-ahead backtest and a recursive forecast.
+
+Every (station, fold) pair trains independently in its own ``applyInPandas``
+group, from fresh weights, with the target scaler fitted on that fold's
+training rows. Fold −1 is the refit on all samples.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tsforge.models.jobs import to_tensor
+from tsforge.models.layers import Adam
+from tsforge.models.registry import ModelFolder
+from tsforge.models.specs import build_model, loss_kind
+from tsforge.models.training import evaluate, predict, run_epoch, stable_seed
+from tsforge.operators.splits import expanding_folds
+from tsforge.operators.windows import sliding_windows
+from tsforge.plans.forecasting import BACKTEST_START, HORIZON, one_lag_folds
+from tsforge.plans.temperature import complete_positioned
+from tsforge.plans.traffic_models import load_spec
+from tsforge.sources.tables import MODEL_MEASURES
+
+TARGET = MODEL_MEASURES[0]
+REFIT = -1
+
+RESULT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("station_id", T.LongType()),
+    T.StructField("fold", T.IntegerType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("train_loss", T.DoubleType()),
+    T.StructField("val_loss", T.DoubleType()),
+    T.StructField("origin_pos", T.LongType()),
+    T.StructField("dt", T.DateType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("actual", T.DoubleType()),
+    T.StructField("predicted", T.DoubleType()),
+    T.StructField("rmse", T.DoubleType()),
+    T.StructField("mae", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("scale_min", T.DoubleType()),
+    T.StructField("scale_max", T.DoubleType()),
+    T.StructField("trained_until", T.LongType()),
+])
+
+
+def fold_samples(cp: DataFrame, steps: int) -> DataFrame:
+    """Raw windows per station tagged with every fold they belong to.
+
+    Folds 0..2 carry roles train / gap / validation / test by the label row;
+    fold −1 holds every window as 'train'. ``seed`` rows (one per station,
+    fold −1) carry the last ``steps`` rows as the start of the recursive forecast.
+    """
+    win = sliding_windows(cp, ["station_id"], MODEL_MEASURES, steps, nested=True)
+    folds = expanding_folds(cp.select("station_id", "pos", "n", "dt")).select("station_id", "pos", "fold", "role")
+    cv = win.join(folds, ["station_id", "pos"])
+    refit = win.select("*", F.lit(REFIT).alias("fold"), F.lit("train").alias("role"))
+    # a phantom row after each station's last row: its window seeds the recursive forecast
+    last = cp.groupBy("station_id").agg(F.max("pos").alias("_p"), F.first("n").alias("n"),
+                                        F.max("dt").alias("_last_dt"))
+    phantom = last.select("station_id", (F.col("_p") + 1).alias("pos"), "n",
+                          F.add_months("_last_dt", 1).alias("dt"),
+                          *[F.lit(None).cast("double").alias(m) for m in MODEL_MEASURES])
+    tail = cp.where(F.col("pos") >= F.col("n") - steps).select("station_id", "pos", "n", "dt", *MODEL_MEASURES)
+    seeds = sliding_windows(tail.unionByName(phantom), ["station_id"], MODEL_MEASURES, steps, nested=True).where(
+        F.col("pos") == F.col("n")).select("station_id", "pos", "n", "dt", "x", F.lit(None).cast("double").alias(TARGET),
+                                           F.lit(REFIT).alias("fold"), F.lit("seed").alias("role"))
+    cols = ["station_id", "pos", "n", "dt", "x", TARGET, "fold", "role"]
+    samples = cv.select(*cols).unionByName(refit.select(*cols)).unionByName(seeds.select(*cols))
+    rows = cp.select("station_id", "pos", TARGET)
+    fold_rows = expanding_folds(cp.select("station_id", "pos", "n", TARGET)).where(F.col("role") == "train")
+    scale = fold_rows.groupBy("station_id", "fold").agg(F.min(TARGET).alias("scale_min"),
+                                                        F.max(TARGET).alias("scale_max"))
+    whole = rows.groupBy("station_id").agg(F.min(TARGET).alias("scale_min"), F.max(TARGET).alias("scale_max"))
+    scale = scale.unionByName(whole.select("station_id", F.lit(REFIT).alias("fold"), "scale_min", "scale_max"))
+    return samples.join(scale, ["station_id", "fold"])
+
+
+def _scale(v, mn, mx):
+    span = (mx - mn) if mx != mn else 1.0
+    return -1.0 + (v - mn) / span * 2.0
+
+
+def _unscale(v, mn, mx):
+    span = (mx - mn) if mx != mn else 1.0
+    return mn + (v + 1.0) / 2.0 * span
+
+
+_INT_TYPES = {"station_id": "Int64", "fold": "Int32", "epoch": "Int32", "origin_pos": "Int64", "step": "Int32",
+              "trained_until": "Int64"}
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """Result rows with every column of the schema, nullable integers kept integral."""
+    frame = pd.DataFrame(rows).reindex(columns=[f.name for f in RESULT_SCHEMA.fields])
+    frame["weights"] = [w if isinstance(w, list) else None for w in frame["weights"]]
+    frame["dt"] = [d if hasattr(d, "toordinal") else None for d in frame["dt"]]
+    return frame.astype(_INT_TYPES)
+
+
+def _train_fold(spec: dict, backtest_start: int, horizon: int):
+    loss = loss_kind(spec)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _frame(_run(pdf))
+
+    def _run(pdf: pd.DataFrame) -> list[dict]:
+        station, fold = int(pdf["station_id"].iloc[0]), int(pdf["fold"].iloc[0])
+        mn, mx = float(pdf["scale_min"].iloc[0]), float(pdf["scale_max"].iloc[0])
+        pdf = pdf.sort_values("pos")
+        out = []
+        model = build_model(spec, seed=stable_seed(spec["seed"], station, fold, "init"))
+
+        def tensors(part: pd.DataFrame):
+            x = to_tensor(part["x"]).reshape(len(part), *model.input_shape).copy() if len(part) else \
+                np.zeros((0, *model.input_shape), dtype=np.float32)
+            if len(part):
+                x[..., 0] = _scale(x[..., 0], mn, mx)
+            y = _scale(part[TARGET].to_numpy(dtype=np.float64), mn, mx).astype(np.float32)
+            return x, y
+
+        train = pdf[pdf["role"] == "train"]
+        if train.empty:
+            return []
+        xt, yt = tensors(train)
+        val = pdf[pdf["role"] == "validation"]
+        xv, yv = tensors(val)
+        opt = Adam(model.n_params())
+        rng = np.random.default_rng(stable_seed(spec["seed"], station, fold))
+        for epoch in range(1, int(spec["epochs"]) + 1):
+            tl, _ = run_epoch(model, opt, xt, yt, loss, int(spec["batch_size"]), bool(spec["shuffle"]), rng)
+            vl = evaluate(model, xv, yv, "rmse") if len(val) else None
+            out.append({"kind": "history", "station_id": station, "fold": fold, "epoch": epoch,
+                        "train_loss": float(tl), "val_loss": vl})
+        if fold != REFIT:
+            test = pdf[pdf["role"] == "test"]
+            if len(test):
+                x, _ = tensors(test)
+                pred = _unscale(predict(model, x)[:, 0].astype(np.float64), mn, mx)
+                err = pred - test[TARGET].to_numpy(dtype=np.float64)
+                out.append({"kind": "fold_metric", "station_id": station, "fold": fold,
+                            "rmse": float(np.sqrt(np.mean(err * err))), "mae": float(np.mean(np.abs(err)))})
+            return out
+        trained_until = int(train["pos"].max())
+        out.append({"kind": "model", "station_id": station, "fold": fold, "weights": model.get_flat().tolist(),
+                    "scale_min": mn, "scale_max": mx, "trained_until": trained_until})
+        back = train[train["pos"] >= backtest_start]
+        if len(back):
+            x, _ = tensors(back)
+            pred = _unscale(predict(model, x)[:, 0].astype(np.float64), mn, mx)
+            for (_, r), p in zip(back.iterrows(), pred):
+                out.append({"kind": "backtest", "station_id": station, "fold": fold, "origin_pos": int(r["pos"]),
+                            "dt": r["dt"], "actual": float(r[TARGET]), "predicted": float(p)})
+        seed = pdf[pdf["role"] == "seed"]
+        if len(seed):
+            x, _ = tensors(seed)
+            window = x[0].copy()
+            last_other = window[-1, 1:].copy()
+            first_dt = seed["dt"].iloc[0]
+            for h in range(1, horizon + 1):
+                p = float(predict(model, window[None])[0, 0])
+                out.append({"kind": "forecast", "station_id": station, "fold": fold, "step": h,
+                            "dt": (pd.Timestamp(first_dt) + pd.DateOffset(months=h - 1)).date(),
+                            "predicted": float(_unscale(p, mn, mx))})
+                nxt = np.concatenate([[p], last_other]).astype(window.dtype)
+                window = np.vstack([window[1:], nxt[None]])
+        return out
+    return run
+
+
+def ensure_temperature_run(spark: SparkSession, data_dir: str, spec_id: int) -> ModelFolder:
+    """Cross-validate, refit and backtest ``spec_id`` on every station, once."""
+    spec = load_spec(spark, data_dir, spec_id)
+    folder = ModelFolder(spark, f"temperature_spec_{spec_id}", data_dir, namespace="temperature_models")
+    if not folder.complete():
+        samples = fold_samples(complete_positioned(spark, data_dir), int(spec["steps"]))
+        result = samples.groupBy("station_id", "fold").applyInPandas(
+            _train_fold(spec, BACKTEST_START, HORIZON), RESULT_SCHEMA)
+        folder.save_table(result.withColumn("spec_id", F.lit(spec_id).cast("bigint")), "runs")
+        folder.mark_complete()
+    return folder
+
+
+def _backtest(spark: SparkSession, data_dir: str, spec_id: int) -> DataFrame:
+    runs = ensure_temperature_run(spark, data_dir, spec_id).table("runs")
+    return runs.where(F.col("kind") == "backtest").select(
+        "station_id", "origin_pos", "dt", "actual", "predicted", F.lit(True).alias("in_sample"))
+
+
+def temperature_lstm_cv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spec 201 (recurrent + dense) per station: folds, refit, backtest from 1850."""
+    return _backtest(spark, data_dir, 201)
+
+
+def temperature_cnn_cv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spec 202 (convolutional) per station: folds, refit, backtest from 1850."""
+    return _backtest(spark, data_dir, 202)
+
+
+def temperature_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """12 months past each station's last record with the final spec-201 model."""
+    runs = ensure_temperature_run(spark, data_dir, 201).table("runs")
+    return runs.where(F.col("kind") == "forecast").select("station_id", "step", "dt", "predicted")
+
+
+def temperature_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation loss per epoch for every spec, station and fold."""
+    parts = [ensure_temperature_run(spark, data_dir, s).table("runs").where(F.col("kind") == "history")
+             for s in (201, 202)]
+    hist = parts[0].unionByName(parts[1])
+    return hist.select("spec_id", "station_id", "fold", "epoch", "train_loss", "val_loss")
+
+
+def compare_temperature_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specs 201, 202 and the one-lag baseline (spec 0) ranked per station by mean fold RMSE."""
+    parts = []
+    for s in (201, 202):
+        m = ensure_temperature_run(spark, data_dir, s).table("runs").where(F.col("kind") == "fold_metric")
+        parts.append(m.groupBy("station_id").agg(F.count(F.lit(1)).cast("int").alias("folds"),
+                                                 F.avg("rmse").alias("mean_rmse"))
+                     .select("station_id", F.lit(s).cast("bigint").alias("spec_id"), "folds", "mean_rmse"))
+    base = one_lag_folds(complete_positioned(spark, data_dir)).where(F.col("rmse").isNotNull())
+    parts.append(base.groupBy("station_id").agg(F.count(F.lit(1)).cast("int").alias("folds"),
+                                                F.avg("rmse").alias("mean_rmse"))
+                 .select("station_id", F.lit(0).cast("bigint").alias("spec_id"), "folds", "mean_rmse"))
+    table = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rank = F.rank().over(Window.partitionBy("station_id").orderBy("mean_rmse")).cast("int")
+    return table.withColumn("rank_no", rank)

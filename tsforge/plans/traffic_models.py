@@ -1,0 +1,306 @@
+"""Traffic count forecasters: train on every city's training windows, store
+the model with its scalers, and forecast each city's test hours one step ahead."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tsforge.models.jobs import fit_global, initial_state, predict_frame, shard_samples, spec_json, to_tensor
+from tsforge.models.layers import Adam
+from tsforge.models.registry import ModelFolder
+from tsforge.models.specs import build_model, loss_kind
+from tsforge.models.training import predict, run_epoch, stable_seed
+from tsforge.operators.forecast import error_metrics
+from tsforge.plans.forecasting import last_value_forecast, model_id_expr
+from tsforge.plans.hourly import city_hourly_series
+from tsforge.plans.samples import city_count_scalers, count_windows, holdout_windows
+from tsforge.sources.tables import read_model_specs
+
+SAMPLES_PER_SHARD = 20_000
+CHECKPOINT_EVERY = 5
+TEST_HOURS = 50
+
+FORECAST_COLUMNS = ["city_id", "hour", "origin_pos", "actual", "predicted", "spec_id"]
+
+
+def load_spec(spark: SparkSession, data_dir: str, spec_id: int) -> dict:
+    """One row of the specification table, with its registry id."""
+    row = (read_model_specs(spark, data_dir).where(F.col("spec_id") == spec_id)
+           .withColumn("model_id", model_id_expr()).first())
+    if row is None:
+        raise LookupError(f"no model specification {spec_id}")
+    spec = row.asDict()
+    spec["features"] = list(spec["features"])
+    if spec.get("seed") is None:
+        spec["seed"] = stable_seed("spec", spec_id)
+    return spec
+
+
+def series_with_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = city_hourly_series(spark, data_dir)
+    n = series.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"))
+    return series.join(n, "city_id")
+
+
+def _n_shards(spark: SparkSession, n_samples: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_samples / SAMPLES_PER_SHARD)))
+
+
+def _unscale(preds: DataFrame, scalers: DataFrame) -> DataFrame:
+    s = scalers.where(F.col("column_name") == "n_incidents").select(
+        "city_id", F.col("min").alias("_mn"), F.col("max").alias("_mx"), F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"))
+    span = F.when(F.col("_mx") - F.col("_mn") == 0, F.lit(1.0)).otherwise(F.col("_mx") - F.col("_mn"))
+    value = F.col("_mn") + (F.col("predicted_scaled") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * span
+    return preds.join(s, "city_id").withColumn("predicted", value).drop("_mn", "_mx", "_lo", "_hi")
+
+
+def train_global_model(spark: SparkSession, data_dir: str, spec: dict, folder: ModelFolder,
+                       stop_after: int | None = None, resume_from=None) -> None:
+    """Train ``spec`` on all cities' windows with parameter mixing; store it.
+
+    Weights are saved at epoch 0 and every 5 epochs, the loss per epoch is
+    recorded, and the final model is stored with its scalers. ``stop_after``
+    ends the run early (a stopped run); ``resume_from`` continues one.
+    """
+    feats = tuple(spec["features"])
+    series = series_with_length(spark, data_dir)
+    if resume_from is None:
+        scalers = folder.save_table(city_count_scalers(series, feats), "scalers")
+    else:
+        scalers = folder.table("scalers")
+    samples = count_windows(series, scalers, int(spec["steps"]), feats).select("city_id", "origin_pos", "x", "y")
+    n_samples = samples.count()
+    shards = _n_shards(spark, n_samples)
+    sharded = shard_samples(samples, ["city_id", "origin_pos"], shards, spec["seed"])
+    spec = {**spec, "_order_keys": ["city_id", "origin_pos"]}
+    info = spec_json(spec)
+    history: list[tuple[int, float]] = []
+    if resume_from is None:
+        state = initial_state(spec, spec["seed"])
+        folder.save_weights(spec["spec_id"], info, 0, "checkpoint", state["weights"])
+        first = 1
+    else:
+        state, first, history = resume_from
+    last = int(spec["epochs"]) if stop_after is None else min(int(spec["epochs"]), stop_after)
+
+    def on_epoch(epoch: int, loss: float, st: dict) -> None:
+        history.append((epoch, loss))
+        if epoch % CHECKPOINT_EVERY == 0:
+            folder.save_weights(spec["spec_id"], info, epoch, "checkpoint", st["weights"])
+            folder.save_table(spark.createDataFrame(
+                [(epoch, st["m"].tolist(), st["v"].tolist(), int(st["t"]))],
+                "epoch int, m array<double>, v array<double>, t long"), f"optimizer/epoch={epoch}")
+        folder.save_history(history)
+
+    state = fit_global(spark, sharded, spec, spec["seed"], range(first, last + 1), state, on_epoch)
+    if stop_after is not None and last < int(spec["epochs"]):
+        return
+    folder.save_weights(spec["spec_id"], info, last, "final", state["weights"])
+    sharded.unpersist()
+
+
+def forecast_holdout(spark: SparkSession, data_dir: str, spec: dict, folder: ModelFolder) -> DataFrame:
+    """One-step forecasts of every test hour from actual windows, in counts."""
+    feats = tuple(spec["features"])
+    scalers = folder.table("scalers")
+    series = series_with_length(spark, data_dir)
+    windows = holdout_windows(series, scalers, int(spec["steps"]), feats, TEST_HOURS)
+    preds = predict_frame(spark, windows, spec, folder.final_weights(),
+                          keep=["city_id", "origin_pos", "hour", "actual"])
+    out = _unscale(preds, scalers).select(
+        "city_id", "hour", "origin_pos", F.col("actual").cast("double").alias("actual"), "predicted",
+        F.lit(int(spec["spec_id"])).cast("bigint").alias("spec_id"))
+    return out
+
+
+def ensure_trained(spark: SparkSession, data_dir: str, spec_id: int) -> tuple[dict, ModelFolder]:
+    """Train, store and forecast ``spec_id`` unless a complete stored run exists."""
+    spec = load_spec(spark, data_dir, spec_id)
+    folder = ModelFolder(spark, spec["model_id"], data_dir)
+    if not folder.complete():
+        train_global_model(spark, data_dir, spec, folder)
+        folder.save_table(forecast_holdout(spark, data_dir, spec, folder), "forecast")
+        folder.mark_complete()
+    return spec, folder
+
+
+def holdout_job(spec_id: int):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        _, folder = ensure_trained(spark, data_dir, spec_id)
+        return folder.table("forecast").select(*FORECAST_COLUMNS)
+    job.__name__ = f"holdout_forecast_{spec_id}"
+    return job
+
+
+def traffic_stacked_lstm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked recurrent forecaster (spec 101): one model for all cities."""
+    return holdout_job(101)(spark, data_dir)
+
+
+def traffic_bidirectional_lstm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidirectional recurrent forecaster (spec 102)."""
+    return holdout_job(102)(spark, data_dir)
+
+
+def traffic_cnn_lstm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convolutional-recurrent forecaster over two 40-hour sub-windows (spec 103)."""
+    return holdout_job(103)(spark, data_dir)
+
+
+def traffic_two_feature_lstm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked recurrent forecaster on count and mean queue length (spec 104)."""
+    return holdout_job(104)(spark, data_dir)
+
+
+def find_stored_model(spark: SparkSession, data_dir: str, spec_id: int) -> tuple[dict, ModelFolder]:
+    """The stored model of a specification, found by its registry id alone."""
+    spec = load_spec(spark, data_dir, spec_id)
+    folder = ModelFolder(spark, spec["model_id"], data_dir)
+    if not folder.complete():
+        raise LookupError(f"no stored model for {spec['model_id']}")
+    return spec, folder
+
+
+def traffic_saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the test hours with the stored spec-105 model and its stored scalers."""
+    ensure_trained(spark, data_dir, 105)
+    spec, folder = find_stored_model(spark, data_dir, 105)
+    return forecast_holdout(spark, data_dir, spec, folder).select(*FORECAST_COLUMNS)
+
+
+def holdout_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error figures of the spec-101 forecasts per city and over all rows."""
+    fc = traffic_stacked_lstm_holdout(spark, data_dir)
+    per_city = error_metrics(fc, ["city_id"])
+    overall = error_metrics(fc, []).select(F.lit(None).cast("bigint").alias("city_id"), "*")
+    return per_city.unionByName(overall)
+
+
+def traffic_forecast_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each city's series next to the spec-101 forecast for it."""
+    fc = traffic_stacked_lstm_holdout(spark, data_dir).select("city_id", "hour", "predicted")
+    series = city_hourly_series(spark, data_dir)
+    return series.join(fc, ["city_id", "hour"], "left").select(
+        "city_id", "hour", "pos", "role", F.col("n_incidents").cast("double").alias("actual"), "predicted")
+
+
+def compare_traffic_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specs 101-104 and the last-value baseline (spec 0) ranked by holdout RMSE."""
+    parts = []
+    for spec_id in (101, 102, 103, 104):
+        parts.append(error_metrics(holdout_job(spec_id)(spark, data_dir), []).select(
+            F.lit(spec_id).cast("bigint").alias("spec_id"), "n", "rmse", "mae"))
+    base = last_value_forecast(city_hourly_series(spark, data_dir)).where(F.col("pos") >= 80)
+    parts.append(error_metrics(base, []).select(F.lit(0).cast("bigint").alias("spec_id"), "n", "rmse", "mae"))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    return table.withColumn("rank_no", F.rank().over(Window.orderBy("rmse")).cast("int"))
+
+
+PER_CITY_SCHEMA = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("hour", T.StringType()),
+    T.StructField("origin_pos", T.LongType()),
+    T.StructField("actual", T.DoubleType()),
+    T.StructField("predicted_scaled", T.DoubleType()),
+    T.StructField("model_id", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+
+def _train_city(spec: dict):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        city = int(pdf["city_id"].iloc[0])
+        train = pdf[pdf["kind"] == "train"].sort_values("origin_pos")
+        test = pdf[pdf["kind"] == "test"].sort_values("origin_pos")
+        if train.empty:
+            return pd.DataFrame(columns=[f.name for f in PER_CITY_SCHEMA.fields])
+        model = build_model(spec, seed=stable_seed(spec["seed"], city, "init"))
+        opt = Adam(model.n_params())
+        x = to_tensor(train["x"]).reshape(len(train), *model.input_shape)
+        y = train["y"].to_numpy(dtype=np.float32)
+        rng = np.random.default_rng(stable_seed(spec["seed"], city))
+        for _ in range(int(spec["epochs"])):
+            run_epoch(model, opt, x, y, loss_kind(spec), int(spec["batch_size"]), bool(spec["shuffle"]), rng)
+        model_id = f"{spec['model_id']}/city_{city}"
+        rows = []
+        if not test.empty:
+            xt = to_tensor(test["x"]).reshape(len(test), *model.input_shape)
+            pred = predict(model, xt)[:, 0]
+            for (_, r), p in zip(test.iterrows(), pred):
+                rows.append({"city_id": city, "hour": r["hour"], "origin_pos": int(r["origin_pos"]),
+                             "actual": float(r["actual"]), "predicted_scaled": float(p), "model_id": model_id,
+                             "weights": None})
+        rows.append({"city_id": city, "hour": None, "origin_pos": None, "actual": None, "predicted_scaled": None,
+                     "model_id": model_id, "weights": model.get_flat().tolist()})
+        return pd.DataFrame(rows)
+    return run
+
+
+def per_city_traffic_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spec-101 forecaster per city, trained on that city's windows only."""
+    spec = load_spec(spark, data_dir, 101)
+    folder = ModelFolder(spark, spec["model_id"], data_dir, namespace="per_city_models")
+    if not folder.complete():
+        series = series_with_length(spark, data_dir)
+        scalers = folder.save_table(city_count_scalers(series), "scalers")
+        train = count_windows(series, scalers, int(spec["steps"])).select(
+            "city_id", "origin_pos", "hour", "x", "y", F.lit(None).cast("double").alias("actual"),
+            F.lit("train").alias("kind"))
+        test = holdout_windows(series, scalers, int(spec["steps"])).select(
+            "city_id", "origin_pos", "hour", "x", "y", F.col("actual").cast("double"), F.lit("test").alias("kind"))
+        out = train.unionByName(test).groupBy("city_id").applyInPandas(_train_city(spec), PER_CITY_SCHEMA)
+        stored = folder.save_table(out, "runs")
+        fc = _unscale(stored.where(F.col("weights").isNull()), scalers).select(
+            "city_id", "hour", "origin_pos", "actual", "predicted", "model_id")
+        folder.save_table(fc, "forecast")
+        folder.mark_complete()
+    return folder.table("forecast")
+
+
+RESUME_HISTORY = T.StructType([
+    T.StructField("model_id", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("loss", T.DoubleType()),
+    T.StructField("resumed", T.BooleanType()),
+])
+
+
+def resume_training(spark: SparkSession, data_dir: str, spec: dict, folder: ModelFolder) -> DataFrame:
+    """Continue a stopped run from its latest saved weights and optimizer state.
+
+    Epochs after the checkpoint are trained again on the same samples and
+    scalers, so every epoch ends up done exactly once; the finished model is
+    stored in the same folder. Returns the run's history with a ``resumed`` flag.
+    """
+    if not folder.complete():
+        ckpt = folder.latest_checkpoint()
+        if ckpt is None:
+            raise LookupError(f"no saved weights for {folder.model_id}")
+        c = int(ckpt["epoch"])
+        n = len(ckpt["weights"])
+        if c > 0:
+            opt = folder.table(f"optimizer/epoch={c}").first()
+            state = {"weights": np.asarray(ckpt["weights"]), "m": np.asarray(opt["m"]),
+                     "v": np.asarray(opt["v"]), "t": int(opt["t"])}
+        else:
+            state = {"weights": np.asarray(ckpt["weights"]), "m": np.zeros(n), "v": np.zeros(n), "t": 0}
+        kept = [(int(r["epoch"]), float(r["loss"])) for r in folder.table("history").where(
+            F.col("epoch") <= c).orderBy("epoch").collect()]
+        folder.save_history(kept, "history_before_resume")
+        touch_resume = spark.createDataFrame([(c,)], "resumed_after int")
+        folder.save_table(touch_resume, "resume")
+        train_global_model(spark, data_dir, spec, folder, resume_from=(state, c + 1, kept))
+        folder.mark_complete()
+    c = folder.table("resume").first()["resumed_after"]
+    hist = folder.table("history")
+    return hist.select("model_id", "epoch", "loss", (F.col("epoch") > F.lit(c)).alias("resumed"))
