@@ -3,32 +3,18 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_frames_equal, assert_same, duck
-from tsforge.plans.hourly import EXACT_COPIES_SQL
-from tsforge.sources.tables import INCIDENT_MEASURES, INCIDENTS_SCHEMA
+from tests.compare import assert_same
+from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, INCIDENTS_SCHEMA
 from tsforge.streaming import incidents as si
 from tsforge.streaming.upsert import HourlyUpsertTable, apply_feed_in_batches
 
-_MEANS = ", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) AS {m}" for m in INCIDENT_MEASURES)
-HOURLY_OBSERVED_SQL = f"""
-SELECT city_id, substr(incident_date, 1, 13) AS hour, CAST(count(*) AS BIGINT) AS n_incidents, {_MEANS}
-FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1, 2
-"""
-_ON_TIME = ("ingested_at <= strptime(substr(incident_date, 1, 13), '%Y-%m-%d %H') "
-            "+ INTERVAL 25 HOUR")
-LATE_SQL = f"""
-SELECT city_id, substr(incident_date, 1, 13) AS hour,
-  CAST(count(*) FILTER (WHERE {_ON_TIME}) AS BIGINT) AS n_on_time,
-  CAST(count(*) FILTER (WHERE NOT ({_ON_TIME})) AS BIGINT) AS n_late,
-  {", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) FILTER (WHERE {_ON_TIME}) AS {m}" for m in INCIDENT_MEASURES)}
-FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1, 2
-"""
+HOURLY_OBSERVED_SQL = si.OBSERVED_HOURLY_SQL
+LATE_SQL = si.ON_TIME_HOURLY_SQL
 
 
 def test_stream_dedupe_and_restart(spark, odd):
     out = si.stream_incident_dedupe(spark, odd)
-    expected_sql = EXACT_COPIES_SQL.replace("*, CAST(count(*) AS BIGINT) AS copies", "*")
-    assert_same(out, expected_sql, odd)
+    assert_same(out, si.DISTINCT_ROWS_SQL, odd)
     n = out.count()
     # a restart from the checkpoint emits nothing new
     assert si.stream_incident_dedupe(spark, odd).count() == n
@@ -42,8 +28,7 @@ def test_stream_late_quarantine_matches_batch(spark, odd):
     assert_same(si.stream_late_incident_quarantine(spark, odd), LATE_SQL, odd)
     root = si.job_root(spark, "stream_late_incident_quarantine", odd)
     late = spark.read.parquet(f"{root}/late")
-    expected = duck(odd).execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM incidents) WHERE NOT ({_ON_TIME})").fetchone()[0]
-    assert late.count() == expected
+    assert_same(late.select(*INCIDENT_COLUMNS), si.LATE_ROWS_SQL, odd)
 
 
 def test_many_micro_batches_with_repeats_across_them(spark, odd, tmp_path):

@@ -15,7 +15,7 @@ Per-series models are trained with ``applyInPandas``: each group is one series
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tsforge.models.layers import Adam
 from tsforge.models.specs import build_classifier, build_model, loss_kind
+from tsforge.models.threads import single_thread_blas
 from tsforge.models.training import predict, run_epoch, stable_seed
 
 SHARD_RESULT = T.StructType([
@@ -32,13 +33,23 @@ SHARD_RESULT = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("loss", T.DoubleType()),
     T.StructField("batches", T.LongType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("weights", T.BinaryType()),
+    T.StructField("m", T.BinaryType()),
+    T.StructField("v", T.BinaryType()),
     T.StructField("t", T.LongType()),
+    T.StructField("batch_losses", T.BinaryType()),
 ])
 
 
+def pack(v: np.ndarray) -> bytes:
+    """A float64 vector as raw bytes: far cheaper to ship than a list of floats."""
+    return np.ascontiguousarray(v, dtype=np.float64).tobytes()
+
+
+def unpack(b: bytes) -> np.ndarray:
+    return np.frombuffer(b, dtype=np.float64)
+
+
 def to_tensor(col: pd.Series, dtype=np.float32) -> np.ndarray:
     """Stack an array (or nested array) column into one NumPy tensor."""
     if len(col) == 0:
@@ -51,52 +62,99 @@ def to_tensor(col: pd.Series, dtype=np.float32) -> np.ndarray:
     return np.stack(list(col)).astype(dtype)
 
 
+def arrow_tensor(col, dtype=np.float32) -> np.ndarray:
+    """A (nested) list column of an Arrow batch as one dense tensor, without
+    per-row Python work. Every row must hold the same shape."""
+    import pyarrow as pa
+    n = len(col)
+    values = col
+    depth = 0
+    while pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
+        values = values.flatten()
+        depth += 1
+    flat = values.to_numpy(zero_copy_only=False).astype(dtype)
+    if depth <= 1:
+        return flat.reshape(n, -1)
+    inner = len(col[0][0]) if n else 0
+    return flat.reshape(n, -1, inner)
+
+
 def samples_tensor(x: np.ndarray, spec: dict) -> np.ndarray:
     """Reshape stacked windows to the model's input shape."""
     from tsforge.models.specs import input_shape
     return x.reshape(len(x), *input_shape(spec))
 
 
-def shard_samples(samples: DataFrame, keys: list[str], n_shards: int, seed: int) -> DataFrame:
-    """Samples hashed to ``n_shards`` partitions and reliably checkpointed."""
-    shard = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(n_shards)).cast("int")
-    return samples.withColumn("shard", shard).repartition(n_shards, "shard").checkpoint(eager=True)
+def shard_samples(spark: SparkSession, samples: DataFrame, keys: list[str], seed, path: str,
+                  samples_per_shard: int = 20_000, max_shards: int | None = None) -> tuple[DataFrame, int]:
+    """Write the samples once (cutting their lineage), then spread them over
+    shards: one partition per shard, cached, re-read from storage if lost.
+
+    Returns the sharded samples and the sample count.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(str(seed)), *[F.col(k) for k in keys]), F.lit(1 << 20))
+    samples.withColumn("bucket", bucket).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    n = stored.count()
+    cap = max_shards or spark.sparkContext.defaultParallelism * 4
+    shards = max(1, min(cap, -(-n // samples_per_shard)))
+    sharded = (stored.withColumn("shard", (F.col("bucket") % shards).cast("int"))
+               .repartitionByRange(shards, "shard").persist())
+    return sharded, n
 
 
 def _epoch_task(spec: dict, state_bc, epoch: int, seed, classifier: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
+    def run(batches):
+        import pyarrow as pa
+        single_thread_blas()
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        shard = int(pdf["shard"].iloc[0])
+        table = pa.Table.from_batches(parts).combine_chunks()
+        shard_ids = table.column("shard").to_numpy()
+        for shard in np.unique(shard_ids):
+            part = table.filter(pa.array(shard_ids == shard))
+            yield _train_shard(part, int(shard))
+
+    def _train_shard(table, shard: int):
+        import pyarrow as pa
+        keys = spec.get("_order_keys") or []
+        if keys:
+            order = np.lexsort([table.column(k).to_numpy() for k in reversed(keys)])
+            table = table.take(pa.array(order))
+        x_col = table.column("x").combine_chunks()
         state = state_bc.value
         if classifier:
             model = build_classifier(spec)
-            x = to_tensor(pdf["x"])
-            y = pdf["y"].to_numpy(dtype=np.int64)
+            x = arrow_tensor(x_col)
+            y = table.column("y").to_numpy().astype(np.int64)
             loss = "sparse_ce"
         else:
             model = build_model(spec)
-            x = samples_tensor(to_tensor(pdf["x"]), spec)
-            y = pdf["y"].to_numpy(dtype=np.float32)
+            x = samples_tensor(arrow_tensor(x_col), spec)
+            y = table.column("y").to_numpy().astype(np.float32)
             loss = loss_kind(spec)
         model.set_flat(np.asarray(state["weights"]))
         opt = Adam(model.n_params())
         opt.m, opt.v, opt.t = np.asarray(state["m"]), np.asarray(state["v"]), int(state["t"])
-        # a fixed order inside the shard, so a retried task sees the same batches
-        order = np.lexsort([pdf[k].to_numpy() for k in reversed(spec.get("_order_keys", []))]) \
-            if spec.get("_order_keys") else np.arange(len(pdf))
-        x, y = x[order], y[order]
         rng = np.random.default_rng(stable_seed(seed, shard, epoch))
+        losses: list[float] = []
         mean_loss, n_batches = run_epoch(model, opt, x, y, loss, int(spec["batch_size"]),
-                                         bool(spec.get("shuffle", True)), rng)
-        yield pd.DataFrame([{
+                                         bool(spec.get("shuffle", True)), rng,
+                                         on_batch=lambda i, value: losses.append(value))
+        out = pd.DataFrame([{
             "shard": shard, "n": len(x), "loss": mean_loss * n_batches, "batches": n_batches,
-            "weights": model.get_flat().tolist(), "m": opt.m.tolist(), "v": opt.v.tolist(), "t": opt.t}])
+            "weights": pack(model.get_flat()), "m": pack(opt.m), "v": pack(opt.v), "t": opt.t,
+            "batch_losses": pack(np.asarray(losses))}])
+        return pa.RecordBatch.from_pandas(out, schema=_arrow_schema(SHARD_RESULT), preserve_index=False)
     return run
 
 
+def _arrow_schema(schema: T.StructType):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    return to_arrow_schema(schema)
+
+
 def fit_global(spark: SparkSession, sharded: DataFrame, spec: dict, seed, epochs: range,
                state: dict, on_epoch: Callable[[int, float, dict], None] | None = None,
                classifier: bool = False) -> dict:
@@ -108,17 +166,18 @@ def fit_global(spark: SparkSession, sharded: DataFrame, spec: dict, seed, epochs
     columns = [c for c in ("x", "y", "shard", *spec.get("_order_keys", [])) if c in sharded.columns]
     data = sharded.select(*columns)
     for epoch in epochs:
-        bc = spark.sparkContext.broadcast(state)
-        rows = data.mapInPandas(_epoch_task(spec, bc, epoch, seed, classifier), SHARD_RESULT).collect()
+        bc = spark.sparkContext.broadcast({k: v for k, v in state.items() if k != "batch_losses"})
+        rows = data.mapInArrow(_epoch_task(spec, bc, epoch, seed, classifier), SHARD_RESULT).collect()
         bc.unpersist()
         if not rows:
             break
         total = float(sum(r["n"] for r in rows))
 
         def mix(name: str) -> np.ndarray:
-            return sum(np.asarray(r[name]) * (r["n"] / total) for r in rows)
+            return sum(unpack(r[name]) * (r["n"] / total) for r in rows)
 
-        state = {"weights": mix("weights"), "m": mix("m"), "v": mix("v"), "t": max(int(r["t"]) for r in rows)}
+        state = {"weights": mix("weights"), "m": mix("m"), "v": mix("v"), "t": max(int(r["t"]) for r in rows),
+                 "batch_losses": {int(r["shard"]): unpack(r["batch_losses"]) for r in rows}}
         loss = sum(r["loss"] for r in rows) / max(1, sum(r["batches"] for r in rows))
         if on_epoch is not None:
             on_epoch(epoch, loss, state)
@@ -140,23 +199,25 @@ def predict_frame(spark: SparkSession, samples: DataFrame, spec: dict, weights:
     out_type = T.ArrayType(T.DoubleType()) if classifier else T.DoubleType()
     schema = T.StructType(fields + [T.StructField(out_col, out_type)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
+        import pyarrow as pa
+        single_thread_blas()
         model = build_classifier(spec) if classifier else build_model(spec)
         model.set_flat(bc.value)
-        for pdf in batches:
-            if pdf.empty:
+        target = _arrow_schema(schema)
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = to_tensor(pdf["x"])
+            x = arrow_tensor(batch.column("x"))
+            cols = [batch.column(k) for k in keep]
             if classifier:
-                probs = predict(model, x.astype(np.float64), probs=True)
-                vals = [p.astype(float).tolist() for p in probs]
+                probs = predict(model, x.astype(np.float64), probs=True).astype(np.float64)
+                values = pa.array(list(probs), type=pa.list_(pa.float64()))
             else:
-                vals = predict(model, samples_tensor(x, spec))[:, 0].astype(float)
-            out = pdf[keep].copy()
-            out[out_col] = list(vals) if classifier else vals
-            yield out
+                values = pa.array(predict(model, samples_tensor(x, spec))[:, 0].astype(np.float64))
+            yield pa.RecordBatch.from_arrays(cols + [values], schema=target)
 
-    return samples.select(*keep, "x").mapInPandas(run, schema)
+    return samples.select(*keep, "x").mapInArrow(run, schema)
 
 
 def spec_json(spec: dict) -> str:

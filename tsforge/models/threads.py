@@ -1,0 +1,35 @@
+"""Keep NumPy's BLAS to one thread inside Spark tasks.
+
+Spark already runs one task per core; a multi-threaded BLAS in every task would
+oversubscribe the cores many times over.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import glob
+import os
+
+_done = False
+
+
+def single_thread_blas() -> None:
+    global _done
+    if _done:
+        return
+    _done = True
+    import numpy as np
+    base = os.path.dirname(np.__file__)
+    candidates = glob.glob(os.path.join(base, "..", "numpy.libs", "*openblas*")) + \
+        glob.glob(os.path.join(base, ".libs", "*openblas*"))
+    for path in candidates:
+        try:
+            lib = ctypes.CDLL(path)
+        except OSError:
+            continue
+        for name in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_",
+                     "openblas_set_num_threads"):
+            fn = getattr(lib, name, None)
+            if fn is not None:
+                fn(1)
+                return

@@ -1,0 +1,145 @@
+"""Dense classifier of the labelled embedding vectors: seeded split, training
+with per-epoch validation and checkpoint selection, test predictions and metrics."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tsforge.functions.scalar import argmax
+from tsforge.models.jobs import fit_global, initial_state, predict_frame, shard_samples
+from tsforge.models.registry import ModelFolder
+from tsforge.models.specs import classifier_spec
+from tsforge.operators.splits import seeded_split
+from tsforge.sources.tables import read_table
+
+SEED = 42
+TEST_FRACTION = 0.33
+# the validation part is the last twelfth of the train rows in shuffled order
+VALIDATION_FRACTION = 1.0 / 12.0
+EPOCHS = 6
+BATCH = 32
+CHECK_EVERY = 5
+REPORT_EVERY = 200
+PROB_FLOOR = 1e-7
+
+
+def embedding_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly ceil(0.33·n) test rows chosen by a seeded hash of vec_id."""
+    emb = read_table(spark, data_dir, "embeddings").select("vec_id", "label")
+    return seeded_split(emb, "vec_id", TEST_FRACTION, SEED)
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    emb = read_table(spark, data_dir, "embeddings")
+    split = embedding_random_split(spark, data_dir)
+    rows = emb.join(split.select("vec_id", "role"), "vec_id")
+    train = seeded_split(rows.where(F.col("role") == "train").drop("role"), "vec_id", VALIDATION_FRACTION,
+                         SEED + 1).withColumn("role", F.when(F.col("role") == "test", "validation").otherwise("train"))
+    test = rows.where(F.col("role") == "test")
+    data = train.unionByName(test)
+    return data.select("vec_id", "label", "role",
+                       F.transform("embedding", lambda v: v.cast("double")).alias("x"),
+                       F.col("label").alias("y"))
+
+
+def _log_loss(probs: F.Column, label: F.Column) -> F.Column:
+    return -F.log(F.greatest(F.element_at(probs, label + 1), F.lit(PROB_FLOOR)))
+
+
+def ensure_classifier(spark: SparkSession, data_dir: str) -> ModelFolder:
+    """Train the 16-32-10 classifier once per input and store its outputs."""
+    folder = ModelFolder(spark, "embedding_mlp_16_32_10", data_dir, namespace="classifiers")
+    if folder.complete():
+        return folder
+    samples = _samples(spark, data_dir)
+    n_inputs = len(samples.select("x").first()["x"])
+    spec = {**classifier_spec(n_inputs), "batch_size": BATCH, "shuffle": True, "_order_keys": ["vec_id"]}
+    sharded, _ = shard_samples(spark, samples.where(F.col("role") == "train").select("vec_id", "x", "y"),
+                               ["vec_id"], SEED, f"{folder.path}/samples")
+    val = samples.where(F.col("role") == "validation").select("vec_id", "label", "x").persist()
+    epochs, batch_rows, checkpoints = [], [], []
+    best = [None]
+
+    def on_epoch(epoch: int, loss: float, state: dict) -> None:
+        probs = predict_frame(spark, val, spec, state["weights"], keep=["vec_id", "label"],
+                              out_col="probs", classifier=True)
+        m = probs.agg(F.avg(_log_loss(F.col("probs"), F.col("label"))).alias("l"),
+                      F.avg((argmax("probs") == F.col("label")).cast("double")).alias("a")).first()
+        epochs.append((epoch, float(loss), m["l"], m["a"]))
+        for shard, losses in state["batch_losses"].items():
+            running = np.cumsum(losses) / np.arange(1, len(losses) + 1)
+            for s in range(REPORT_EVERY, len(losses) + 1, REPORT_EVERY):
+                batch_rows.append((epoch, shard, s, float(running[s - 1])))
+        if epoch % CHECK_EVERY == 0 and m["l"] is not None and (best[0] is None or m["l"] < best[0]):
+            best[0] = m["l"]
+            folder.save_weights(0, "classifier", epoch, "checkpoint", state["weights"])
+            checkpoints.append(epoch)
+
+    state = fit_global(spark, sharded, spec, SEED, range(1, EPOCHS + 1), initial_state(spec, SEED, True),
+                       on_epoch, classifier=True)
+    folder.save_weights(0, "classifier", EPOCHS, "final", state["weights"])
+    folder.save_table(spark.createDataFrame(
+        epochs, "epoch int, train_loss double, val_loss double, val_accuracy double"), "epochs")
+    folder.save_table(spark.createDataFrame(
+        batch_rows, "epoch int, shard int, step long, running_loss double"), "batch_losses")
+    test = samples.where(F.col("role") == "test").select("vec_id", "label", "x")
+    probs = predict_frame(spark, test, spec, state["weights"], keep=["vec_id", "label"], out_col="probs",
+                          classifier=True)
+    folder.save_table(probs.select("vec_id", "label", argmax("probs").alias("predicted"), "probs"), "predictions")
+    val.unpersist()
+    sharded.unpersist()
+    folder.mark_complete()
+    return folder
+
+
+def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities and predicted class of every held-out test vector."""
+    return ensure_classifier(spark, data_dir).table("predictions").select("vec_id", "label", "predicted", "probs")
+
+
+def classification_metrics(preds: DataFrame) -> DataFrame:
+    """Accuracy and clipped log loss per true label and over all rows (label NULL)."""
+    scored = preds.select("label", (argmax("probs") == F.col("label")).cast("double").alias("hit"),
+                          _log_loss(F.col("probs"), F.col("label")).alias("ll"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg("hit").alias("accuracy"), F.avg("ll").alias("log_loss")]
+    per = scored.groupBy("label").agg(*aggs)
+    overall = scored.agg(*aggs).select(F.lit(None).cast("int").alias("label"), "*")
+    return per.unionByName(overall)
+
+
+def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and log loss of the classifier, per label and overall."""
+    return classification_metrics(embedding_mlp_classifier(spark, data_dir))
+
+
+def running_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean batch loss every 200 batches of each epoch.
+
+    Each shard runs its own sequence of batches; with several shards the
+    figure at step s is the mean over the shards' running means at s.
+    """
+    rows = ensure_classifier(spark, data_dir).table("batch_losses")
+    return rows.groupBy("epoch", "step").agg(F.avg("running_loss").alias("running_loss")).select(
+        F.col("epoch").cast("int"), F.col("step").cast("bigint"), "running_loss")
+
+
+def checkpoint_selection(history: DataFrame, every: int = CHECK_EVERY) -> DataFrame:
+    """Which epochs save weights: every ``every``-th epoch whose validation loss
+    beats every earlier saved epoch (the first checked epoch always saves)."""
+    checked = (F.col("epoch") % every) == 0
+    earlier = Window.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    prior_best = F.min(F.when(checked, F.col("val_loss"))).over(earlier)
+    tagged = history.withColumn("checked", checked).withColumn(
+        "saved", F.col("checked") & (prior_best.isNull() | (F.col("val_loss") < prior_best)))
+    last_saved = F.max(F.when(F.col("saved"), F.col("epoch"))).over(Window.partitionBy())
+    return tagged.withColumn("best", F.coalesce(F.col("epoch") == last_saved, F.lit(False))).select(
+        F.col("epoch").cast("int"), "val_loss", "checked", "saved", "best")
+
+
+def best_checkpoint_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save decisions for the classifier's epochs from its validation losses."""
+    hist = ensure_classifier(spark, data_dir).table("epochs").select("epoch", "val_loss")
+    return checkpoint_selection(hist)
+

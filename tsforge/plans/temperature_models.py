@@ -18,6 +18,7 @@ from tsforge.models.jobs import to_tensor
 from tsforge.models.layers import Adam
 from tsforge.models.registry import ModelFolder
 from tsforge.models.specs import build_model, loss_kind
+from tsforge.models.threads import single_thread_blas
 from tsforge.models.training import evaluate, predict, run_epoch, stable_seed
 from tsforge.operators.splits import expanding_folds
 from tsforge.operators.windows import sliding_windows
@@ -108,6 +109,7 @@ def _train_fold(spec: dict, backtest_start: int, horizon: int):
     loss = loss_kind(spec)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         return _frame(_run(pdf))
 
     def _run(pdf: pd.DataFrame) -> list[dict]:

@@ -3,7 +3,6 @@ the model with its scalers, and forecast each city's test hours one step ahead."
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +15,7 @@ from tsforge.models.jobs import fit_global, initial_state, predict_frame, shard_
 from tsforge.models.layers import Adam
 from tsforge.models.registry import ModelFolder
 from tsforge.models.specs import build_model, loss_kind
+from tsforge.models.threads import single_thread_blas
 from tsforge.models.training import predict, run_epoch, stable_seed
 from tsforge.operators.forecast import error_metrics
 from tsforge.plans.forecasting import last_value_forecast, model_id_expr
@@ -49,10 +49,6 @@ def series_with_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.join(n, "city_id")
 
 
-def _n_shards(spark: SparkSession, n_samples: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_samples / SAMPLES_PER_SHARD)))
-
-
 def _unscale(preds: DataFrame, scalers: DataFrame) -> DataFrame:
     s = scalers.where(F.col("column_name") == "n_incidents").select(
         "city_id", F.col("min").alias("_mn"), F.col("max").alias("_mx"), F.col("lo").alias("_lo"),
@@ -77,9 +73,8 @@ def train_global_model(spark: SparkSession, data_dir: str, spec: dict, folder: M
     else:
         scalers = folder.table("scalers")
     samples = count_windows(series, scalers, int(spec["steps"]), feats).select("city_id", "origin_pos", "x", "y")
-    n_samples = samples.count()
-    shards = _n_shards(spark, n_samples)
-    sharded = shard_samples(samples, ["city_id", "origin_pos"], shards, spec["seed"])
+    sharded, _ = shard_samples(spark, samples, ["city_id", "origin_pos"], spec["seed"], f"{folder.path}/samples",
+                               SAMPLES_PER_SHARD)
     spec = {**spec, "_order_keys": ["city_id", "origin_pos"]}
     info = spec_json(spec)
     history: list[tuple[int, float]] = []
@@ -219,6 +214,7 @@ PER_CITY_SCHEMA = T.StructType([
 
 def _train_city(spec: dict):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         city = int(pdf["city_id"].iloc[0])
         train = pdf[pdf["kind"] == "train"].sort_values("origin_pos")
         test = pdf[pdf["kind"] == "test"].sort_values("origin_pos")

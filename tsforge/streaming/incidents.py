@@ -190,3 +190,30 @@ def stream_late_incident_quarantine(spark: SparkSession, data_dir: str) -> DataF
     run_stream(spark, incident_stream(spark, data_dir), root, {"hourly": on_time_counts, "late": late_rows})
     return spark.read.parquet(f"{root}/hourly").select(
         "city_id", "hour", "n_on_time", "n_late", *INCIDENT_MEASURES)
+
+
+_MEANS_SQL = ", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) AS {m}" for m in INCIDENT_MEASURES)
+
+# Distinct feed rows: what the streamed clean copy holds once the feed is read.
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM incidents"
+
+# Hourly counts and means per city and observed hour over the distinct rows.
+OBSERVED_HOURLY_SQL = f"""
+SELECT city_id, substr(incident_date, 1, 13) AS hour, CAST(count(*) AS BIGINT) AS n_incidents, {_MEANS_SQL}
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1, 2
+"""
+
+_ON_TIME_SQL = ("ingested_at <= strptime(substr(incident_date, 1, 13), '%Y-%m-%d %H') "
+                f"+ INTERVAL {LATE_AFTER_HOURS + 1} HOUR")
+
+# Hourly on-time and late counts per city, with means over on-time rows.
+ON_TIME_HOURLY_SQL = f"""
+SELECT city_id, substr(incident_date, 1, 13) AS hour,
+  CAST(count(*) FILTER (WHERE {_ON_TIME_SQL}) AS BIGINT) AS n_on_time,
+  CAST(count(*) FILTER (WHERE NOT ({_ON_TIME_SQL})) AS BIGINT) AS n_late,
+  {", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) FILTER (WHERE {_ON_TIME_SQL}) AS {m}" for m in INCIDENT_MEASURES)}
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1, 2
+"""
+
+# Distinct rows that arrived more than 24 hours after their hour ended.
+LATE_ROWS_SQL = f"SELECT * FROM (SELECT DISTINCT * FROM incidents) WHERE NOT ({_ON_TIME_SQL})"
