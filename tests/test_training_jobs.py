@@ -1,0 +1,83 @@
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tsforge.models.jobs import fit_global, initial_state, predict_frame, shard_samples
+from tsforge.models.layers import Adam
+from tsforge.models.specs import build_model
+from tsforge.models.training import run_epoch, stable_seed
+from tsforge.operators.splits import seeded_split
+from tsforge.plans.classifier import checkpoint_selection, classification_metrics
+
+SPEC = {"family": "lstm_dense", "steps": 6, "features": ["v"], "middle_layers": 1, "units": 4,
+        "activation": "tanh", "dropout": 0.0, "loss": "mse", "batch_size": 16, "shuffle": False}
+
+
+def _sine_samples(spark, n=120):
+    v = np.sin(np.arange(n + 6) / 4.0)
+    rows = [(1, i, [float(a) for a in v[i:i + 6]], float(v[i + 6])) for i in range(n)]
+    return spark.createDataFrame(rows, "k long, origin_pos long, x array<double>, y double"), v
+
+
+def test_one_shard_equals_sequential_training(spark, tmp_path):
+    samples, _ = _sine_samples(spark)
+    spec = {**SPEC, "_order_keys": ["k", "origin_pos"]}
+    sharded, n = shard_samples(spark, samples, ["k", "origin_pos"], 7, str(tmp_path / "s"), samples_per_shard=10_000)
+    assert n == 120
+    state = fit_global(spark, sharded, spec, 7, range(1, 4), initial_state(spec, 7))
+    # the same passes run directly on the driver
+    model = build_model(spec, seed=stable_seed(7, "init"))
+    rows = sorted(samples.collect(), key=lambda r: r.origin_pos)
+    x = np.array([r.x for r in rows], dtype=np.float32)[..., None]
+    y = np.array([r.y for r in rows], dtype=np.float32)
+    opt = Adam(model.n_params())
+    shard = int(sharded.select("shard").first()[0])
+    for epoch in range(1, 4):
+        run_epoch(model, opt, x, y, "mse", 16, False, np.random.default_rng(stable_seed(7, shard, epoch)))
+    assert np.allclose(state["weights"], model.get_flat(), atol=1e-6)
+    preds = predict_frame(spark, samples, spec, state["weights"], keep=["k", "origin_pos"]).collect()
+    assert len(preds) == 120 and all(math.isfinite(r.predicted_scaled) for r in preds)
+
+
+def test_parameter_mixing_reduces_loss(spark, tmp_path):
+    samples, _ = _sine_samples(spark, 400)
+    spec = {**SPEC, "shuffle": True, "_order_keys": ["k", "origin_pos"]}
+    sharded, _ = shard_samples(spark, samples, ["k", "origin_pos"], 3, str(tmp_path / "s"), samples_per_shard=100)
+    losses = []
+    fit_global(spark, sharded, spec, 3, range(1, 9), initial_state(spec, 3), lambda e, loss, s: losses.append(loss))
+    assert sharded.select("shard").distinct().count() == 4
+    assert losses[-1] < losses[0]
+
+
+def test_checkpoint_selection(spark):
+    hist = spark.createDataFrame([(e, float(v)) for e, v in enumerate([5, 4, 3, 2, 2.5, 9, 9, 9, 9, 2.4, 1, 1, 1, 1, 2.4], 1)],
+                                 "epoch int, val_loss double")
+    rows = {r.epoch: r for r in checkpoint_selection(hist).collect()}
+    assert [e for e, r in rows.items() if r.checked] == [5, 10, 15]
+    assert [e for e, r in rows.items() if r.saved] == [5, 10]
+    assert [e for e, r in rows.items() if r.best] == [10]
+
+
+def test_classification_metrics_brute_force(spark):
+    preds = [(1, 0, [0.7, 0.2, 0.1]), (2, 1, [0.2, 0.3, 0.5]), (3, 1, [0.1, 0.8, 0.1]), (4, 2, [1.0, 0.0, 0.0])]
+    df = spark.createDataFrame(preds, "vec_id long, label int, probs array<double>")
+    out = {r.label: r for r in classification_metrics(df).collect()}
+    assert out[None].n == 4 and out[None].accuracy == 0.5
+    expected = np.mean([-math.log(0.7), -math.log(0.3), -math.log(0.8), -math.log(1e-7)])
+    assert math.isclose(out[None].log_loss, expected)
+    assert out[1].accuracy == 0.5 and out[2].accuracy == 0.0
+
+
+@pytest.mark.parametrize("n", [1, 7, 300, 1000])
+def test_seeded_split_size_and_layout_independence(spark, n):
+    df = spark.range(n).withColumnRenamed("id", "vec_id")
+    a = seeded_split(df, "vec_id", 0.33, 42)
+    b = seeded_split(df.repartition(5), "vec_id", 0.33, 42)
+    test_a = {r.vec_id for r in a.where(F.col("role") == "test").collect()}
+    test_b = {r.vec_id for r in b.where(F.col("role") == "test").collect()}
+    assert len(test_a) == math.ceil(0.33 * n - 1e-9) and test_a == test_b
+    assert a.count() == n
+    other = {r.vec_id for r in seeded_split(df, "vec_id", 0.33, 7).where(F.col("role") == "test").collect()}
+    assert n < 50 or other != test_a

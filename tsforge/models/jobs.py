@@ -27,6 +27,7 @@ from tsforge.models.layers import Adam
 from tsforge.models.specs import build_classifier, build_model, loss_kind
 from tsforge.models.threads import single_thread_blas
 from tsforge.models.training import predict, run_epoch, stable_seed
+from tsforge.session import ensure_importable
 
 SHARD_RESULT = T.StructType([
     T.StructField("shard", T.IntegerType()),
@@ -163,6 +164,7 @@ def fit_global(spark: SparkSession, sharded: DataFrame, spec: dict, seed, epochs
     ``state`` holds ``weights``, ``m``, ``v`` and ``t``. ``on_epoch(epoch,
     loss, state)`` is called after every epoch with the mean batch loss.
     """
+    ensure_importable(spark)
     columns = [c for c in ("x", "y", "shard", *spec.get("_order_keys", [])) if c in sharded.columns]
     data = sharded.select(*columns)
     for epoch in epochs:
@@ -194,6 +196,7 @@ def initial_state(spec: dict, seed, classifier: bool = False) -> dict:
 def predict_frame(spark: SparkSession, samples: DataFrame, spec: dict, weights: np.ndarray,
                   keep: list[str], out_col: str = "predicted_scaled", classifier: bool = False) -> DataFrame:
     """Batch inference with broadcast weights; one output value (or probability array) per sample."""
+    ensure_importable(spark)
     bc = spark.sparkContext.broadcast(np.asarray(weights))
     fields = [f for f in samples.schema.fields if f.name in keep]
     out_type = T.ArrayType(T.DoubleType()) if classifier else T.DoubleType()

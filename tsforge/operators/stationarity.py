@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsforge.operators.windows import sliding_windows
+from tsforge.session import ensure_importable
 
 # MacKinnon (1994) p-value surface for the constant-only ADF regression, one
 # integrated variable: bounds of the statistic, the switch point between the two
@@ -175,6 +176,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str =
     Returns ``keys..., n`` and the columns of :data:`ADF_SCHEMA`; NULL test
     fields for a constant or too-short series or one holding NULLs.
     """
+    ensure_importable(series.sparkSession)
     keys = list(keys)
     base = series.select(*keys, F.col(pos_col).alias("pos"), F.col(value).cast("double").alias("y"),
                          F.col(n_col).cast("bigint").alias("n"))

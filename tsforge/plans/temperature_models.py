@@ -25,6 +25,7 @@ from tsforge.operators.windows import sliding_windows
 from tsforge.plans.forecasting import BACKTEST_START, HORIZON, one_lag_folds
 from tsforge.plans.temperature import complete_positioned
 from tsforge.plans.traffic_models import load_spec
+from tsforge.session import ensure_importable
 from tsforge.sources.tables import MODEL_MEASURES
 
 TARGET = MODEL_MEASURES[0]
@@ -181,6 +182,7 @@ def ensure_temperature_run(spark: SparkSession, data_dir: str, spec_id: int) ->
     spec = load_spec(spark, data_dir, spec_id)
     folder = ModelFolder(spark, f"temperature_spec_{spec_id}", data_dir, namespace="temperature_models")
     if not folder.complete():
+        ensure_importable(spark)
         samples = fold_samples(complete_positioned(spark, data_dir), int(spec["steps"]))
         result = samples.groupBy("station_id", "fold").applyInPandas(
             _train_fold(spec, BACKTEST_START, HORIZON), RESULT_SCHEMA)

@@ -21,6 +21,7 @@ from tsforge.operators.forecast import error_metrics
 from tsforge.plans.forecasting import last_value_forecast, model_id_expr
 from tsforge.plans.hourly import city_hourly_series
 from tsforge.plans.samples import city_count_scalers, count_windows, holdout_windows
+from tsforge.session import ensure_importable
 from tsforge.sources.tables import read_model_specs
 
 SAMPLES_PER_SHARD = 20_000
@@ -247,6 +248,7 @@ def per_city_traffic_forecasters(spark: SparkSession, data_dir: str) -> DataFram
     spec = load_spec(spark, data_dir, 101)
     folder = ModelFolder(spark, spec["model_id"], data_dir, namespace="per_city_models")
     if not folder.complete():
+        ensure_importable(spark)
         series = series_with_length(spark, data_dir)
         scalers = folder.save_table(city_count_scalers(series), "scalers")
         train = count_windows(series, scalers, int(spec["steps"])).select(

@@ -112,3 +112,30 @@ def touch(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make the ``tsforge`` package importable in Python workers.
+
+    Grouped-map and Arrow functions are shipped by reference to their module,
+    so workers must import this package. When the package is not installed on
+    the cluster, a zip of it is added to the context once per session.
+    """
+    import tsforge
+
+    sc = spark.sparkContext
+    conf_key = "spark.tsforge.shipped"
+    if sc.getConf().get(conf_key, None) == "1" or getattr(sc, "_tsforge_shipped", False):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(tsforge.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tsforge-pkg-"), "tsforge.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    sc._tsforge_shipped = True
