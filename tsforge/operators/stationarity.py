@@ -86,26 +86,39 @@ def design_rows(prev: np.ndarray, y: np.ndarray, p: int) -> np.ndarray:
 
 
 def _gram_partials(key_cols: Sequence[str], lag_col: str, start_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per task: for every key, the sum of ``z zᵀ`` over its rows at or after
+    the start position, ``z`` the regressor row of :func:`design_rows`."""
+    def run(batches):
+        import pyarrow as pa
+
+        from tsforge.models.jobs import arrow_tensor
         acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            for key, grp in pdf.groupby(list(key_cols), sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                p = int(grp[lag_col].iloc[0])
-                rows = grp[grp["pos"] >= grp[start_col]]
-                if rows.empty:
+            keys = [batch.column(k).to_pylist() for k in key_cols]
+            pos = batch.column("pos").to_numpy()
+            start = batch.column(start_col).to_numpy()
+            lag = batch.column(lag_col).to_numpy()
+            y = batch.column("y").to_numpy().astype(float)
+            prev = arrow_tensor(batch.column("x"), dtype=np.float64)
+            tuples = list(zip(*keys))
+            order = {}
+            for i, k in enumerate(tuples):
+                order.setdefault(k, []).append(i)
+            for k, idx in order.items():
+                idx = np.asarray(idx)
+                idx = idx[pos[idx] >= start[idx]]
+                if len(idx) == 0:
                     continue
-                width = p + 1
-                prev = np.stack([np.asarray(x, dtype=float)[-width:] for x in rows["x"]])
-                z = design_rows(prev, rows["y"].to_numpy(dtype=float), p)
+                p = int(lag[idx[0]])
+                z = design_rows(prev[idx][:, -(p + 1):], y[idx], p)
                 g = z.T @ z
-                acc[key] = acc[key] + g if key in acc else g
+                acc[k] = acc[k] + g if k in acc else g
         if acc:
-            out = {c: [k[i] for k in acc] for i, c in enumerate(key_cols)}
-            out["gram"] = [g.ravel().tolist() for g in acc.values()]
-            yield pd.DataFrame(out)
+            cols = {c: [k[i] for k in acc] for i, c in enumerate(key_cols)}
+            cols["gram"] = [g.ravel().tolist() for g in acc.values()]
+            yield pa.RecordBatch.from_pydict(cols)
     return run
 
 
@@ -118,9 +131,12 @@ def sum_arrays(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 
 
 def _grams(rows: DataFrame, keys: Sequence[str], key_types: T.StructType, lag_col: str,
-           start_col: str) -> DataFrame:
+           start_col: str, width: int) -> DataFrame:
     schema = T.StructType(list(key_types.fields) + [T.StructField("gram", T.ArrayType(T.DoubleType()))])
-    parts = rows.mapInPandas(_gram_partials(keys, lag_col, start_col), schema)
+    # left-pad short windows (series starts) with NaN so every row has ``width`` values
+    padded = rows.withColumn("x", F.concat(
+        F.array_repeat(F.lit(float("nan")), (F.lit(width) - F.size("x")).cast("int")), F.col("x")))
+    parts = padded.mapInArrow(_gram_partials(keys, lag_col, start_col), schema)
     return sum_arrays(parts, keys, "gram")
 
 
@@ -193,7 +209,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str =
     win = sliding_windows(base.join(usable.select(*keys, "max_lag"), keys), keys, ["y"], top + 1,
                           block_size=max(block_size, 4 * (top + 1)), partial=True)
     common = win.withColumn("_start", F.col("max_lag") + 1)
-    g1 = _grams(common, keys, key_types, "max_lag", "_start")
+    g1 = _grams(common, keys, key_types, "max_lag", "_start", top + 1)
 
     choose_schema = T.StructType(list(key_types.fields) + [T.StructField("lag_p", T.IntegerType())])
 
@@ -209,7 +225,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str =
 
     lags = g1.join(usable.select(*keys, "n", "max_lag"), keys).mapInPandas(pick, choose_schema)
     refit_rows = win.join(lags.where(F.col("lag_p").isNotNull()), keys).withColumn("_start", F.col("lag_p") + 1)
-    g2 = _grams(refit_rows, keys, key_types, "lag_p", "_start")
+    g2 = _grams(refit_rows, keys, key_types, "lag_p", "_start", top + 1)
 
     result_schema = T.StructType(list(key_types.fields) + list(ADF_SCHEMA.fields))
 
