@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB running reference SQL."""
+"""Helpers that compare a Spark result with DuckDB running expected-result SQL."""
 
 import datetime as dt
 import os

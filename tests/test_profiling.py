@@ -66,3 +66,16 @@ def test_long_measures_nan_is_null(spark):
     df = spark.createDataFrame([(1, float("nan"), 2.0)], "k long, a double, b double")
     vals = {r.measure: r.value for r in long_measures(df, ["k"], ["a", "b"]).collect()}
     assert vals == {"a": None, "b": 2.0}
+
+
+def test_exact_quantiles_of_a_group_spread_over_tasks(spark):
+    import numpy as np
+    from tsforge.operators.profile import exact_quantiles
+    rng = np.random.default_rng(5)
+    hot = np.round(rng.normal(size=6000), 2)  # many repeats; one group holds most rows
+    rows = [(1, float(v)) for v in hot] + [(2, 3.0), (2, 1.0), (3, None)]
+    df = spark.createDataFrame(rows, "g long, value double")
+    out = {r.g: r for r in exact_quantiles(df, ["g"]).collect()}
+    for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
+        assert abs(getattr(out[1], name) - np.percentile(hot, p * 100)) < 1e-12
+    assert out[1].n == 6000 and (out[2].q25, out[2].q50) == (1.5, 2.0) and 3 not in out

@@ -3,10 +3,12 @@ approximate quantiles, box-plot figures, histograms and label shares.
 
 Statistics are computed on a long table ``(keys..., measure, value)`` so one
 aggregation covers every measure. Exact quantiles never hold a group's values
-in one hash map: values are first counted per ``(group, value)`` (a partial,
-map-side aggregate that collapses repeats), then a cumulative count over the
-sorted distinct values picks the order statistics. The sort spills to disk, so
-a group holding a large share of the rows stays within memory.
+in one hash map or one task: values are first counted per ``(group, value)``
+(a partial, map-side aggregate that collapses repeats), the counts are
+range-partitioned over many tasks, and each value's rank is its task offset
+plus a running count inside the task. The order statistics are then picked by
+a partially aggregated max, so a group holding most of the rows is spread
+over every task.
 """
 
 from __future__ import annotations
@@ -36,12 +38,26 @@ def value_counts(long: DataFrame, group: Sequence[str], value_col: str = "value"
 
 
 def _ranked(counts: DataFrame, group: Sequence[str], value_col: str) -> DataFrame:
-    ordered = Window.partitionBy(*group).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    return counts.withColumns({
-        "before": F.coalesce(F.sum("c").over(ordered), F.lit(0)),
-        "n": F.sum("c").over(whole),
-    })
+    """Add ``before`` (how many values of the group are smaller) and ``n``.
+
+    The count table is range-partitioned on ``(group..., value)``, so even a
+    group holding most of the rows is cut over many tasks. Each task sums its
+    counts per group; a running sum over those small per-(task, group) totals
+    gives every task's offset, and a running sum inside the task finishes the
+    rank.
+    """
+    g = list(group)
+    parts = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = counts.repartitionByRange(parts, *g, value_col).withColumn("_pid", F.spark_partition_id())
+    totals = spread.groupBy("_pid", *g).agg(F.sum("c").alias("_s"))
+    earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *g, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"),
+                            F.sum("_s").over(Window.partitionBy(*g)).alias("n"))
+    inside = Window.partitionBy("_pid", *g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = spread.withColumn("_in", F.coalesce(F.sum("c").over(inside), F.lit(0)))
+    return (ranked.join(offsets, ["_pid", *g])
+            .withColumn("before", F.col("_off") + F.col("_in"))
+            .drop("_pid", "_off", "_in"))
 
 
 def _order_stat(k: Column, value_col: str) -> Column:
