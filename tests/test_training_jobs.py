@@ -81,3 +81,17 @@ def test_seeded_split_size_and_layout_independence(spark, n):
     assert a.count() == n
     other = {r.vec_id for r in seeded_split(df, "vec_id", 0.33, 7).where(F.col("role") == "test").collect()}
     assert n < 50 or other != test_a
+
+
+def test_error_figures_and_alignment(spark):
+    from tsforge.plans.traffic_models import align_forecast, errors_per_city_and_overall
+    fc = spark.createDataFrame([(1, "h1", 2.0, 3.0), (1, "h2", 0.0, 1.0), (2, "h1", 5.0, 1.0)],
+                               "city_id long, hour string, actual double, predicted double")
+    out = {r.city_id: r for r in errors_per_city_and_overall(fc).collect()}
+    assert out[1].n == 2 and out[1].mse == 1.0 and out[1].mae == 1.0
+    assert out[None].n == 3 and math.isclose(out[None].rmse, math.sqrt((1 + 1 + 16) / 3))
+    series = spark.createDataFrame([(c, h, p, "test", a) for c, h, p, a in
+                                    [(1, "h0", 0, 1), (1, "h1", 1, 2), (1, "h2", 2, 0), (2, "h1", 0, 5), (3, "h1", 0, 4)]],
+                                   "city_id long, hour string, pos long, role string, n_incidents long")
+    aligned = {(r.city_id, r.hour): r.predicted for r in align_forecast(series, fc).collect()}
+    assert aligned == {(1, "h0"): None, (1, "h1"): 3.0, (1, "h2"): 1.0, (2, "h1"): 1.0, (3, "h1"): None}

@@ -33,7 +33,8 @@ def complete_cases(temps: DataFrame) -> DataFrame:
     kept = temps.select("station_id", "dt", *MODEL_MEASURES)
     cond = F.lit(True)
     for m in MODEL_MEASURES:
-        cond = cond & nan_to_null(m).isNotNull()
+        # IS NOT NULL reaches the Parquet scan; the NaN test runs after it
+        cond = cond & F.col(m).isNotNull() & ~F.isnan(m)
     return kept.where(cond)
 
 

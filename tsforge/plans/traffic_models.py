@@ -172,22 +172,30 @@ def traffic_saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return forecast_holdout(spark, data_dir, spec, folder).select(*FORECAST_COLUMNS)
 
 
+def errors_per_city_and_overall(forecast: DataFrame) -> DataFrame:
+    """n, rmse, mse and mae per city and over all rows (city_id NULL)."""
+    per_city = error_metrics(forecast, ["city_id"])
+    overall = error_metrics(forecast, []).select(F.lit(None).cast("bigint").alias("city_id"), "*")
+    return per_city.unionByName(overall)
+
+
 def holdout_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error figures of the spec-101 forecasts per city and over all rows."""
-    fc = traffic_stacked_lstm_holdout(spark, data_dir)
-    per_city = error_metrics(fc, ["city_id"])
-    overall = error_metrics(fc, []).select(F.lit(None).cast("bigint").alias("city_id"), "*")
-    return per_city.unionByName(overall)
+    return errors_per_city_and_overall(traffic_stacked_lstm_holdout(spark, data_dir))
 
 
-def traffic_forecast_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour of each city's series next to the spec-101 forecast for it."""
-    fc = traffic_stacked_lstm_holdout(spark, data_dir).select("city_id", "hour", "predicted")
-    series = city_hourly_series(spark, data_dir)
+def align_forecast(series: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Every row of the series with the forecast of the same city and hour, if any."""
+    fc = forecast.select("city_id", "hour", "predicted")
     return series.join(fc, ["city_id", "hour"], "left").select(
         "city_id", "hour", "pos", "role", F.col("n_incidents").cast("double").alias("actual"), "predicted")
 
 
+def traffic_forecast_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each city's series next to the spec-101 forecast for it."""
+    return align_forecast(city_hourly_series(spark, data_dir), traffic_stacked_lstm_holdout(spark, data_dir))
+
+
 def compare_traffic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specs 101-104 and the last-value baseline (spec 0) ranked by holdout RMSE."""
     parts = []
