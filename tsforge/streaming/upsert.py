@@ -66,11 +66,21 @@ def apply_feed_in_batches(spark: SparkSession, feed: DataFrame, table: HourlyUps
     for name in names:
         if name in done:
             continue
-        table.apply(tagged.where(F.col("_batch") == name).drop("_batch"), name)
+        table.apply(feed.where(batch_filter(name, cutoff)), name)
         applied.append(name)
     return applied
 
 
+def batch_filter(name: str, cutoff: str = FIRST_LOAD_BEFORE) -> F.Column:
+    """The rows of one batch as a range on ``ingested_at``, which reaches the scan."""
+    ts = F.col("ingested_at")
+    if name == INITIAL_BATCH:
+        return ts < F.to_timestamp_ntz(F.lit(cutoff))
+    start = F.to_timestamp_ntz(F.lit(name))
+    end = F.to_timestamp_ntz(F.lit(name)) + F.expr("INTERVAL 1 DAY")
+    return (ts >= start) & (ts < end) & (ts >= F.to_timestamp_ntz(F.lit(cutoff)))
+
+
 def hourly_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-city table kept current by merging the feed's daily batches."""
     table = HourlyUpsertTable(spark, job_root(spark, "hourly_series_upsert", data_dir))
