@@ -1,0 +1,63 @@
+import datetime as dt
+import math
+
+import numpy as np
+
+from tsforge.operators.series import with_position
+from tsforge.plans.temperature_models import RESULT_SCHEMA, _train_fold, fold_samples
+from tsforge.sources.tables import MODEL_MEASURES
+
+SPEC = {"spec_id": 201, "family": "lstm_dense", "steps": 12, "features": MODEL_MEASURES, "middle_layers": 1,
+        "units": 8, "activation": "tanh", "dropout": 0.0, "loss": "rmse", "epochs": 3, "batch_size": 12,
+        "shuffle": False, "seed": 7}
+
+
+def _station_rows(station, months, phase):
+    # made-up monthly temperatures: a seasonal cycle with a small trend
+    rows = []
+    for i in range(months):
+        day = dt.date(1900 + i // 12, i % 12 + 1, 1)
+        t = 15 + 8 * math.sin(2 * math.pi * (i % 12) / 12 + phase) + 0.01 * i
+        rows.append((station, day, t, 0.5, t + 5, 0.6, t - 5, 0.7))
+    return rows
+
+
+def test_fold_training_outputs(spark):
+    rows = _station_rows(1, 160, 0.0) + _station_rows(2, 40, 1.0)
+    cols = "station_id long, dt date, " + ", ".join(f"{m} double" for m in MODEL_MEASURES)
+    cp = with_position(spark.createDataFrame(rows, cols), ["station_id"], ["dt"])
+    samples = fold_samples(cp, 12)
+    out = samples.groupBy("station_id", "fold").applyInPandas(_train_fold(SPEC, 150, 12), RESULT_SCHEMA)
+    res = out.toPandas()
+    hist = res[res.kind == "history"]
+    # three folds and the refit, three epochs each; the short station's first fold
+    # has no training window (its 9 training rows are fewer than the 12-month window)
+    assert sorted(hist.groupby(["station_id", "fold"]).size().to_dict().items()) == \
+        [((s, f), 3) for s in (1, 2) for f in (-1, 0, 1, 2) if (s, f) != (2, 0)]
+    assert hist[hist.fold == -1].val_loss.isna().all() and hist[hist.fold >= 0].val_loss.notna().all()
+    fc = res[res.kind == "forecast"].sort_values(["station_id", "step"])
+    assert fc.groupby("station_id").size().to_dict() == {1: 12, 2: 12}
+    assert fc[fc.station_id == 1].dt.iloc[0] == dt.date(1913, 5, 1)
+    assert np.isfinite(fc.predicted).all()
+    back = res[res.kind == "backtest"]
+    assert sorted(back.origin_pos.astype(int)) == list(range(150, 160))
+    metrics = res[res.kind == "fold_metric"]
+    assert len(metrics[metrics.station_id == 1]) == 3 and np.isfinite(metrics.rmse).all()
+    model = res[res.kind == "model"]
+    assert sorted(model.trained_until.astype(int).tolist()) == [39, 159]
+
+
+def test_fold_scalers_use_training_rows_only(spark):
+    rows = _station_rows(1, 100, 0.0)
+    cols = "station_id long, dt date, " + ", ".join(f"{m} double" for m in MODEL_MEASURES)
+    cp = with_position(spark.createDataFrame(rows, cols), ["station_id"], ["dt"])
+    scale = fold_samples(cp, 12).select("fold", "scale_min", "scale_max").distinct().collect()
+    temps = np.array([r[2] for r in rows])
+    t = 100 // 4
+    for r in scale:
+        if r.fold == -1:
+            assert math.isclose(r.scale_max, temps.max())
+        else:
+            s = 100 - (3 - r.fold) * t
+            c = math.floor(s * 90 / 100)
+            assert math.isclose(r.scale_max, temps[:c].max()) and math.isclose(r.scale_min, temps[:c].min())

@@ -100,9 +100,12 @@ _INT_TYPES = {"station_id": "Int64", "fold": "Int32", "epoch": "Int32", "origin_
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     """Result rows with every column of the schema, nullable integers kept integral."""
-    frame = pd.DataFrame(rows).reindex(columns=[f.name for f in RESULT_SCHEMA.fields])
+    names = [f.name for f in RESULT_SCHEMA.fields]
+    if not rows:
+        return pd.DataFrame({c: pd.Series([], dtype=object) for c in names}).astype(_INT_TYPES)
+    frame = pd.DataFrame(rows).reindex(columns=names)
     frame["weights"] = [w if isinstance(w, list) else None for w in frame["weights"]]
-    frame["dt"] = [d if hasattr(d, "toordinal") else None for d in frame["dt"]]
+    frame["dt"] = pd.Series([d if hasattr(d, "toordinal") else None for d in frame["dt"]], dtype=object)
     return frame.astype(_INT_TYPES)
 
 
