@@ -175,28 +175,31 @@ class LSTM(Layer):
         x = self.x
         bsz, steps, _ = x.shape
         u = self.units
-        dw, dr, db = np.zeros_like(w), np.zeros_like(r), np.zeros(4 * u, dtype=x.dtype)
-        dx = np.empty_like(x)
         dh_next = np.zeros((bsz, u), dtype=x.dtype)
         dc_next = np.zeros((bsz, u), dtype=x.dtype)
         dz_all = np.empty((bsz, steps, 4 * u), dtype=x.dtype)
+        h_prev_all = np.empty((bsz, steps, u), dtype=x.dtype)
         tanh_like = self.activation == "tanh"
+        rt = np.ascontiguousarray(r.T)
         for t in reversed(range(steps)):
             i, f, g, o, c_prev, h_prev, tc = self.cache[t]
-            dh = dh_next + (dy[:, t] if self.return_sequences else (dy if t == steps - 1 else 0.0))
-            do = dh * tc
-            dtc = dh * o
-            dc = dc_next + dtc * ((1.0 - tc * tc) if tanh_like else ACTIVATIONS[self.activation][1](None, tc))
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
+            h_prev_all[:, t] = h_prev
+            if self.return_sequences:
+                dh = dh_next + dy[:, t]
+            elif t == steps - 1:
+                dh = dh_next + dy
+            else:
+                dh = dh_next
+            dc = dc_next + dh * o * ((1.0 - tc * tc) if tanh_like else ACTIVATIONS[self.activation][1](None, tc))
+            dz = dz_all[:, t]
+            dz[:, :u] = dc * g * i * (1 - i)
+            dz[:, u:2 * u] = dc * c_prev * f * (1 - f)
+            dz[:, 2 * u:3 * u] = dc * i * ((1 - g * g) if tanh_like else 1.0)
+            dz[:, 3 * u:] = dh * tc * o * (1 - o)
             dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f),
-                                 dg * ((1 - g * g) if tanh_like else 1.0), do * o * (1 - o)], axis=1)
-            dz_all[:, t] = dz
-            dr += h_prev.T @ dz
-            dh_next = dz @ r.T
+            dh_next = dz @ rt
         dz2 = dz_all.reshape(bsz * steps, 4 * u)
+        dr = h_prev_all.reshape(bsz * steps, u).T @ dz2
         dw = x.reshape(bsz * steps, -1).T @ dz2
         db = dz2.sum(axis=0)
         dx = (dz2 @ w.T).reshape(x.shape)
