@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from tsforge.functions.scalar import hour_key, hour_key_to_ts
 from tsforge.operators.dedupe import dedupe_with_counts
 from tsforge.operators.resample import hour_calendar, hourly_series, time_bounds
-from tsforge.session import checkpoint_root
+from tsforge.session import checkpoint_root, materialize
 from tsforge.sources.sinks import write_split
 from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, read_incidents
 
 SERIES_COLUMNS = ["city_id", "hour", "pos", "n_incidents", *INCIDENT_MEASURES, "role"]
 
 
-def city_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_hourly_series(spark: SparkSession, data_dir: str, stored: bool = True) -> DataFrame:
     """Gap-free hourly series per city with zero fill, ``pos`` and ``role``
-    (the last 50 hours of each city are 'test')."""
-    return hourly_series(read_incidents(spark, data_dir), keys=["city_id"]).select(*SERIES_COLUMNS)
+    (the last 50 hours of each city are 'test').
+
+    With ``stored`` the series is computed once into checkpoint storage, so the
+    jobs that read it in several branches shuffle the raw feed only once.
+    """
+    series = hourly_series(read_incidents(spark, data_dir), keys=["city_id"]).select(*SERIES_COLUMNS)
+    return materialize(series) if stored else series
 
 
 def city_train_series(spark: SparkSession, data_dir: str, test_hours: int = 50) -> DataFrame:
     """Train rows of each city's series, with ``n`` the number of train rows."""
     series = hourly_series(read_incidents(spark, data_dir), keys=["city_id"], test_hours=test_hours)
-    return (series.where(F.col("role") == "train")
-            .withColumn("n", F.col("n") - test_hours)
-            .select(*SERIES_COLUMNS, "n"))
+    return materialize(series.where(F.col("role") == "train")
+                       .withColumn("n", F.col("n") - test_hours)
+                       .select(*SERIES_COLUMNS, "n"))
 
 
 def _write_and_reload(spark: SparkSession, series: DataFrame, name: str,
@@ -40,7 +45,7 @@ def incident_hourly_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a gap-free hourly series per city, split into a training
     table and a test table (each city's last 50 hours). Written under the
     checkpoint folder, replacing any earlier run; returns both tables."""
-    series = city_hourly_series(spark, data_dir)
+    series = city_hourly_series(spark, data_dir, stored=False)
     return _write_and_reload(spark, series, "incident_hourly_etl", ["city_id", "pos"])
 
 

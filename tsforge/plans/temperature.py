@@ -15,6 +15,7 @@ from tsforge.operators.profile import (
 )
 from tsforge.operators.series import edge_means, missing_months, series_long, with_position
 from tsforge.operators.splits import expanding_folds, validation_split
+from tsforge.session import materialize
 from tsforge.sources.tables import MODEL_MEASURES, TEMPERATURE_MEASURES, nan_to_null, read_temperatures
 
 EDGE_ROWS = 120
@@ -44,7 +45,9 @@ def temperature_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_positioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioned(complete_cases(read_temperatures(spark, data_dir)))
+    """Complete rows with ``pos`` and ``n``, computed once into checkpoint storage
+    because scalers, windows and folds all read them."""
+    return materialize(positioned(complete_cases(read_temperatures(spark, data_dir))))
 
 
 def temperature_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,14 @@ def ensure_importable(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     sc._tsforge_shipped = True
+
+
+def materialize(df):
+    """Compute ``df`` once into reliable checkpoint storage and cut its lineage.
+
+    Used for small derived tables (hourly series, scaled positions) that several
+    branches of a job read: without it every branch would recompute them from
+    the raw feed, shuffling the feed again each time.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
