@@ -18,6 +18,7 @@ from tsforge.operators.profile import (
     quality_report,
     summary_stats,
 )
+from tsforge.session import materialize
 from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, read_incidents
 
 # The five delay-magnitude labels of the feed, matched exactly.
@@ -31,6 +32,15 @@ def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedupe(read_incidents(spark, data_dir))
 
 
+def stored_distinct(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The deduplicated feed, narrowed to ``columns`` and stored once.
+
+    The statistics read it in several branches (values, groups, fences); storing
+    the narrow projection means the feed is shuffled for deduplication once.
+    """
+    return materialize(distinct_incidents(spark, data_dir).select(*columns))
+
+
 def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed column: type, row/distinct-row counts, nulls, values in repeats."""
     return quality_report(read_incidents(spark, data_dir).select(*INCIDENT_COLUMNS))
@@ -52,8 +62,8 @@ def incident_road_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe table of length, delay and position per city."""
-    long = long_measures(distinct_incidents(spark, data_dir), ["city_id"], INCIDENT_MEASURES)
-    return summary_stats(long, ["city_id", "measure"])
+    base = stored_distinct(spark, data_dir, ["city_id", *INCIDENT_MEASURES])
+    return summary_stats(long_measures(base, ["city_id"], INCIDENT_MEASURES), ["city_id", "measure"])
 
 
 def delay_magnitude_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +75,14 @@ def delay_magnitude_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of queue length and delay per city."""
-    long = long_measures(distinct_incidents(spark, data_dir), ["city_id"], QUEUE_MEASURES)
-    return box_stats(long, ["city_id", "measure"])
+    base = stored_distinct(spark, data_dir, ["city_id", *QUEUE_MEASURES])
+    return box_stats(long_measures(base, ["city_id"], QUEUE_MEASURES), ["city_id", "measure"])
 
 
 def incident_box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures per delay magnitude after each city's length outliers go."""
-    kept = iqr_filter(distinct_incidents(spark, data_dir), ["city_id"], "length_in_meters")
+    base = stored_distinct(spark, data_dir, ["city_id", "magnitude_of_delay_desc", *QUEUE_MEASURES])
+    kept = materialize(iqr_filter(base, ["city_id"], "length_in_meters"))
     kept = kept.where(F.col("magnitude_of_delay_desc").isNotNull()).withColumnRenamed(
         "magnitude_of_delay_desc", "magnitude")
     long = long_measures(kept, ["city_id", "magnitude"], QUEUE_MEASURES)
@@ -82,7 +93,7 @@ def incident_box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataF
 
 def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the per-city 1.5·IQR rule on length and, separately, on delay."""
-    base = distinct_incidents(spark, data_dir)
+    base = stored_distinct(spark, data_dir, INCIDENT_COLUMNS)
     parts = [iqr_filter(base, ["city_id"], c).select(F.lit(c).alias("filter_column"), *INCIDENT_COLUMNS)
              for c in QUEUE_MEASURES]
     return parts[0].unionByName(parts[1])
@@ -90,7 +101,8 @@ def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and IQR of length and delay per city."""
-    long = long_measures(distinct_incidents(spark, data_dir), ["city_id"], QUEUE_MEASURES)
+    base = stored_distinct(spark, data_dir, ["city_id", *QUEUE_MEASURES])
+    long = long_measures(base, ["city_id"], QUEUE_MEASURES)
     q = exact_quantiles(long, ["city_id", "measure"])
     out = all_groups(long, ["city_id", "measure"]).join(q, ["city_id", "measure"], "left")
     return out.select("city_id", "measure", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
