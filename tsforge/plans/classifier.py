@@ -77,8 +77,11 @@ def ensure_classifier(spark: SparkSession, data_dir: str) -> ModelFolder:
             folder.save_weights(0, "classifier", epoch, "checkpoint", state["weights"])
             checkpoints.append(epoch)
 
-    state = fit_global(spark, sharded, spec, SEED, range(1, EPOCHS + 1), initial_state(spec, SEED, True),
-                       on_epoch, classifier=True)
+    try:
+        state = fit_global(spark, sharded, spec, SEED, range(1, EPOCHS + 1), initial_state(spec, SEED, True),
+                           on_epoch, classifier=True)
+    finally:
+        sharded.unpersist()
     folder.save_weights(0, "classifier", EPOCHS, "final", state["weights"])
     folder.save_table(spark.createDataFrame(
         epochs, "epoch int, train_loss double, val_loss double, val_accuracy double"), "epochs")
@@ -89,7 +92,6 @@ def ensure_classifier(spark: SparkSession, data_dir: str) -> ModelFolder:
                           classifier=True)
     folder.save_table(probs.select("vec_id", "label", argmax("probs").alias("predicted"), "probs"), "predictions")
     val.unpersist()
-    sharded.unpersist()
     folder.mark_complete()
     return folder
 

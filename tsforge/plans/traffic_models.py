@@ -96,11 +96,13 @@ def train_global_model(spark: SparkSession, data_dir: str, spec: dict, folder: M
                 "epoch int, m array<double>, v array<double>, t long"), f"optimizer/epoch={epoch}")
         folder.save_history(history)
 
-    state = fit_global(spark, sharded, spec, spec["seed"], range(first, last + 1), state, on_epoch)
+    try:
+        state = fit_global(spark, sharded, spec, spec["seed"], range(first, last + 1), state, on_epoch)
+    finally:
+        sharded.unpersist()
     if stop_after is not None and last < int(spec["epochs"]):
         return
     folder.save_weights(spec["spec_id"], info, last, "final", state["weights"])
-    sharded.unpersist()
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str, spec: dict, folder: ModelFolder) -> DataFrame:
