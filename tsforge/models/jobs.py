@@ -223,6 +223,19 @@ def predict_frame(spark: SparkSession, samples: DataFrame, spec: dict, weights:
     return samples.select(*keep, "x").mapInArrow(run, schema)
 
 
+def spread_groups(df: DataFrame, keys: list[str], per_core: int = 2) -> DataFrame:
+    """Spread training groups evenly over tasks before a grouped-map training step.
+
+    Training groups are few and small in bytes but heavy in compute, so
+    size-based partition coalescing would put many of them in one task. Range
+    partitioning on the group keys with a fixed count gives each task a
+    contiguous, even share of the groups and already satisfies the grouping,
+    so the grouped map adds no further shuffle.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartitionByRange(n, *keys)
+
+
 def spec_json(spec: dict) -> str:
     return json.dumps({k: (v.tolist() if isinstance(v, np.ndarray) else v) for k, v in spec.items()
                        if not k.startswith("_")}, sort_keys=True, default=str)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tsforge.models.jobs import to_tensor
+from tsforge.models.jobs import spread_groups, to_tensor
 from tsforge.models.layers import Adam
 from tsforge.models.registry import ModelFolder
 from tsforge.models.specs import build_model, loss_kind
@@ -187,7 +187,7 @@ def ensure_temperature_run(spark: SparkSession, data_dir: str, spec_id: int) ->
     if not folder.complete():
         ensure_importable(spark)
         samples = fold_samples(complete_positioned(spark, data_dir), int(spec["steps"]))
-        result = samples.groupBy("station_id", "fold").applyInPandas(
+        result = spread_groups(samples, ["station_id", "fold"]).groupBy("station_id", "fold").applyInPandas(
             _train_fold(spec, BACKTEST_START, HORIZON), RESULT_SCHEMA)
         folder.save_table(result.withColumn("spec_id", F.lit(spec_id).cast("bigint")), "runs")
         folder.mark_complete()

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tsforge.models.jobs import fit_global, initial_state, predict_frame, shard_samples, spec_json, to_tensor
+from tsforge.models.jobs import (
+    fit_global,
+    initial_state,
+    predict_frame,
+    shard_samples,
+    spec_json,
+    spread_groups,
+    to_tensor,
+)
 from tsforge.models.layers import Adam
 from tsforge.models.registry import ModelFolder
 from tsforge.models.specs import build_model, loss_kind
@@ -266,7 +274,8 @@ def per_city_traffic_forecasters(spark: SparkSession, data_dir: str) -> DataFram
             F.lit("train").alias("kind"))
         test = holdout_windows(series, scalers, int(spec["steps"])).select(
             "city_id", "origin_pos", "hour", "x", "y", F.col("actual").cast("double"), F.lit("test").alias("kind"))
-        out = train.unionByName(test).groupBy("city_id").applyInPandas(_train_city(spec), PER_CITY_SCHEMA)
+        groups = spread_groups(train.unionByName(test), ["city_id"])
+        out = groups.groupBy("city_id").applyInPandas(_train_city(spec), PER_CITY_SCHEMA)
         stored = folder.save_table(out, "runs")
         fc = _unscale(stored.where(F.col("weights").isNull()), scalers).select(
             "city_id", "hour", "origin_pos", "actual", "predicted", "model_id")
