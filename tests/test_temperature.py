@@ -27,7 +27,8 @@ def test_validated_reads_partition_input(spark, odd):
     from tsforge.sources.tables import read_table
     n_in = read_table(spark, odd, "incidents").count()
     v.read_incidents_validated(spark, odd)
-    stored = spark.read.parquet(spark.conf.get("spark.checkpoint.dir") + "/tsforge/incidents_validated")
+    from tsforge.session import source_tag
+    stored = spark.read.parquet(spark.conf.get("spark.checkpoint.dir") + f"/tsforge/incidents_validated/{source_tag(odd)}")
     assert stored.count() == n_in
 
 

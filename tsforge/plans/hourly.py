@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tsforge.functions.scalar import hour_key, hour_key_to_ts
 from tsforge.operators.dedupe import dedupe_with_counts
 from tsforge.operators.resample import hour_calendar, hourly_series, time_bounds
-from tsforge.session import checkpoint_root, materialize
+from tsforge.session import checkpoint_root, materialize, source_tag
 from tsforge.sources.sinks import write_split
 from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, read_incidents
 
@@ -34,9 +34,9 @@ def city_train_series(spark: SparkSession, data_dir: str, test_hours: int = 50)
                        .select(*SERIES_COLUMNS, "n"))
 
 
-def _write_and_reload(spark: SparkSession, series: DataFrame, name: str,
+def _write_and_reload(spark: SparkSession, series: DataFrame, name: str, data_dir: str,
                       sort_by: list[str]) -> DataFrame:
-    out_dir = f"{checkpoint_root(spark)}/tsforge/{name}"
+    out_dir = f"{checkpoint_root(spark)}/tsforge/{name}/{source_tag(data_dir)}"
     paths = write_split(series, out_dir, sort_by=sort_by)
     return spark.read.parquet(paths["train"]).unionByName(spark.read.parquet(paths["test"]))
 
@@ -46,14 +46,14 @@ def incident_hourly_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     table and a test table (each city's last 50 hours). Written under the
     checkpoint folder, replacing any earlier run; returns both tables."""
     series = city_hourly_series(spark, data_dir, stored=False)
-    return _write_and_reload(spark, series, "incident_hourly_etl", ["city_id", "pos"])
+    return _write_and_reload(spark, series, "incident_hourly_etl", data_dir, ["city_id", "pos"])
 
 
 def feed_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities together as one gap-free hourly series, last 50 hours as test."""
     series = hourly_series(read_incidents(spark, data_dir), keys=[])
     series = series.select(*[c for c in SERIES_COLUMNS if c != "city_id"])
-    return _write_and_reload(spark, series, "feed_hourly_series", ["pos"])
+    return _write_and_reload(spark, series, "feed_hourly_series", data_dir, ["pos"])
 
 
 def hourly_calendar_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

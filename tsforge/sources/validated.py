@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsforge.functions.scalar import hour_key, hour_key_to_ts
-from tsforge.session import checkpoint_root
+from tsforge.session import checkpoint_root, source_tag
 from tsforge.sources.tables import (
     INCIDENT_COLUMNS,
     TEMPERATURE_MEASURES,
@@ -51,7 +51,7 @@ def tag_incidents(incidents: DataFrame, cities: DataFrame) -> DataFrame:
 def read_incidents_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feed rows with ``incident_hour``; the rest go to the quarantine table."""
     tagged = tag_incidents(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "cities"))
-    valid, _ = split_valid(tagged, f"{checkpoint_root(spark)}/tsforge/incidents_validated", spark)
+    valid, _ = split_valid(tagged, f"{checkpoint_root(spark)}/tsforge/incidents_validated/{source_tag(data_dir)}", spark)
     return valid.select(*INCIDENT_COLUMNS, "incident_hour")
 
 
@@ -73,7 +73,7 @@ def read_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ``complete`` flag for the six model measures; the rest are quarantined."""
     tagged = tag_temperatures(read_table(spark, data_dir, "temperatures"),
                               read_table(spark, data_dir, "stations"))
-    valid, _ = split_valid(tagged, f"{checkpoint_root(spark)}/tsforge/temperatures_validated", spark)
+    valid, _ = split_valid(tagged, f"{checkpoint_root(spark)}/tsforge/temperatures_validated/{source_tag(data_dir)}", spark)
     return valid.select("station_id", "dt", *TEMPERATURE_MEASURES, "complete")
 
 
