@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tsforge.operators.windows import sliding_windows
-from tsforge.session import ensure_importable
+from tsforge.session import ensure_importable, materialize
 
 # MacKinnon (1994) p-value surface for the constant-only ADF regression, one
 # integrated variable: bounds of the statistic, the switch point between the two
@@ -206,8 +206,9 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str =
     key_types = T.StructType([f for f in series.schema.fields if f.name in keys])
     if top is None:
         return per_key.select(*keys, "n", *[F.lit(None).cast(f.dataType).alias(f.name) for f in ADF_SCHEMA])
-    win = sliding_windows(base.join(usable.select(*keys, "max_lag"), keys), keys, ["y"], top + 1,
-                          block_size=max(block_size, 4 * (top + 1)), partial=True)
+    # both regression passes read the lagged windows: store them once
+    win = materialize(sliding_windows(base.join(usable.select(*keys, "max_lag"), keys), keys, ["y"], top + 1,
+                                      block_size=max(block_size, 4 * (top + 1)), partial=True))
     common = win.withColumn("_start", F.col("max_lag") + 1)
     g1 = _grams(common, keys, key_types, "max_lag", "_start", top + 1)
 
