@@ -81,3 +81,15 @@ def test_index_finds_every_occurrence():
             phrase = phrases[i, 3 - lengths[i]:].tolist()
             want = [p for p in range(size) if text[p:p + lengths[i]].tolist() == phrase]
             assert sorted(index.locate(np.arange(low[i], high[i])).tolist()) == want
+
+
+def test_cut_texts_hold_the_other_words(spark):
+    docs, items = made_up_tables()
+    want = brute_force(docs, items)
+    left = spark.createDataFrame([("k", *d, [1]) for d in docs], "row string, doc_id long, text string, items array<int>")
+    got = dc.without_benchmark(left, spark.createDataFrame(items, "item_id int, text string"))
+    assert got.schema == left.schema
+    for row, (doc, text) in zip(got.orderBy("doc_id").collect(), docs):
+        assert (row.row, row.items) == ("k", [1])
+        assert words(row.text) == [w for i, w in enumerate(words(text)) if i not in set(want[doc][1])]
+        assert want[doc][1] or row.text == text

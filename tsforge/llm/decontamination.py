@@ -21,7 +21,6 @@ from tsforge.session import ensure_importable
 BLOCK_BYTES = 32 << 20
 #: Indexed words after which a shard's index is searched and a new one begun.
 SHARD_WORDS = 1 << 20
-SCHEMA = "doc_id long, text string, n_words long, removed array<int>, items array<string>"
 
 
 class Phrases:
@@ -117,11 +116,27 @@ def _scan(shared, keep_text: bool):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1) if keep_text else pa.nulls(batch.num_rows, pa.string()),
                  pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.list_(pa.int32())),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "text", "n_words", "removed", "items"])
+                 pa.array(items, pa.list_(pa.string())), *batch.columns[5:]], batch.schema.names)
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_text: bool = False) -> DataFrame:
+def _cut(batches):
+    for batch in batches:
+        texts = []
+        for text, removed in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
+            if removed:
+                (words,) = word_chunks(pa.array([text]), ALPHANUMERIC)
+                at = np.array(removed)
+                gaps = np.flatnonzero(np.diff(at) > 1)
+                first, last = at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)]
+                ends = np.append(words.starts[first], len(words.data))
+                text = b"".join(words.data[a:b].tobytes() for a, b in zip(np.append(0, words.ends[last]), ends)).decode()
+            texts.append(text)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]], batch.schema.names)
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_all: bool = False) -> DataFrame:
     """Words of each document that lie in a passage of a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -129,10 +144,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
     counting as a-z. An item matches where ``window`` of its consecutive words
     occur, or all of them if it has fewer; an item without words, or without an
     id, never matches. Returns one row per document: ``doc_id``, ``text`` (null
-    unless ``keep_text``), ``n_words``, ``removed`` (positions of words inside
-    matches, ascending) and ``items`` (matching ids as text, ascending). Null
-    and empty texts have no words. A large benchmark is searched in blocks, one
-    after the other in the same pass over the documents.
+    unless ``keep_all``), ``n_words``, ``removed`` (positions of words inside
+    matches, ascending) and ``items`` (matching ids as text, ascending); with
+    ``keep_all`` also ``row``, a struct of the other columns. Null and empty
+    texts have no words. A large benchmark is searched in blocks, one after the
+    other in the same pass over the documents.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -140,10 +156,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
         F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")] if keep_all else []
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<int>").alias("removed"), F.array().cast("array<string>").alias("items"))
+                        F.array().cast("array<int>").alias("removed"), F.array().cast("array<string>").alias("items"),
+                        *([F.struct(*others).alias("row")] if others else []))
+    schema = found.schema
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         shared = spark.sparkContext.broadcast(Phrases(part, window))
-        found = found.mapInArrow(_scan(shared, keep_text or block < blocks - 1), SCHEMA)
+        found = found.mapInArrow(_scan(shared, keep_all or block < blocks - 1), schema)
     return found
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` with all its rows and columns, the matched passages cut out of ``text``.
+
+    A passage goes from the start of its first word to the end of its last;
+    overlapping and touching ones are cut as one.
+    """
+    found = benchmark_matches(docs, benchmark, window, keep_all=True)
+    return found.mapInArrow(_cut, found.schema).select(
+        *(c if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsforge.llm import decontamination, exact_duplicates, near_duplicates, packing, repeated_passages, token_files
+from tsforge.llm import (
+    decontamination,
+    exact_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_passages,
+    secrets,
+    token_files,
+    toxicity,
+)
 from tsforge.llm.encoder import tokenizer_file
+from tsforge.llm.spans import joined
 from tsforge.session import checkpoint_root
 
 
@@ -21,6 +33,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def _remainder(divisor: int) -> Column:
+    """Remainder of the checksum of a document's id, which deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four folds of five."""
+    labels = read(spark, data_dir, "labels").where(_remainder(5) != 0)
+    scored = toxicity.score_toxicity(read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_words")
+
+
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exact copy of each document stays."""
     return exact_duplicates.exact_duplicate_groups(read(spark, data_dir, "documents"))
@@ -42,11 +67,34 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_file_digests(files, folder)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three folds of four."""
+    docs = read(spark, data_dir, "documents")
+    found = language.identify_languages(docs, docs.where(_remainder(4) != 2))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near copies that each document belongs to."""
     return near_duplicates.near_duplicate_components(read(spark, data_dir, "documents"))
 
 
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return _span_report(personal_data.find_personal_data(read(spark, data_dir, "documents")), personal_data.KINDS[:4])
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in each document."""
+    return _span_report(secrets.find_secrets(read(spark, data_dir, "documents")), secrets.KINDS[:3])
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one has the passage of 50 words."""
     cut = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))

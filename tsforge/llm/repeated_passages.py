@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsforge.llm.words import NOT_BLANK, Words, mix, word_chunks
@@ -112,21 +112,37 @@ def _estimated_repeated(bitmap: np.ndarray, bits: int, anchors: np.ndarray) -> n
     return twice
 
 
-def _candidates(window: int, bits: int, shared):
+def _settle(ids: np.ndarray, at: np.ndarray, h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
+    """Which windows an earlier document of the same batch also holds."""
+    order = np.lexsort((ids, h2, h1))
+    fresh = np.concatenate(([True], (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0)))
+    first = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    known = np.empty(len(order), dtype=bool)
+    known[order] = ids[order] > ids[order][first]
+    return known
+
+
+def _candidates(window: int, bits: int, shared, settled: bool):
+    """Windows estimated to repeat; ``settled`` ones have their earlier copy in the same batch.
+
+    The others are at most one document's windows for each batch, so a passage
+    found everywhere is shuffled once a batch and not once a document.
+    """
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            found = [(ids[:0], np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for words in word_chunks(batch.column(1), NOT_BLANK):
                 starts, anchors = window_anchors(words, window)
                 twice = _estimated_repeated(shared.value, bits, anchors)
                 if twice.any():
                     doc = np.searchsorted(words.bounds, starts[twice], side="right") - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[words.first_row + doc]),
-                         pa.array((starts[twice] - words.bounds[doc]).astype(np.int32)),
-                         pa.array(words.runs(window)[1][twice].view(np.int64)),
-                         pa.array(words.runs(window, seed=1)[1][twice].view(np.int64))],
-                        ["doc_id", "at", "h1", "h2"])
+                    found.append((ids[words.first_row + doc], (starts[twice] - words.bounds[doc]).astype(np.int32),
+                                  *(words.runs(window, seed)[1][twice].view(np.int64) for seed in (0, 1))))
+            rows = [np.concatenate(c) for c in zip(*found)]
+            if len(rows[0]):
+                known = _settle(*rows) == settled
+                yield pa.RecordBatch.from_arrays([pa.array(c[known]) for c in rows], ["doc_id", "at", "h1", "h2"])
     return run
 
 
@@ -161,11 +177,12 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     bits, bitmap = repeated_cells(docs, window)
     shared = spark.sparkContext.broadcast(bitmap)
-    found = docs.mapInArrow(_candidates(window, bits, shared), "doc_id long, at int, h1 long, h2 long")
-    first = (found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("h1", "h2", "first"))
-    return found.join(first, ["h1", "h2"]).where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_list("at").alias("starts"))
+    schema = "doc_id long, at int, h1 long, h2 long"
+    settled = docs.mapInArrow(_candidates(window, bits, shared, True), schema)
+    first = F.min("doc_id").over(Window.partitionBy("h1", "h2"))
+    others = docs.mapInArrow(_candidates(window, bits, shared, False), schema).withColumn("first", first)
+    return (settled.select("doc_id", "at").union(others.where("doc_id > first").select("doc_id", "at"))
+            .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
