@@ -80,7 +80,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    found_kinds = F.transform("known", lambda s: s["kind"])
+    counts = [F.size(F.filter(found_kinds, F.lit(k).eqNullSafe)).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
 

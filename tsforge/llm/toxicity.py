@@ -32,11 +32,13 @@ REPLACED, REPEATED, INSERTED, ADDED = 1.0, 0.7, 0.2, 2.0
 SYMBOLS = 64
 #: Labelled texts the word list is learned from, at most.
 LABELLED_TEXTS = 20_000
-#: A word counts as toxic from so many toxic texts on.
-TOXIC_TEXTS = 5
+#: A word counts as toxic from so many different places in toxic texts on.
+TOXIC_PLACES = 5
 #: Longest decoded stretch; a longer one is decoded in consecutive stretches.
 STRETCH = 64
-REMEMBERED = 1_000_000
+#: Longer words also count under their first letters, so that a stem covers its inflections.
+STEMS = (5, 7)
+REMEMBERED = 500_000
 
 _SPREAD = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 _THRICE = re.compile(r"(.)\1\1")
@@ -76,11 +78,19 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
+def with_stems(words: set[str]) -> set[str]:
+    return words | {f"{w[:n]}-" for w in words for n in STEMS if len(w) >= n}
+
+
 @dataclass
 class Restorer:
-    """Restores words under a character model; remembers what it has read."""
+    """Restores words under a character model; remembers what it has read.
+
+    With ``listed`` words and stems, only these are reported.
+    """
 
     costs: np.ndarray
+    listed: frozenset[str] | None = None
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def decode(self, written: str) -> str:
@@ -112,14 +122,25 @@ class Restorer:
             paths = reached
         return min((cost + float(self.costs[a, b, 0]), text) for (a, b), (cost, text) in paths.items())[1]
 
-    def read(self, token: str) -> tuple[str, ...]:
+    def report(self, words: set[str]) -> tuple[str, ...]:
+        found = with_stems(words)
+        return tuple(found if self.listed is None else found & self.listed)
+
+    def read(self, token: str) -> set[str]:
         """Words a blank-separated token may stand for: its core as written, and restored if it looks disguised."""
         core = token.strip(_EDGES)
         plain = core.isalpha() and not _THRICE.search(core)
         if plain and len(token) - len(core) < 2 and not token.startswith(tuple(LOOKALIKES)):
-            return (core,)
+            return {core}
         restored = self.decode(token if any(c.isalpha() for c in token) else "")
-        return tuple({w for w in (core, restored) if w})
+        return {w for w in (core, restored) if w}
+
+    def places(self, text: str | None) -> dict[str, str]:
+        """The token before the first occurrence of each word, the same in all copies of a text."""
+        tokens, found = (text or "").lower().split(), dict.fromkeys(self.words(text), "")
+        for before, token in zip(tokens[-2::-1], tokens[:0:-1]):
+            found.update(dict.fromkeys(self.known[token], before))
+        return found
 
     def words(self, text: str | None) -> set[str]:
         """All words of a text, restored where disguised."""
@@ -130,40 +151,43 @@ class Restorer:
             self.known.clear()
             new = tokens
         for token in new:
-            self.known[token] = self.read(token)
+            self.known[token] = self.report(self.read(token))
         found = set().union(*map(self.known.__getitem__, tokens))
         for spread in _SPREAD.findall(text):
-            found.add(self.decode(spread.replace(" ", "")))
+            found.update(self.report({self.decode(spread.replace(" ", ""))}))
         return found
 
 
 _restorers: dict[str, Restorer] = {}
 
 
-def _restorer(model: str, costs: np.ndarray) -> Restorer:
+def _restorer(model: str, costs: np.ndarray, listed: frozenset[str] | None = None) -> Restorer:
     """The worker's restorer for a model, so what one task has read serves the next."""
     if model not in _restorers:
         _restorers.clear()
-        _restorers[model] = Restorer(costs)
+        _restorers[model] = Restorer(costs, listed)
     return _restorers[model]
 
 
 def _word_counts(model: str, shared):
+    """Words of clean texts with their number, and words of toxic ones with the places where they stand."""
     def run(batches):
         for batch in batches:
             restorer, toxic, clean = _restorer(model, shared.value), Counter(), Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (toxic if label else clean).update(restorer.words(text))
-                (toxic if label else clean)[""] += 1  # counts the texts
-            words = list(toxic.keys() | clean.keys())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array([toxic[w] for w in words], pa.int64()),
-                 pa.array([clean[w] for w in words], pa.int64())], ["word", "toxic", "clean"])
+                if label:
+                    toxic.update(restorer.places(text).items())
+                else:
+                    clean.update(restorer.words(text))
+            rows = [(w, p, n, 0) for (w, p), n in toxic.items()] + [(w, "", 0, n) for w, n in clean.items()]
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                             ["word", "place", "toxic", "clean"])
     return run
 
 
 def _rate(restorer: Restorer, text: str | None, weights: dict[str, float], rest: float) -> tuple[float, list[str]]:
-    hits = sorted(restorer.words(text) & weights.keys())
+    hits = sorted(restorer.words(text))
     clean = 1 - rest
     for word in hits:
         clean *= 1 - weights[word]
@@ -173,7 +197,7 @@ def _rate(restorer: Restorer, text: str | None, weights: dict[str, float], rest:
 def _score(model: str, shared, shared_words):
     def run(batches):
         for batch in batches:
-            restorer = _restorer(model, shared.value)
+            restorer = _restorer(f"{model} listed", shared.value, frozenset(shared_words.value[0]))
             rated = [_rate(restorer, t, *shared_words.value) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in rated], pa.float64()),
@@ -184,7 +208,7 @@ def _score(model: str, shared, shared_words):
 def _clean(model: str, shared, shared_words, column: int):
     def run(batches):
         for batch in batches:
-            restorer = _restorer(model, shared.value)
+            restorer = _restorer(f"{model} listed", shared.value, frozenset(shared_words.value[0]))
             yield batch.filter(pa.array([_rate(restorer, t, *shared_words.value)[0] < 0.5
                                          for t in batch.column(column).to_pylist()], pa.bool_()))
     return run
@@ -200,14 +224,12 @@ def _fit(docs: DataFrame, labelled: DataFrame) -> tuple:
     chosen = (labelled.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS))
     counts = (docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-              .mapInArrow(_word_counts(model, shared), "word string, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    weights, rest = {}, 0.0
-    for word, toxic, clean in counts.where(f"word = '' or toxic >= {TOXIC_TEXTS} and toxic > clean").toLocalIterator():
+              .mapInArrow(_word_counts(model, shared), "word string, place string, toxic long, clean long")
+              .groupBy("word", "place").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+              .groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.sum("clean").alias("clean")))
+    weights, rest = {}, min(0.49, (chosen.agg(F.avg("toxic")).first()[0] or 0.0) / 4)
+    for word, toxic, clean in counts.where(f"toxic >= {TOXIC_PLACES} and toxic > clean").toLocalIterator():
         share, n = toxic / (toxic + clean), toxic + clean
-        if not word:
-            rest = min(0.49, share / 4)
-            continue
         z = 2.33
         low = (share + z * z / (2 * n) - z * math.sqrt((share * (1 - share) + z * z / (4 * n)) / n)) / (1 + z * z / n)
         if low > 0.5:
@@ -223,7 +245,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     texts; the word list is learned from at most ``LABELLED_TEXTS`` labelled
     ones, picked by a hash of their id. A word joins the list if the texts that
     hold it are toxic more often than not, also at the lower end of the 99 %
-    confidence interval. Returns ``(doc_id, score, toxic_words)``. Null and
+    confidence interval; toxic texts in which it first stands behind the same
+    token count once, so that copies of a text are no evidence. Returns ``(doc_id, score, toxic_words)``. Null and
     empty texts, and all texts if no label is given, get the score of a text
     without toxic words, which is below 0.5.
     """
