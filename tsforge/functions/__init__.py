@@ -6,8 +6,5 @@ from tsforge.functions.scalar import (
     hour_key,
     hour_key_to_ts,
     log2_offset,
-    roll_window,
     round_even,
-    softmax,
-    ts_to_hour_key,
 )

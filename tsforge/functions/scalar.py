@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_KEY_FORMAT = "yyyy-MM-dd HH"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,13 +18,9 @@ def hour_key(text: str | Column) -> Column:
 
 def hour_key_to_ts(key: str | Column) -> Column:
     """Parse an hour key into a zone-less timestamp; NULL when it is no real hour."""
-    parsed = F.try_to_timestamp(_col(key), F.lit(HOUR_KEY_FORMAT))
-    valid = _col(key).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$")
-    return F.when(valid, parsed.cast("timestamp_ntz"))
-
-
-def ts_to_hour_key(ts: str | Column) -> Column:
-    return F.date_format(_col(ts), HOUR_KEY_FORMAT)
+    valid = F.when(_col(key).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$"), _col(key))
+    parts = [F.substring(valid, at, size).cast("int") for at, size in ((1, 4), (6, 2), (9, 2), (12, 2))]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
 def first_match(text: str | Column, pattern: str) -> Column:
@@ -42,16 +36,7 @@ def log2_offset(x: str | Column, offset: float = 0.0) -> Column:
 
 def round_even(x: str | Column, digits: int = 2) -> Column:
     """Round half to even, as NumPy and pandas do."""
-    return F.bround(_col(x), digits)
-
-
-def softmax(scores: str | Column) -> Column:
-    """exp(z - max z) / sum exp(z - max z) over an array column."""
-    z = _col(scores)
-    top = F.array_max(z)
-    exps = F.transform(z, lambda v: F.exp(v - top))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(exps, lambda v: v / total)
+    return F.rint(_col(x) * F.lit(10.0 ** digits)) / F.lit(10.0 ** digits)
 
 
 def argmax(scores: str | Column) -> Column:
@@ -60,7 +45,3 @@ def argmax(scores: str | Column) -> Column:
     return (F.array_position(z, F.array_max(z)) - 1).cast("int")
 
 
-def roll_window(window: str | Column, value: str | Column) -> Column:
-    """Drop the oldest entry of ``window`` and append ``value``."""
-    w = _col(window)
-    return F.concat(F.slice(w, 2, F.size(w) - 1), F.array(_col(value)))

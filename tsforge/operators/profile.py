@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsforge.functions.scalar import round_even
+from tsforge.session import materialize, store_table
 from tsforge.sources.tables import nan_to_null
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -48,7 +49,8 @@ def _ranked(counts: DataFrame, group: Sequence[str], value_col: str) -> DataFram
     """
     g = list(group)
     parts = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = counts.repartitionByRange(parts, *g, value_col).withColumn("_pid", F.spark_partition_id())
+    # stored, since every sampling cuts the ranges anew and both branches below must see the same ones
+    spread = materialize(counts.repartitionByRange(parts, *g, value_col).withColumn("_pid", F.spark_partition_id()))
     totals = spread.groupBy("_pid", *g).agg(F.sum("c").alias("_s"))
     earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *g, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"),
@@ -156,20 +158,29 @@ def box_stats(long: DataFrame, group: Sequence[str], k: float = 1.5,
     )
 
 
-def iqr_filter(df: DataFrame, keys: Sequence[str], column: str, k: float = 1.5) -> DataFrame:
-    """Rows of ``df`` with ``q1 − k·iqr ≤ column ≤ q3 + k·iqr``, quartiles per key.
+def iqr_fences(df: DataFrame, keys: Sequence[str], columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """One row per key with the fences ``q1 − k·iqr`` and ``q3 + k·iqr`` of every column.
 
-    Rows with a NULL or NaN in ``column`` are dropped.
+    The table is stored, so that Spark knows its size and can broadcast it
+    instead of shuffling the rows it is joined to.
     """
-    long = df.select(*keys, nan_to_null(column).alias("value"))
-    quart = exact_quantiles(long, keys, (0.25, 0.75), ("_q1", "_q3"))
-    fences = quart.select(*keys,
-                          (F.col("_q1") - k * (F.col("_q3") - F.col("_q1"))).alias("_lo"),
-                          (F.col("_q3") + k * (F.col("_q3") - F.col("_q1"))).alias("_hi"))
-    v = nan_to_null(column)
-    return (df.join(fences, list(keys))
-            .where(v.between(F.col("_lo"), F.col("_hi")))
-            .drop("_lo", "_hi"))
+    long = long_measures(df, keys, columns)
+    quart = exact_quantiles(long, [*keys, "measure"], (0.25, 0.75), ("_q1", "_q3"))
+    reach = k * (F.col("_q3") - F.col("_q1"))
+    fences = quart.select(*keys, "measure", F.struct((F.col("_q1") - reach).alias("lo"), (F.col("_q3") + reach).alias("hi")).alias("f"))
+    return store_table(fences.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("measure") == c, F.col("f"))).alias(f"_fence_{c}") for c in columns]))
+
+
+def within_fences(column: str) -> Column:
+    """Whether a value lies within its key's fences; NULL and NaN never do."""
+    fence = F.col(f"_fence_{column}")
+    return F.coalesce(nan_to_null(column).between(fence["lo"], fence["hi"]), F.lit(False))
+
+
+def iqr_filter(df: DataFrame, keys: Sequence[str], column: str, k: float = 1.5) -> DataFrame:
+    """Rows of ``df`` within the fences of ``column``, quartiles per key."""
+    return df.join(iqr_fences(df, keys, [column], k), list(keys)).where(within_fences(column)).select(df.columns)
 
 
 def histogram(long: DataFrame, group: Sequence[str], bins: int = 10, value_col: str = "value") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tsforge.functions.scalar import hour_key, hour_key_to_ts
 from tsforge.operators.dedupe import exact_dedupe
+from tsforge.session import materialize
 from tsforge.sources.tables import INCIDENT_MEASURES, nan_to_null
 
 
@@ -58,7 +59,7 @@ def hour_calendar(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     cal = hours.select(*keys, hour_ts.alias("hour_ts"), pos.cast("bigint").alias("pos"),
                        n.cast("bigint").alias("n"))
     cal = cal.where((F.col("pos") >= 0) & (F.col("pos") < F.col("n")))
-    return cal.withColumn("hour", F.date_format("hour_ts", "yyyy-MM-dd HH"))
+    return cal.withColumn("hour", F.substring(F.col("hour_ts").cast("string"), 1, 13))
 
 
 def hourly_buckets(events: DataFrame, keys: Sequence[str], measures: Sequence[str] = INCIDENT_MEASURES,
@@ -91,7 +92,8 @@ def hourly_series(events: DataFrame, keys: Sequence[str] = ("city_id",),
     ``role`` is 'test' for each key's last ``test_hours`` calendar hours.
     """
     keys = list(keys)
-    buckets = hourly_buckets(events, keys, measures, time_text)
+    # stored once, as both the bounds and the counts are taken from it
+    buckets = materialize(hourly_buckets(events, keys, measures, time_text))
     bucket_ts = buckets.select(*keys, hour_key_to_ts("hour").alias("hour_ts"))
     bounds = time_bounds(bucket_ts.where(F.col("hour_ts").isNotNull()), keys, "hour_ts")
     cal = hour_calendar(bounds, keys)

@@ -91,7 +91,6 @@ def _gram_partials(key_cols: Sequence[str], lag_col: str, start_col: str):
     def run(batches):
         import pyarrow as pa
 
-        from tsforge.models.jobs import arrow_tensor
         acc: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
@@ -101,7 +100,7 @@ def _gram_partials(key_cols: Sequence[str], lag_col: str, start_col: str):
             start = batch.column(start_col).to_numpy()
             lag = batch.column(lag_col).to_numpy()
             y = batch.column("y").to_numpy().astype(float)
-            prev = arrow_tensor(batch.column("x"), dtype=np.float64)
+            prev = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             tuples = list(zip(*keys))
             order = {}
             for i, k in enumerate(tuples):

@@ -145,3 +145,11 @@ FROM cal c LEFT JOIN b ON b.city_id = c.city_id AND b.hour = strftime(c.hour_ts,
 EXACT_COPIES_SQL = """
 SELECT *, CAST(count(*) AS BIGINT) AS copies FROM incidents GROUP BY ALL
 """
+
+
+def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours, incidents and their mean per city, weekday (1 is Monday) and hour of the day."""
+    series = city_hourly_series(spark, data_dir, stored=False)
+    day = F.weekday(F.substring("hour", 1, 10).cast("date")) + 1
+    return (series.groupBy("city_id", day.alias("weekday"), F.substring("hour", 12, 2).cast("int").alias("hour_of_day"))
+            .agg(F.count("*").alias("n_hours"), F.sum("n_incidents").alias("n_incidents"), F.avg("n_incidents").alias("mean_incidents")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsforge.functions.scalar import first_match
@@ -13,13 +13,15 @@ from tsforge.operators.profile import (
     box_stats,
     category_shares,
     exact_quantiles,
+    iqr_fences,
     iqr_filter,
     long_measures,
     quality_report,
     summary_stats,
+    within_fences,
 )
 from tsforge.session import materialize
-from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, read_incidents
+from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, nan_to_null, read_incidents
 
 # The five delay-magnitude labels of the feed, matched exactly.
 MAGNITUDE_LABELS = ["Moderate", "Major", "Minor", "Undefined", "Unknown Delay"]
@@ -93,10 +95,10 @@ def incident_box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataF
 
 def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the per-city 1.5·IQR rule on length and, separately, on delay."""
-    base = stored_distinct(spark, data_dir, INCIDENT_COLUMNS)
-    parts = [iqr_filter(base, ["city_id"], c).select(F.lit(c).alias("filter_column"), *INCIDENT_COLUMNS)
-             for c in QUEUE_MEASURES]
-    return parts[0].unionByName(parts[1])
+    fences = iqr_fences(stored_distinct(spark, data_dir, ["city_id", *QUEUE_MEASURES]), ["city_id"], QUEUE_MEASURES)
+    passed = F.array_compact(F.array(*[F.when(within_fences(c), F.lit(c)) for c in QUEUE_MEASURES]))
+    return (distinct_incidents(spark, data_dir).join(fences, "city_id")
+            .select(F.explode(passed).alias("filter_column"), *INCIDENT_COLUMNS))
 
 
 def exact_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +237,29 @@ SELECT city_id, measure, CAST(count(value) AS BIGINT) AS n, quantile_cont(value,
   quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
 FROM l GROUP BY 1, 2
 """
+
+
+def incident_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each incident category per city, its percentage, and how many lack a road."""
+    counts = (distinct_incidents(spark, data_dir).where("incident_category_desc is not null")
+              .groupBy("city_id", F.col("incident_category_desc").alias("category"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("affected_roads").isNull()).alias("n_without_road")))
+    total = F.sum("n").over(Window.partitionBy("city_id"))
+    return counts.select("city_id", "category", "n", (100.0 * F.col("n") / total).alias("pct"), "n_without_road")
+
+
+def road_incident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roads of every city by number of incidents, with the delay and queues on them.
+
+    Missing road lists are filled from the road description; a row counts once
+    for every different road it names.
+    """
+    filled = backfill_roads(distinct_incidents(spark, data_dir))
+    codes = F.array_distinct(F.filter(F.transform(F.split("affected_roads", ","), lambda c: F.trim(c)), lambda c: c != ""))
+    roads = filled.select("city_id", "backfilled", nan_to_null("delay_in_seconds").alias("delay"),
+                          nan_to_null("length_in_meters").alias("length"), F.explode(codes).alias("road"))
+    found = roads.groupBy("city_id", "road").agg(
+        F.count("*").alias("n_incidents"), F.count_if("backfilled").alias("n_backfilled"),
+        F.sum("delay").alias("total_delay"), F.avg("length").alias("mean_length"))
+    rank = F.rank().over(Window.partitionBy("city_id").orderBy(F.desc("n_incidents")))
+    return found.withColumn("rank_no", rank)

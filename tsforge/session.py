@@ -62,26 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
-    """A folder for one job's outputs: ``<checkpoint root>/tsforge/<name>/<run>``."""
-    run = run_id or uuid.uuid4().hex[:12]
-    return f"{checkpoint_root(spark)}/tsforge/{name}/{run}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm
@@ -150,3 +130,11 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df):
+    """Compute ``df`` once into a Parquet table in the shared folder and read it
+    back, which, unlike :func:`materialize`, tells Spark its size."""
+    path = f"{checkpoint_root(df.sparkSession)}/tsforge/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

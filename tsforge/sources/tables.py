@@ -104,6 +104,11 @@ SCHEMAS = {
     "temperatures": TEMPERATURES_SCHEMA,
     "model_specs": MODEL_SPECS_SCHEMA,
     "embeddings": EMBEDDINGS_SCHEMA,
+    "digit_images": T.StructType([
+        T.StructField("image_id", T.LongType()),
+        T.StructField("pixels", T.ArrayType(T.ArrayType(T.IntegerType()))),
+        T.StructField("label", T.IntegerType()),
+    ]),
 }
 
 

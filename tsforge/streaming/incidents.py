@@ -36,11 +36,11 @@ STORED_SCHEMA = T.StructType(list(INCIDENTS_SCHEMA.fields) + [T.StructField("mon
 
 def incident_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                     table: str = "incidents") -> DataFrame:
-    """The feed table(s) of ``data_dir`` read as a file stream with a fixed schema."""
-    reader = spark.readStream.schema(INCIDENTS_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """The feed table(s) of ``data_dir``, files or folders of part files, read as a file stream with a fixed schema."""
+    reader = spark.readStream.schema(INCIDENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{table}*.parquet")
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -87,13 +87,15 @@ class DistinctIncidentStore:
             stored = self.read(months).withColumn("_rk", row_key())
             new = (rows.withColumn("_rk", row_key()).alias("b")
                    .join(stored.alias("s"), row_match("b", "s"), "left_anti").drop("_rk"))
-        new.repartition("month").write.mode("append").partitionBy("month").parquet(self.path)
+        # by day, so that a month is spread over tasks
+        new.repartition("month", F.substring("incident_date", 1, 10)).write.mode("append").partitionBy("month").parquet(self.path)
         return months
 
 
 def replace_months(df: DataFrame, path: str) -> None:
     """Overwrite only the month partitions present in ``df``."""
-    (df.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    day = F.substring("hour" if "hour" in df.columns else "incident_date", 1, 10)
+    (df.repartition("month", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
 
