@@ -77,7 +77,7 @@ def _search(phrases: Phrases, text: np.ndarray, at: np.ndarray) -> tuple[np.ndar
     return at[index.locate(rows)], phrase
 
 
-def _scan(shared, keep_text: bool):
+def _scan(shared, keep_text: bool, cut: bool):
     def run(batches):
         phrases = shared.value
         for batch in batches:
@@ -113,30 +113,30 @@ def _scan(shared, keep_text: bool):
                        for w in range(p, p + n)}
                 removed[i] = sorted(hit | set(removed[i]))
                 items[i] = sorted(set(items[i]).union(*(phrases.items[p] for p in set(phrase[mine].tolist()))))
-            yield pa.RecordBatch.from_arrays(
+            found = pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1) if keep_text else pa.nulls(batch.num_rows, pa.string()),
                  pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.list_(pa.int32())),
                  pa.array(items, pa.list_(pa.string())), *batch.columns[5:]], batch.schema.names)
+            yield _cut(found) if cut else found
     return run
 
 
-def _cut(batches):
-    for batch in batches:
-        texts = []
-        for text, removed in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
-            if removed:
-                (words,) = word_chunks(pa.array([text]), ALPHANUMERIC)
-                at = np.array(removed)
-                gaps = np.flatnonzero(np.diff(at) > 1)
-                first, last = at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)]
-                ends = np.append(words.starts[first], len(words.data))
-                text = b"".join(words.data[a:b].tobytes() for a, b in zip(np.append(0, words.ends[last]), ends)).decode()
-            texts.append(text)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]], batch.schema.names)
+def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with the words at ``removed``, and all between neighbouring ones, cut out of ``text``."""
+    texts = batch.column(1).to_pylist()
+    for i, removed in enumerate(batch.column(3).to_pylist()):
+        if removed:
+            (words,) = word_chunks(pa.array([texts[i]]), ALPHANUMERIC)
+            at = np.array(removed)
+            gaps = np.flatnonzero(np.diff(at) > 1)
+            first, last = at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)]
+            ends = np.append(words.starts[first], len(words.data))
+            texts[i] = b"".join(words.data[a:b].tobytes() for a, b in zip(np.append(0, words.ends[last]), ends)).decode()
+    return batch.set_column(1, "text", pa.array(texts, pa.string()))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_all: bool = False) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_all: bool = False,
+                      cut: bool = False) -> DataFrame:
     """Words of each document that lie in a passage of a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -146,7 +146,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
     id, never matches. Returns one row per document: ``doc_id``, ``text`` (null
     unless ``keep_all``), ``n_words``, ``removed`` (positions of words inside
     matches, ascending) and ``items`` (matching ids as text, ascending); with
-    ``keep_all`` also ``row``, a struct of the other columns. Null and empty
+    ``keep_all`` also ``row``, a struct of the other columns, and with ``cut``
+    the matches are cut out of ``text``. Null and empty
     texts have no words. A large benchmark is searched in blocks, one after the
     other in the same pass over the documents.
     """
@@ -164,7 +165,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         shared = spark.sparkContext.broadcast(Phrases(part, window))
-        found = found.mapInArrow(_scan(shared, keep_all or block < blocks - 1), schema)
+        last = block == blocks - 1
+        found = found.mapInArrow(_scan(shared, keep_all or not last, cut and last), schema)
     return found
 
 
@@ -174,6 +176,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     A passage goes from the start of its first word to the end of its last;
     overlapping and touching ones are cut as one.
     """
-    found = benchmark_matches(docs, benchmark, window, keep_all=True)
-    return found.mapInArrow(_cut, found.schema).select(
+    return benchmark_matches(docs, benchmark, window, keep_all=True, cut=True).select(
         *(c if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in docs.columns))

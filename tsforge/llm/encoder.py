@@ -8,11 +8,12 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from tsforge.llm.remembered import remembered
+
 #: Distinct words remembered by a Python worker; beyond it the memory is emptied and fills anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 _BLANKS_MEET = re.compile(r"\s\s|\s$")
 _BEFORE_WORD = re.compile(r" (?=\S)")
-_encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
@@ -60,9 +61,7 @@ class WordEncoder:
 
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    return remembered(path, lambda: WordEncoder(path))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

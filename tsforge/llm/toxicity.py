@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsforge.llm.remembered import remembered
 from tsforge.session import ensure_importable
 
 #: Letters that a digit or sign may stand for.
@@ -158,15 +159,9 @@ class Restorer:
         return found
 
 
-_restorers: dict[str, Restorer] = {}
-
-
 def _restorer(model: str, costs: np.ndarray, listed: frozenset[str] | None = None) -> Restorer:
     """The worker's restorer for a model, so what one task has read serves the next."""
-    if model not in _restorers:
-        _restorers.clear()
-        _restorers[model] = Restorer(costs, listed)
-    return _restorers[model]
+    return remembered(model, lambda: Restorer(costs, listed))
 
 
 def _word_counts(model: str, shared):
