@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tsforge.llm.remembered import remembered
 
-#: Distinct words remembered by a Python worker, those met least recently going first.
+#: Distinct words remembered by a Python worker; beyond it the memory is emptied and fills anew.
 REMEMBERED = 800_000
 _BLANKS_MEET = re.compile(r"\s\s|\s$")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -29,7 +29,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
 
     @staticmethod
     def parts(text: str) -> list[str]:
@@ -50,12 +49,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [self.parts(t) if t else [] for t in texts]
-        needed = set().union(*split).difference(self.known)
-        if len(self.known) + len(needed) > REMEMBERED // 2:  # words not met again until the next time are forgotten
-            self.earlier, self.known = self.known, {}
-            needed = set().union(*split)
-        self.known.update((part, self.earlier[part]) for part in needed if part in self.earlier)
-        new = [part for part in needed if part not in self.known]
+        new = list(set().union(*split).difference(self.known))
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(set().union(*split))
         found = self.tokenizer.encode_batch_fast([self._spelled(p) for p in new], add_special_tokens=False)
         for part, encoding in zip(new, found):
             self.known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
