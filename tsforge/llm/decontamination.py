@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsforge.llm.fm_index import FMIndex
+from tsforge.llm.remembered import forget
 from tsforge.llm.words import ALPHANUMERIC, word_chunks
 from tsforge.session import ensure_importable
 
@@ -79,6 +80,7 @@ def _search(phrases: Phrases, text: np.ndarray, at: np.ndarray) -> tuple[np.ndar
 
 def _scan(shared, keep_text: bool, cut: bool):
     def run(batches):
+        forget()
         phrases = shared.value
         for batch in batches:
             counts, kept, held, done = [np.zeros(1, dtype=np.int64)], [], 0, 0

@@ -8,10 +8,13 @@ enumerated, single ones need the fewest signatures at this threshold), and
 linked sets share some. How many they must share at least is known too, which
 removes sets that merely quote a common passage.
 
-Sets that share signatures form candidate clusters. A cluster is compared in
-blocks of bounded size, each pair of blocks in its own task, and only a
-spanning forest of the links found leaves the task. The true components follow
-from those links.
+Sets that share signatures form candidate clusters. A cluster is cut into
+blocks of bounded size, and each block is compared within itself and with the
+cluster's hub, one set that all its blocks receive. In a group of near copies
+that links everything, at a cost that grows with the group and not with its
+square. Only sets that stay apart from their hub then meet the other blocks.
+A spanning forest of the links leaves each task, and the true components
+follow from those.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsforge.llm.components import connected_components
+from tsforge.llm.remembered import forget
 from tsforge.llm.words import NOT_BLANK, mix, word_chunks
 from tsforge.session import ensure_importable, materialize
 
@@ -99,6 +103,7 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> list[tuple[int, int
 
 def _describe(size: int):
     def run(batches):
+        forget()
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), size))
             yield pa.RecordBatch.from_arrays(
@@ -213,8 +218,7 @@ def linked_labels(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
 def _compare(threshold: Fraction):
     def run(table: pa.Table) -> pa.Table:
         names = table["set_id"].to_numpy()
-        order = np.argsort(names, kind="stable")
-        names = names[order]
+        names, order = np.unique(names, return_index=True)
         held = table["shingles"].combine_chunks()
         labels = linked_labels([np.frombuffer(held[int(i)].as_py(), np.uint64) for i in order], threshold)
         off = np.flatnonzero(labels != np.arange(len(labels)))
@@ -222,6 +226,45 @@ def _compare(threshold: Fraction):
     return run
 
 
+def _block_count() -> Column:
+    return F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK_SIZE)
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Links between the sets of a cluster that meet in one of their ``tasks``.
+
+    ``(a, b)``: of every component found in a task, each set with the smallest one.
+    """
+    loaded = docs.join(members, "doc_id").select("text", "set_id", "cluster", "tasks").mapInArrow(
+        _load(size), "set_id long, cluster long, tasks array<bigint>, shingles binary")
+    return (loaded.select("cluster", F.explode("tasks").alias("task"), "set_id", "shingles")
+            .groupBy("cluster", "task").applyInArrow(_compare(threshold), "a long, b long"))
+
+
+def cluster_links(docs: DataFrame, members: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Links ``(a, b)`` that connect all linked sets of each cluster.
+
+    ``members`` has ``set_id``, ``cluster``, the ``doc_id`` of a text with that
+    set, and its size ``n``. A cluster's hub is its smallest ``set_id``.
+    """
+    blocks = members.groupBy("cluster").agg(_block_count().alias("blocks"), F.min("set_id").alias("hub"))
+    members = members.join(blocks, "cluster").withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
+    links = materialize(_links(docs, members.withColumn(
+        "tasks", F.expr("if(set_id = hub, sequence(0L, blocks - 1), array(block))")), size, threshold))
+    apart = materialize(members.where("blocks > 1 and set_id <> hub").select("set_id", "hub", "cluster", "n")
+                        .join(links.toDF("set_id", "hub"), ["set_id", "hub"], "left_anti"))
+    if apart.isEmpty():
+        return links
+    # those apart are cut into parts, and every part meets every block
+    parts = apart.groupBy("cluster").agg(_block_count().alias("parts"))
+    apart = apart.select("set_id", F.lit(True).alias("apart"))
+    members = members.join(parts, "cluster").join(apart, "set_id", "left").withColumn("tasks", F.expr("""
+        array_union(transform(sequence(0L, parts - 1), p -> p * blocks + block),
+                    if(apart, transform(sequence(0L, blocks - 1), b -> pmod(xxhash64(set_id, 1), parts) * blocks + b),
+                       array()))"""))
+    return links.union(_links(docs, members, size, threshold))
+
+
 def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose shingle sets reach a Jaccard similarity, and return their components.
 
@@ -251,16 +294,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
     holders = (described.where("n_shingles > 0").groupBy("set_id")
                .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")))
     members = materialize(members.join(holders, "set_id"))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK_SIZE).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").withColumn("block", F.expr("pmod(hash(set_id), blocks)"))
-    loaded = docs.join(members, "doc_id").select(
-        "text", "set_id", "cluster", "block", "blocks").mapInArrow(
-        _load(size), "set_id long, cluster long, block int, blocks int, shingles binary")
-    spread = loaded.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "set_id", "shingles")
-    links = spread.groupBy("cluster", "low", "high").applyInArrow(_compare(exact), "a long, b long")
-    joined = connected_components(links)
+    joined = connected_components(cluster_links(docs, members, size, exact))
     named = (described.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     smallest = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

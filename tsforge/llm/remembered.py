@@ -19,3 +19,8 @@ def remembered(name: str, make: Callable[[], Kept]) -> Kept:
         _kept.clear()
         _kept[name] = make()
     return _kept[name]
+
+
+def forget() -> None:
+    """Free the memory of earlier operators; for those that need room but remember nothing."""
+    _kept.clear()

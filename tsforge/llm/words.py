@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C17 & ~3 | 3
 STEP = 0xD6E8FEB86659FD93
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -102,7 +102,7 @@ def utf8_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 
 def word_chunks(texts: pa.Array, members: np.ndarray, lower: bool = False) -> Iterator[Words]:
-    """Words of every text, a few megabytes of whole documents at a time."""
+    """Words of every text, half a megabyte of whole documents at a time."""
     offsets, data = utf8_buffers(texts)
     table = _LOWER if lower else _PLAIN
     row, rows = 0, len(offsets) - 1
