@@ -7,6 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Comma-separated files with a header; inner quotes doubled, blanks and line breaks kept, missing values empty.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 sort_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> str:
@@ -20,15 +32,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_FORMAT).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV with an explicit schema (no inference)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """CSV files in :data:`CSV_FORMAT` with the stated column types, none guessed.
+
+    Empty fields are NULL. A header that differs from ``schema``, or a value of
+    another type, is an error. Texts may hold line breaks, so a file is read by
+    one task: export large tables as many files.
+    """
+    return (spark.read.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            .schema(schema).csv(path))
 
 
 def write_split(df: DataFrame, out_dir: str, role_col: str = "role",
