@@ -14,7 +14,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def odd_texts():
     rng = random.Random(1)
     signs = list("aB1é漢'.$") + [" ", " ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "'s", "'LL", "̈", "Σ",
-                               "\U0001f600", "<|endoftext|>", "word", "Word"]
+                               "\U0001f600", "<|endoftext|>", enc.MARK, "word", "Word"]
     texts = ["", " ", "\n", "a", " a", "\na", "a\n", "a  b", "a   b", "a\n b", "a \nb", "a\n\nb", "x " * 5000, "é" * 9000]
     return texts + ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 25))) for _ in range(4000)]
 

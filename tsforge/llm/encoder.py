@@ -14,6 +14,8 @@ from tsforge.llm.remembered import remembered
 REMEMBERED = 800_000
 _BLANKS_MEET = re.compile(r"\s\s|\s$")
 _BEFORE_WORD = re.compile(r" (?=\S)")
+#: Parts encoded in one call, and the private-use character that stands between them as a word.
+TOGETHER, MARK = 64, "\ue000"
 
 
 class WordEncoder:
@@ -28,8 +30,13 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self._ids([f" {MARK}"])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
     @staticmethod
     def parts(text: str) -> list[str]:
         """Words as keys: two line breaks mark the beginning of the text, one a word after a line break."""
@@ -46,6 +53,26 @@ class WordEncoder:
     def _spelled(part: str) -> str:
         return part[2:] if part.startswith("\n\n") else part if part.startswith("\n") else " " + part
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode many parts in one text, which costs less than a call for each, and cut the ids at the marks.
+
+        Parts that begin a text, or hold the mark themselves, are encoded alone.
+        """
+        inner = [p for p in parts if not p.startswith("\n\n") and MARK not in p]
+        alone = list(set(parts).difference(inner))
+        self.known.update(zip(alone, self._ids([self._spelled(p) for p in alone])))
+        groups = [inner[i:i + TOGETHER] for i in range(0, len(inner), TOGETHER)]
+        mark = np.frombuffer(self.mark, dtype="<u4")
+        for group, held in zip(groups, self._ids(["".join(f"{self._spelled(p)} {MARK}" for p in g) for g in groups])):
+            ids = np.frombuffer(held, dtype="<u4")
+            ends = np.flatnonzero(ids[:len(ids) - len(mark) + 1] == mark[0])
+            for i in range(1, len(mark)):
+                ends = ends[ids[ends + i] == mark[i]]
+            start = 0
+            for part, end in zip(group, (ends * 4).tolist(), strict=True):
+                self.known[part] = held[start:end]
+                start = end + len(self.mark)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [self.parts(t) if t else [] for t in texts]
@@ -53,9 +80,7 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(set().union(*split))
-        found = self.tokenizer.encode_batch_fast([self._spelled(p) for p in new], add_special_tokens=False)
-        for part, encoding in zip(new, found):
-            self.known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
