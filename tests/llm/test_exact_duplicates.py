@@ -30,5 +30,13 @@ def test_groups_equal_plain_comparison(spark, monkeypatch):
     assert {tuple(r) for r in ed.exact_duplicate_groups(docs).collect()} == want
 
 
+def test_frequent_texts_do_not_deepen_the_directory(spark):
+    texts = ["full"] * 1000 + ["nearly full"] * 63 + [f"text {i}" for i in range(4000)]
+    entries = ed.text_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    own, depth, directory = ed.build_directory(spark, entries, 64)
+    assert own.count() == 2 and depth <= 8
+    assert sorted(r.pages for r in directory.where("slot < 0").collect()) == [1, 16]
+
+
 def test_empty_table(spark):
     assert ed.exact_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

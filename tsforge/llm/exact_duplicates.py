@@ -1,12 +1,13 @@
 """Exact copies of documents, found through an extendible-hash index.
 
 A text is indexed by the SHA-256 digest of its normalised form, so the index
-files hold 60 bytes a document and no text moves. The leading bits of a digest
-pick a slot of the directory; the directory doubles until no bucket that can be
-split is overfull. Buckets are written to the shared folder, and the owner
-task of each follows the chain of every hash key and compares digest bytes. A
-bucket full of one key cannot be split: it is laid out in pages with an owner
-each, whose findings are added up.
+files hold 60 bytes a document and no text moves. A key that alone fills much of
+a bucket gets a bucket of its own, as no split would relieve it; beyond the
+capacity it is laid out in pages with an owner each, whose findings are added
+up. The leading bits of all other digests pick a slot of the directory, which
+doubles until no bucket is overfull. Buckets are written to the shared folder,
+and the owner task of each follows the chain of every hash key and compares
+digest bytes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from tsforge.session import checkpoint_root, ensure_importable, materialize
 
 BUCKET_ENTRIES = 1 << 16
+#: A key with more than this part of a bucket's entries gets its own. Smaller ones even out after a few doublings.
+FREQUENT_SHARE = 8
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -37,29 +40,35 @@ def _slot(depth: int):
     return F.shiftright("key", 63 - depth)
 
 
-def build_directory(spark: SparkSession, entries: DataFrame, capacity: int) -> tuple[int, DataFrame]:
-    """Depth of the directory, and its slots with their bucket and that bucket's number of pages."""
-    depth = max(0, math.ceil(math.log2(max(1, entries.count() / capacity))))
+def build_directory(spark: SparkSession, entries: DataFrame, capacity: int) -> tuple[DataFrame, int, DataFrame]:
+    """Frequent keys with their own slots, depth of the directory for the other keys, and all slots.
+
+    A slot has a bucket and that bucket's number of pages. Own slots have
+    negative numbers.
+    """
+    frequent = entries.groupBy("key").count().where(F.col("count") > capacity // FREQUENT_SHARE).collect()
+    own = spark.createDataFrame([(r["key"], -1 - i) for i, r in enumerate(frequent)], "key long, own long")
+    buckets = [(-1 - i, -1 - i, i, math.ceil(r["count"] / capacity)) for i, r in enumerate(frequent)]
+    others = entries.join(F.broadcast(own), "key", "left_anti")
+    depth = max(0, math.ceil(math.log2(max(1, (entries.count() - sum(r["count"] for r in frequent)) / capacity))))
     while True:
-        slots = {r.slot: r for r in entries.groupBy(_slot(depth).alias("slot")).agg(
-            F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).toLocalIterator()}
-        if not any(r.n > capacity and r.low < r.high for r in slots.values()):
+        slots = {r["slot"]: r["count"] for r in others.groupBy(_slot(depth).alias("slot")).count().toLocalIterator()}
+        if max(slots.values(), default=0) <= capacity:
             break
         depth += 1
-    buckets, open_ = [], [(0, 1 << depth)]
+    open_ = [(0, 1 << depth)]
     filled = np.array(sorted(slots), dtype=np.int64)
-    total = np.concatenate(([0], np.cumsum([slots[s].n for s in filled.tolist()], dtype=np.int64)))
+    total = np.concatenate(([0], np.cumsum([slots[s] for s in filled.tolist()], dtype=np.int64)))
     while open_:
         first, stop = open_.pop()
         a, b = np.searchsorted(filled, [first, stop])
-        n = int(total[b] - total[a])
-        if n <= capacity or stop - first == 1:
-            buckets.append((first, stop - 1, len(buckets), max(1, math.ceil(n / capacity))))
+        if total[b] - total[a] <= capacity:
+            buckets.append((first, stop - 1, len(buckets), 1))
         else:
             middle = (first + stop) // 2
             open_ += [(first, middle), (middle, stop)]
     table = spark.createDataFrame(buckets, "first long, last long, bucket int, pages int")
-    return depth, table.select(F.explode(F.sequence("first", "last")).alias("slot"), "bucket", "pages")
+    return own, depth, table.select(F.explode(F.sequence("first", "last")).alias("slot"), "bucket", "pages")
 
 
 def _resolve(table: pa.Table) -> pa.Table:
@@ -87,9 +96,10 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ensure_importable(spark)
     entries = materialize(text_digests(docs.where("doc_id is not null")))
-    depth, directory = build_directory(spark, entries, BUCKET_ENTRIES)
+    own, depth, directory = build_directory(spark, entries, BUCKET_ENTRIES)
     index = f"{checkpoint_root(spark)}/tsforge/hash-index-{uuid.uuid4().hex}"
-    (entries.withColumn("slot", _slot(depth)).join(directory, "slot")
+    (entries.join(F.broadcast(own), "key", "left").withColumn("slot", F.coalesce("own", _slot(depth)))
+     .join(F.broadcast(directory), "slot")
      .withColumn("page", F.expr("pmod(hash(doc_id), pages)")).repartition("bucket", "page")
      .select("bucket", "page", "digest", "n_chars", "doc_id").write.parquet(index))
     found = spark.read.parquet(index).groupBy("bucket", "page").applyInArrow(
