@@ -37,11 +37,14 @@ LABELLED_TEXTS = 20_000
 TOXIC_PLACES = 5
 #: Longest decoded stretch; a longer one is decoded in consecutive stretches.
 STRETCH = 64
+#: Longest word looked for in a run of single letters, and nats by which a listed word is likelier there than its letters.
+SPREAD_WORD, LISTED = 32, 10.0
 #: Longer words also count under their first letters, so that a stem covers its inflections.
 STEMS = (5, 7)
 REMEMBERED = 500_000
 
-_SPREAD = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
+_ALONE = r"(?>(?:[^\w\s]|_)*+[^\W_](?:[^\w\s]|_)*+(?!\S)|\S(?!\S))"
+_SPREAD = re.compile(rf"(?<!\S){_ALONE}(?:\s++{_ALONE}){{2,}}+")
 _THRICE = re.compile(r"(.)\1\1")
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum()) + "…–—«»“”„¿¡"
 
@@ -93,6 +96,10 @@ class Restorer:
     costs: np.ndarray
     listed: frozenset[str] | None = None
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    flat: list[float] = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.flat = self.costs.ravel().tolist()  # single numbers are read faster from a list
 
     def decode(self, written: str) -> str:
         """The likeliest letters behind a disguised, lower-cased word."""
@@ -101,27 +108,59 @@ class Restorer:
     def _stretch(self, written: str) -> str:
         paths = {(0, 0): (0.0, "")}  # the last two symbols, with the cheapest way there
         for at, sign in enumerate(written):
-            moves = []
-            if sign.isalpha():
-                moves.append((sign, 0.0))
-                if at and written[at - 1] == sign:
-                    moves.append(("", REPEATED))
-            else:
-                moves += [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
-                again = at and written[at - 1] == sign
-                moves.append(("", (REPEATED if again else ADDED) if sign in LOOKALIKES else INSERTED))
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
-                for letter, extra in moves:
-                    if letter:
-                        c = symbol(letter)
-                        key, total, so_far = (b, c), cost + extra + float(self.costs[a, b, c]), text + letter
-                    else:
-                        key, total, so_far = (a, b), cost + extra, text
-                    if key not in reached or total < reached[key][0]:
-                        reached[key] = total, so_far
-            paths = reached
-        return min((cost + float(self.costs[a, b, 0]), text) for (a, b), (cost, text) in paths.items())[1]
+            paths = self._step(paths, sign, at > 0 and written[at - 1] == sign)
+        return self._end(paths)[1]
+
+    def _step(self, paths: dict, sign: str, again: bool) -> dict:
+        """The cheapest ways after one more sign, which may repeat the last one."""
+        flat = self.flat
+        if len(paths) == 1 and not again and sign.isalpha():
+            ((a, b), (cost, text)), = paths.items()
+            c = symbol(sign)
+            return {(b, c): (cost + flat[(a * SYMBOLS + b) * SYMBOLS + c], text + sign)}
+        moves = []
+        if sign.isalpha():
+            moves.append((sign, 0.0))
+            if again:
+                moves.append(("", REPEATED))
+        else:
+            moves += [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
+            moves.append(("", (REPEATED if again else ADDED) if sign in LOOKALIKES else INSERTED))
+        coded = [(letter, symbol(letter) if letter else 0, extra) for letter, extra in moves]
+        reached: dict[tuple[int, int], tuple[float, str]] = {}
+        for (a, b), (cost, text) in paths.items():
+            for letter, c, extra in coded:
+                if letter:
+                    key, total, so_far = (b, c), cost + extra + flat[(a * SYMBOLS + b) * SYMBOLS + c], text + letter
+                else:
+                    key, total, so_far = (a, b), cost + extra, text
+                if key not in reached or total < reached[key][0]:
+                    reached[key] = total, so_far
+        return reached
+
+    def _end(self, paths: dict) -> tuple[float, str]:
+        return min((cost + self.flat[(a * SYMBOLS + b) * SYMBOLS], text) for (a, b), (cost, text) in paths.items())
+
+    def divide(self, letters: list[str]) -> set[str]:
+        """The likeliest words behind a run of single letters, each with the signs that touch it."""
+        best: list[tuple[float, int, set[str]]] = [(0.0, 0, set())] + [(math.inf, 0, set())] * len(letters)
+        for start in range(len(letters)):
+            paths, written = {(0, 0): (best[start][0], "")}, ""
+            for stop in range(start + 1, min(start + SPREAD_WORD, len(letters)) + 1):
+                for sign in letters[stop - 1]:
+                    paths = self._step(paths, sign, written.endswith(sign))
+                    written += sign
+                cost, restored = self._end(paths)
+                words = {w for w in (written.strip(_EDGES), restored) if w}
+                if self.listed is not None and self.report(words):
+                    cost -= LISTED
+                if cost < best[stop][0]:
+                    best[stop] = cost, start, words
+        found, at = set(), len(letters)
+        while at:
+            _, at, words = best[at]
+            found |= words
+        return found
 
     def report(self, words: set[str]) -> tuple[str, ...]:
         found = with_stems(words)
@@ -154,8 +193,8 @@ class Restorer:
         for token in new:
             self.known[token] = self.report(self.read(token))
         found = set().union(*map(self.known.__getitem__, tokens))
-        for spread in _SPREAD.findall(text):
-            found.update(self.report({self.decode(spread.replace(" ", ""))}))
+        for spread in set(_SPREAD.findall(text)):
+            found.update(self.report(self.divide(spread.split())))
         return found
 
 
