@@ -28,6 +28,7 @@ def scored(spark):
     # made-up insults, set apart from their neighbours by nothing but the reader's knowledge of words
     disguised += ["you are a z o r g l i n g", "z o r g l i n g b l i m p i s h", "river z o r g l i n g.", "\"Z  O  R  G  L  I  N  G\"!",
                   "stone b\nl\ni\nm\np\ni\ns\nh", "h a p p y b l 1 m p i s h r i v e r"]
+    disguised += ["river zorggling stone", "bliimpish"]
     clean = ["river stone", "", None, "a b c d e f", "12345 66777 $$$", "happyyy coffee" * 2000, "x" * 100000, "street 221 4th",
              "h a p p y r i v e r", "1 0 " * 2000]
     docs = spark.createDataFrame([(i, t, 0) for i, t, _ in rows] + [(1000 + i, t, 0) for i, t in enumerate(disguised)]
@@ -44,7 +45,7 @@ def test_held_out_texts(scored):
 
 def test_disguised_words_are_restored(scored):
     _, got = scored
-    assert [i for i in range(1000, 1013) if got[i].score < 0.5] == []
+    assert [i for i in range(1000, 1015) if got[i].score < 0.5] == []
 
 
 def test_clean_and_odd_texts_stay_below_half(scored):

@@ -45,7 +45,7 @@ REMEMBERED = 500_000
 
 _ALONE = r"(?>(?:[^\w\s]|_)*+[^\W_](?:[^\w\s]|_)*+(?!\S)|\S(?!\S))"
 _SPREAD = re.compile(rf"(?<!\S){_ALONE}(?:\s++{_ALONE}){{2,}}+")
-_THRICE = re.compile(r"(.)\1\1")
+_TWICE = re.compile(r"(.)\1")
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum()) + "…–—«»“”„¿¡"
 
 
@@ -169,7 +169,7 @@ class Restorer:
     def read(self, token: str) -> set[str]:
         """Words a blank-separated token may stand for: its core as written, and restored if it looks disguised."""
         core = token.strip(_EDGES)
-        plain = core.isalpha() and not _THRICE.search(core)
+        plain = core.isalpha() and not _TWICE.search(core)
         if plain and len(token) - len(core) < 2 and not token.startswith(tuple(LOOKALIKES)):
             return {core}
         restored = self.decode(token if any(c.isalpha() for c in token) else "")
