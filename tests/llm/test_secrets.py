@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -31,8 +33,26 @@ def test_known_formats_equal_plain_search(spark):
     for i, text in enumerate(TEXTS):
         assert [tuple(s) for s in got[i].known] == base(text), text
         assert set(base(text)) <= {tuple(s) for s in got[i].spans}
-    random = {i for i, r in got.items() for s in r.spans if s.kind == "random"}
-    assert random == {TEXTS.index("key Zk3vQ9xT1mBw7LpR5sYh2NdC8fGj end")}
+    found = {i for i, r in got.items() for s in r.spans if s.kind == "random"}
+    assert found == {TEXTS.index("key Zk3vQ9xT1mBw7LpR5sYh2NdC8fGj end")}
+
+
+def test_random_keys_of_every_class_are_found_and_long_words_are_not(spark):
+    rng, low, digits = random.Random(5), string.ascii_lowercase, string.digits
+    alphabets = {"digits": digits, "hex": digits + "ABCDEF", "lower": low, "upper": low.upper(), "letters": string.ascii_letters,
+                 "lower and digits": low + digits, "all": string.ascii_letters + digits, "base64": string.ascii_letters + digits + "+/"}
+    rows = [(f"{name} {size}", "".join(rng.choices(signs, k=size))) for name, signs in alphabets.items()
+            for size in (20, 24, 40) for _ in range(200)]
+    words = """internationalization Donaudampfschifffahrtsgesellschaft counterrevolutionaries Geschwindigkeitsbegrenzung
+        anticonstitutionnellement some-long-file-name-of-2019 some_function_name_here Rechtsschutzversicherungsgesellschaften
+        otorrinolaringologista Verkehrsinfrastrukturfinanzierungsgesellschaft getElementsByClassName 2019-01-31-2020-02-28
+        desproporcionadamente uncharacteristically bundesausbildungsfoerderungsgesetz2019""".split()
+    docs = spark.createDataFrame([(i, f"see {v} there") for i, (_, v) in enumerate(rows + [("word", w) for w in words])],
+                                 "doc_id long, text string")
+    hits = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.spans}
+    recall = Counter(name for i, (name, _) in enumerate(rows) if i in hits)
+    assert {name: recall[name] for name, _ in rows if recall[name] < 0.85 * 200} == {}
+    assert [w for i, w in enumerate(words, len(rows)) if i in hits] == []
 
 
 def test_entropy_equals_counting_every_window(spark):

@@ -18,10 +18,13 @@ KEY_ID = "AKIA[A-Z0-9]{16,}+"
 HEX = "[0-9a-f]{24,}+"
 KINDS = ["assign", "access", "hex", "random"]
 
-CANDIDATE = "[A-Za-z0-9+/_=-]{24,}+"
+CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-#: Character classes of whole candidates and the entropy in bits from which a window of them is random.
-CLASSES = [("[0-9]+", 3.2), ("[0-9a-fA-F]+", 3.3), ("[a-z]+|[A-Z]+|[A-Z][a-z]+", 4.2), (".+", 3.9)]
+#: What makes a candidate random: its character class, the entropy in bits of a window, and the share of signs that are
+#: rare in words. Some 95 % of random windows of a class reach its entropy; long words do too, but have few rare signs.
+CLASSES = [("[0-9]+", 2.6, 0), ("[0-9a-fA-F]+", 3.0, 0), ("[a-z]+|[A-Z]+|[A-Z][a-z]+", 3.35, 1 / 7), ("[A-Za-z]+", 3.7, 1 / 7),
+           ("[a-z0-9]+|[A-Z0-9]+", 3.5, 1 / 4), (".+", 3.75, 1 / 5), ("(?![a-z]+$|[A-Z]+$|[A-Z][a-z]+$).+", 3.9, 0)]
+COMMON = "[^0-9jkqvwxyzJKQVWXYZ]"
 #: Strings that look random but are harmless: documented sample keys, alphabets and placeholders.
 ALLOWED = ["(?i)example", "(?i)abcdefgh", "0123456789", "(?i)x{8}", "(?i)placeholder"]
 
@@ -54,12 +57,11 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _random(value: Column, allowed: list[str]) -> Column:
-    entropy = highest_entropy(value)
-    needed = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        needed = F.when(value.rlike(f"^(?:{pattern})$"), bits).otherwise(needed)
+    rare = F.length(F.regexp_replace(value, COMMON, "")) / F.length(value)
+    needed = F.least(F.lit(99.0), *(F.when(value.rlike(f"^(?:{pattern})$") & (rare >= share), bits)
+                                    for pattern, bits, share in CLASSES))
     harmless = value.rlike("|".join(allowed)) if allowed else F.lit(False)
-    return F.when(harmless, False).otherwise(entropy >= needed)
+    return F.when(harmless, False).otherwise(highest_entropy(value) >= needed)
 
 
 def _kind(kind: str, spans: Column) -> Column:
@@ -73,9 +75,9 @@ def find_secrets(docs: DataFrame, allowed: list[str] = ALLOWED) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``. Known formats are a name such as
     ``password`` or ``token`` with a value of six or more characters, key ids
     that begin with AKIA, and long lower-case hexadecimal strings. Other strings
-    of 24 or more key characters count as ``random`` if a window of them has the
-    entropy that their character class needs, no pattern of ``allowed`` is in
-    them, and no known format overlaps. Returns ``(doc_id, known, spans)``: arrays
+    of 20 or more key characters count as ``random`` if a window of them has the
+    entropy that their character class needs, they do not look like long words,
+    no pattern of ``allowed`` is in them, and no known format overlaps. Returns ``(doc_id, known, spans)``: arrays
     of ``kind``, ``start`` and ``end`` in code points, by start and then kind.
     Null and empty texts have none.
     """
