@@ -1,6 +1,9 @@
 import re
 
+from pyspark.sql import functions as F
+
 from tsforge.llm import personal_data as pd
+from tsforge.llm.spans import match_spans
 
 # All persons, addresses and numbers in this file are made up for the tests.
 TEXTS = [
@@ -43,7 +46,7 @@ def test_strict_formats_equal_plain_search(spark):
 
 def test_agreeing_labelers_add_spans(spark):
     rows = [f"call 0{i} 555 77{i:02d} or phone (017) 555-77{i:02d}" for i in range(10, 40)]
-    rows += [f"name Maria Costa{chr(97 + i % 26)}" for i in range(30)]
+    rows += [f"name {'José Muñoz' if i % 2 else 'Maria Costa'}{chr(97 + i % 26)}" for i in range(30)]
     rows += [f"page {i}.{i}.{i} Then Again" for i in range(10, 70)]
     rows += [f"mail user{i}@example.com" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
@@ -53,6 +56,13 @@ def test_agreeing_labelers_add_spans(spark):
     assert all(got[i] == set() for i in range(60, 120))
 
 
+def test_names_may_have_any_letters(spark):
+    names = ["José García", "Jürgen Müller", "Anna Müller", "Karl Schröder", "Élodie Lefèvre", "João Conceição"]
+    docs = spark.createDataFrame([(n, f"é name {n}, ça") for n in names], "name string, text string")
+    for name, found in docs.select("name", match_spans(F.col("text"), pd.NAME)).collect():
+        assert [s.value for s in found] == [name]
+
+
 def test_reliable_labelers_outweigh_a_random_one():
     votes = {(1, 1, 1): 45.0, (1, 1, -1): 45.0, (-1, -1, 1): 45.0, (-1, -1, -1): 45.0, (1, -1, 1): 2.0, (-1, 1, -1): 2.0}
     truth = pd.estimate_labels(votes)

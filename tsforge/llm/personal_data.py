@@ -28,7 +28,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){2,4}+(?![0-9A-Za-z])"
-NAME = r"(?<![A-Za-z])[A-Z][a-z]++(?:\x20[A-Z][a-z]++){1,3}+(?![A-Za-z])"
+NAME = r"(?<!\p{L})\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++){1,3}+(?!\p{L})"
 
 #: Forms of personal numbers, and of dates and measures that look like them.
 PERSONAL_NUMBER = r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
