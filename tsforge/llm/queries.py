@@ -16,6 +16,7 @@ from tsforge.llm import (
     personal_data,
     repeated_passages,
     secrets,
+    sharding,
     token_files,
     toxicity,
 )
@@ -100,3 +101,12 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one has the passage of 50 words."""
     cut = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a seeded shuffle over eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.deal_into_shards(docs, ties=["text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
