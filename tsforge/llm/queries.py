@@ -14,6 +14,7 @@ from tsforge.llm import (
     near_duplicates,
     packing,
     personal_data,
+    ranked_search,
     repeated_passages,
     secrets,
     sharding,
@@ -110,3 +111,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.deal_into_shards(docs, ties=["text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
