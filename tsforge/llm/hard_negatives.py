@@ -235,7 +235,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         rows = packed.withColumn("task", F.explode(F.transform(others, lambda a: a * row_groups + own)))
         own = F.pmod(F.xxhash64("vec_id"), F.lit(anchor_groups)) * row_groups
         anchors = anchors.withColumn("task", F.explode(F.transform(F.sequence(F.lit(0), F.lit(row_groups - 1)), lambda r: own + r)))
-        return anchors.toDF(*anchors.columns).groupBy("task").cogroup(rows.groupBy("task")).applyInArrow(score, columns)
+        # one partition a task, however little data there is: the work lies in the scoring
+        left, right = (side.repartition(anchor_groups * row_groups, "task") for side in (anchors.toDF(*anchors.columns), rows))
+        return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(score, columns)
 
     ids = "anchor_id long, positive_id long, positive_score long"
     best = materialize(_first(scored(chosen, _positives(positives), ids), ["anchor_id"], "positive_score", "positive_id", positives))
