@@ -1,11 +1,10 @@
 """Augmented Dickey-Fuller unit-root test per keyed series.
 
 The regression of ``Δy[t]`` on a constant, ``y[t−1]`` and ``Δy[t−1..t−p]`` is
-solved from Gram matrices: each task sums the outer products of its rows'
-regressor vectors per key, Spark adds the partial matrices per key, and only
-the small ``(p+3)²`` matrix of each key reaches Python for the solve. Every
-candidate lag is a leading sub-matrix of one Gram matrix over the common
-sample, so the lag search is one pass and the refit of the chosen lag a second.
+solved from the sums of cross products of these columns, one small matrix per
+key. Every candidate lag uses a part of that matrix. Lags differ in the first
+rows they can use, so a key also keeps its first few values, from which the
+products of just these rows are added.
 """
 
 from __future__ import annotations
@@ -15,12 +14,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tsforge.operators.windows import sliding_windows
-from tsforge.session import ensure_importable, materialize
+from tsforge.operators.lagged import Views, cross_products, solve
 
 # MacKinnon (1994) p-value surface for the constant-only ADF regression, one
 # integrated variable: bounds of the statistic, the switch point between the two
@@ -77,111 +76,65 @@ def max_lag_col(n: F.Column) -> F.Column:
     return F.least(F.ceil(F.lit(12.0) * F.pow(n / 100.0, 0.25)), F.floor(n / 2) - 2).cast("int")
 
 
-def design_rows(prev: np.ndarray, y: np.ndarray, p: int) -> np.ndarray:
-    """Regressor rows ``[1, y[t−1], Δy[t−1..t−p], Δy[t]]`` from the previous values
-    (oldest first, at least ``p + 1`` of them) and the current values."""
-    last = prev[:, -1]
-    diffs = np.diff(prev, axis=1)[:, ::-1][:, :p]
-    return np.column_stack([np.ones(len(y)), last, diffs, y - last])
+def regression_rows(views: Views) -> np.ndarray:
+    """``[1, y[t−1], Δy[t−1], Δy[t−2], ..., Δy[t]]`` from ``y[t], y[t−1], ...``."""
+    y = views[0]
+    changes = y[:, :-1] - y[:, 1:]
+    return np.column_stack([np.ones(len(y)), y[:, 1], changes[:, 1:], changes[:, 0]])
 
 
-def _gram_partials(key_cols: Sequence[str], lag_col: str, start_col: str):
-    """Per task: for every key, the sum of ``z zᵀ`` over its rows at or after
-    the start position, ``z`` the regressor row of :func:`design_rows`."""
-    def run(batches):
-        import pyarrow as pa
+class LagProducts:
+    """Products of one series for any lag and first row: those of all rows after ``head``, and ``head`` itself."""
 
-        acc: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys = [batch.column(k).to_pylist() for k in key_cols]
-            pos = batch.column("pos").to_numpy()
-            start = batch.column(start_col).to_numpy()
-            lag = batch.column(lag_col).to_numpy()
-            y = batch.column("y").to_numpy().astype(float)
-            prev = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            tuples = list(zip(*keys))
-            order = {}
-            for i, k in enumerate(tuples):
-                order.setdefault(k, []).append(i)
-            for k, idx in order.items():
-                idx = np.asarray(idx)
-                idx = idx[pos[idx] >= start[idx]]
-                if len(idx) == 0:
-                    continue
-                p = int(lag[idx[0]])
-                z = design_rows(prev[idx][:, -(p + 1):], y[idx], p)
-                g = z.T @ z
-                acc[k] = acc[k] + g if k in acc else g
-        if acc:
-            cols = {c: [k[i] for k in acc] for i, c in enumerate(key_cols)}
-            cols["gram"] = [g.ravel().tolist() for g in acc.values()]
-            yield pa.RecordBatch.from_pydict(cols)
-    return run
-
-
-def sum_arrays(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Element-wise sum of an array column per key."""
-    exploded = df.select(*keys, F.posexplode(col).alias("_i", "_v"))
-    summed = exploded.groupBy(*keys, "_i").agg(F.sum("_v").alias("_v"))
-    return summed.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_v"))), lambda s: s["_v"]).alias(col))
-
-
-def _grams(rows: DataFrame, keys: Sequence[str], key_types: T.StructType, lag_col: str,
-           start_col: str, width: int) -> DataFrame:
-    schema = T.StructType(list(key_types.fields) + [T.StructField("gram", T.ArrayType(T.DoubleType()))])
-    # left-pad short windows (series starts) with NaN so every row has ``width`` values
-    padded = rows.withColumn("x", F.concat(
-        F.array_repeat(F.lit(float("nan")), (F.lit(width) - F.size("x")).cast("int")), F.col("x")))
-    parts = padded.mapInArrow(_gram_partials(keys, lag_col, start_col), schema)
-    return sum_arrays(parts, keys, "gram")
-
-
-def _solve(g: np.ndarray, k: int):
-    """OLS from a Gram matrix whose first ``k`` columns are regressors and last the response."""
-    xtx = g[:k, :k]
-    xty = g[:k, -1]
-    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-    rss = float(g[-1, -1] - beta @ xty)
-    return beta, max(rss, 0.0), xtx
-
-
-def choose_lag(gram: list[float], max_lag: int, m: int) -> int | None:
+    def __init__(self, products: Sequence[float] | None, head: Sequence[float], top: int):
+        size = top + 3
+        self.later = np.zeros((size, size)) if products is None else np.reshape(products, (size, size))
+        self.head = np.asarray(head, dtype=float)
+
+    def of(self, lag: int, start: int) -> np.ndarray:
+        """Products over the rows from ``start`` on, with ``lag`` lagged changes."""
+        columns = [*range(lag + 2), -1]
+        found = self.later[np.ix_(columns, columns)]
+        early = self.head[start - lag - 1:]
+        if len(early) >= lag + 2:
+            rows = regression_rows([sliding_window_view(early, lag + 2)[:, ::-1]])
+            found = found + rows.T @ rows
+        return found
+
+
+def residual_squares(products: np.ndarray, lag: int) -> tuple[np.ndarray, float]:
+    """Weights and sum of squared residuals of the regression with ``lag`` lagged changes."""
+    inputs = range(lag + 2)
+    weights = solve(products, inputs, -1)
+    return weights, max(float(products[-1, -1] - weights @ products[:lag + 2, -1]), 0.0)
+
+
+def choose_lag(products: np.ndarray, max_lag: int, m: int) -> int | None:
     """Lag with least ``m·ln(RSS/m) + 2·(p+2)`` over a common sample of ``m`` rows."""
-    size = max_lag + 3
-    g = np.asarray(gram, dtype=float).reshape(size, size)
-    best = None
-    for p in range(max_lag + 1):
-        k = p + 2
-        idx = list(range(k)) + [size - 1]
-        _, rss, _ = _solve(g[np.ix_(idx, idx)], k)
-        if rss <= 0:
-            return None
-        aic = m * math.log(rss / m) + 2 * k
-        if best is None or aic < best[0]:
-            best = (aic, p)
-    return best[1] if best else None
-
-
-def adf_from_gram(gram: list[float], p: int, nobs: int) -> dict:
-    size = p + 3
-    g = np.asarray(gram, dtype=float).reshape(size, size)
-    beta, rss, xtx = _solve(g, p + 2)
-    dof = nobs - p - 2
-    if dof <= 0 or rss <= 0:
+    squares = [residual_squares(products, p)[1] for p in range(max_lag + 1)]
+    if min(squares) <= 0:
+        return None
+    return int(np.argmin([m * math.log(rss / m) + 2 * (p + 2) for p, rss in enumerate(squares)]))
+
+
+def dickey_fuller(found: LagProducts, n: int, max_lag: int) -> dict:
+    """The test of a series of ``n`` values; empty where it is not defined."""
+    m = n - 1 - max_lag
+    p = choose_lag(found.of(max_lag, max_lag + 1), max_lag, m) if m > max_lag + 2 else None
+    if p is None:
+        return {}
+    products, nobs = found.of(p, p + 1), n - 1 - p
+    weights, rss = residual_squares(products, p)
+    if rss <= 0:
         return {}
-    sigma2 = rss / dof
-    cov = sigma2 * np.linalg.pinv(xtx)
-    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
-    if not se or math.isnan(se):
+    variance = rss / (nobs - p - 2) * np.linalg.pinv(products[:p + 2, :p + 2])[1, 1]
+    if not variance > 0:
         return {}
-    tau = float(beta[1] / se)
-    pval = mackinnon_pvalue(tau)
-    c1, c5, c10 = mackinnon_crit(nobs)
-    return {"adf_stat": tau, "adf_pvalue": pval, "adf_lag": p, "adf_nobs": nobs,
-            "crit_1": c1, "crit_5": c5, "crit_10": c10, "stationary": pval <= 0.05}
+    tau = float(weights[1] / math.sqrt(variance))
+    pvalue = mackinnon_pvalue(tau)
+    crit_1, crit_5, crit_10 = mackinnon_crit(nobs)
+    return {"adf_stat": tau, "adf_pvalue": pvalue, "adf_lag": p, "adf_nobs": nobs,
+            "crit_1": crit_1, "crit_5": crit_5, "crit_10": crit_10, "stationary": pvalue <= 0.05}
 
 
 def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str = "pos",
@@ -191,55 +144,29 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, pos_col: str =
     Returns ``keys..., n`` and the columns of :data:`ADF_SCHEMA`; NULL test
     fields for a constant or too-short series or one holding NULLs.
     """
-    ensure_importable(series.sparkSession)
     keys = list(keys)
     base = series.select(*keys, F.col(pos_col).alias("pos"), F.col(value).cast("double").alias("y"),
                          F.col(n_col).cast("bigint").alias("n"))
     per_key = base.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.count("y").alias("_non_null"),
-        (F.max("y") > F.min("y")).alias("_varies"),
-    ).withColumn("max_lag", max_lag_col(F.col("n")))
+        F.first("n").alias("n"), F.count("y").alias("_non_null"), F.avg("y").alias("_mean"),
+        (F.max("y") > F.min("y")).alias("_varies")).withColumn("max_lag", max_lag_col(F.col("n")))
     usable = per_key.where((F.col("max_lag") >= 0) & (F.col("_non_null") == F.col("n")) & F.col("_varies"))
     top = usable.agg(F.max("max_lag")).first()[0]
-    key_types = T.StructType([f for f in series.schema.fields if f.name in keys])
     if top is None:
         return per_key.select(*keys, "n", *[F.lit(None).cast(f.dataType).alias(f.name) for f in ADF_SCHEMA])
-    # both regression passes read the lagged windows: store them once
-    win = materialize(sliding_windows(base.join(usable.select(*keys, "max_lag"), keys), keys, ["y"], top + 1,
-                                      block_size=max(block_size, 4 * (top + 1)), partial=True))
-    common = win.withColumn("_start", F.col("max_lag") + 1)
-    g1 = _grams(common, keys, key_types, "max_lag", "_start", top + 1)
-
-    choose_schema = T.StructType(list(key_types.fields) + [T.StructField("lag_p", T.IntegerType())])
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                d = rec._asdict()
-                m = int(d["n"]) - 1 - int(d["max_lag"])
-                p = choose_lag(d["gram"], int(d["max_lag"]), m) if m > int(d["max_lag"]) + 2 else None
-                out.append({**{k: d[k] for k in keys}, "lag_p": p})
-            yield pd.DataFrame(out, columns=[*keys, "lag_p"]).astype({"lag_p": "Int32"})
-
-    lags = g1.join(usable.select(*keys, "n", "max_lag"), keys).mapInPandas(pick, choose_schema)
-    refit_rows = win.join(lags.where(F.col("lag_p").isNotNull()), keys).withColumn("_start", F.col("lag_p") + 1)
-    g2 = _grams(refit_rows, keys, key_types, "lag_p", "_start", top + 1)
-
-    result_schema = T.StructType(list(key_types.fields) + list(ADF_SCHEMA.fields))
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = [*keys, *[f.name for f in ADF_SCHEMA]]
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                d = rec._asdict()
-                p = int(d["lag_p"])
-                res = adf_from_gram(d["gram"], p, int(d["n"]) - 1 - p)
-                out.append({**{k: d[k] for k in keys}, **res})
-            frame = pd.DataFrame(out, columns=cols)
-            yield frame.astype({"adf_lag": "Int32", "adf_nobs": "Int64", "stationary": "boolean"})
-
-    tests = g2.join(lags, keys).join(usable.select(*keys, "n"), keys).mapInPandas(finish, result_schema)
-    return per_key.select(*keys, "n").join(tests, keys, "left")
+    # the test does not depend on the level of the series, and products of small numbers are more exact
+    centred = base.drop("n").join(usable.select(*keys, "_mean"), keys).withColumn("y", F.col("y") - F.col("_mean"))
+    products = cross_products(centred, keys, ["y"], top + 1, regression_rows, block_rows=block_size)
+    head = centred.where(F.col("pos") <= top).groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "y"))), lambda s: s["y"]).alias("head"))
+    known = usable.select(*keys, "n", "max_lag").join(head, keys).join(products, keys, "left")
+
+    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [dickey_fuller(LagProducts(p, h, top), n, m)
+                     for p, h, n, m in zip(batch["products"], batch["head"], batch["n"], batch["max_lag"])]
+            figures = pd.DataFrame(found, columns=ADF_SCHEMA.names, index=batch.index)
+            yield batch[keys].join(figures.astype({"adf_lag": "Int32", "adf_nobs": "Int64", "stationary": "boolean"}))
+
+    schema = T.StructType([series.schema[k] for k in keys] + ADF_SCHEMA.fields)
+    return per_key.select(*keys, "n").join(known.mapInPandas(test, schema), keys, "left")
