@@ -14,12 +14,15 @@ from pyspark.sql import types as T
 from tsforge.operators.forecast import error_metrics
 from tsforge.operators.splits import expanding_folds
 from tsforge.operators.windows import sliding_windows
-from tsforge.plans.forecasting import BACKTEST_START
+from tsforge.plans.forecasting import BACKTEST_START, HORIZON
 from tsforge.plans.samples import TARGET, TEMPERATURE_STEPS
 from tsforge.plans.temperature import complete_positioned
 from tsforge.session import checkpoint_root, ensure_importable, materialize
-from tsforge.sources.tables import MODEL_MEASURES
+from tsforge.sources.model_store import has_model, load_model, save_model, table_fingerprint
+from tsforge.sources.tables import MODEL_MEASURES, table_path
 
+#: Name under which the stations' models are stored.
+STATION_MODELS = "temperature-regression/station"
 #: Penalty on the squared weights of standardised inputs.
 RIDGE = 10.0
 
@@ -70,18 +73,54 @@ def fold_forecasts(samples: DataFrame) -> DataFrame:
     return predict(folds.where("role = 'test'"), models, keys).select(*keys, "pos", "dt", "actual", "predicted")
 
 
+def station_models(spark: SparkSession, data_dir: str, samples: DataFrame) -> DataFrame:
+    """The model of each station over all its months, stored once for each state of the temperatures."""
+    fingerprint = table_fingerprint(spark, table_path(data_dir, "temperatures"))
+    if not has_model(spark, STATION_MODELS, fingerprint):
+        save_model(spark, STATION_MODELS, fingerprint, {"weights": fit_per_group(samples, ["station_id"])})
+    return load_model(spark, STATION_MODELS, fingerprint)["weights"]
+
+
+def recursive_forecasts(complete_pos: DataFrame, models: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast each station's next months one after the other, each from the forecasts before it.
+
+    The window of the last 12 months moves on by one row a step. The new row
+    has the forecast as its mean temperature and repeats the last actual row in
+    the other measures. Returns ``(station_id, step, dt, predicted)`` for stations with a model.
+    """
+    width = len(MODEL_MEASURES)
+    size = TEMPERATURE_STEPS * width
+    tail = complete_pos.where(F.col("pos") >= F.col("n") - TEMPERATURE_STEPS).groupBy("station_id").agg(
+        F.max("dt").alias("last"), F.array_sort(F.collect_list(F.struct("pos", F.array(*MODEL_MEASURES).alias("m")))).alias("rows"))
+    start = tail.join(models, "station_id").withColumn("x", F.flatten(F.transform("rows", lambda r: r["m"])))
+
+    def longer(x, _):
+        products = F.zip_with(F.slice(x, -size, size), F.col("weights"), lambda a, b: a * b)
+        return F.concat(x, F.array(F.aggregate(products, F.col("intercept"), lambda total, v: total + v)), F.slice(x, 1 - width, width - 1))
+
+    steps = F.sequence(F.lit(1), F.lit(horizon))
+    grown = start.select("station_id", "last", F.explode(steps).alias("step"), F.aggregate(steps, F.col("x"), longer).alias("x"))
+    return grown.select("station_id", "step", F.add_months("last", F.col("step")).alias("dt"),
+                        F.element_at("x", size + (F.col("step") - 1) * width + 1).alias("predicted"))
+
+
+def temperature_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperatures of the 12 months after each station's last record, by its stored regression."""
+    complete = complete_positioned(spark, data_dir)
+    return recursive_forecasts(complete, station_models(spark, data_dir, monthly_samples(complete)))
+
+
 def temperature_regression_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate each station's regression on three expanding folds, then refit it on all its months.
 
     Returns the forecasts of the test rows. A folder of this run's own keeps the
-    errors per station and fold, the refitted models and their forecasts of the
-    late months. A fold without train samples gives no rows.
+    errors per station and fold and the refitted models' forecasts of the
+    late months; the models go to the model store. A fold without train samples gives no rows.
     """
     folder = f"{checkpoint_root(spark)}/tsforge/temperature-regression/{uuid.uuid4().hex}"
     samples = materialize(monthly_samples(complete_positioned(spark, data_dir)))
     forecasts = materialize(fold_forecasts(samples))
     error_metrics(forecasts, ["station_id", "fold"]).write.parquet(f"{folder}/errors")
-    fit_per_group(samples, ["station_id"]).write.parquet(f"{folder}/models")
-    late = predict(samples.where(F.col("pos") >= BACKTEST_START), spark.read.parquet(f"{folder}/models"), ["station_id"])
+    late = predict(samples.where(F.col("pos") >= BACKTEST_START), station_models(spark, data_dir, samples), ["station_id"])
     late.select("station_id", "pos", "dt", "actual", "predicted").write.parquet(f"{folder}/backtest")
     return forecasts
