@@ -1,3 +1,5 @@
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,13 +112,13 @@ def test_stored_model_is_found_by_settings_and_table(spark, sf0001, tmp_path, mo
 
 
 def test_unfinished_model_is_not_found(spark, monkeypatch):
-    table = spark.range(3)
+    table, name = spark.range(3), f"made-up/{uuid.uuid4().hex}"
     monkeypatch.setattr(model_store, "touch", lambda *_: None)
-    model_store.save_model(spark, "made-up/settings", "f1", {"a": table})
-    assert not model_store.has_model(spark, "made-up/settings", "f1")
+    model_store.save_model(spark, name, "f1", {"a": table})
+    assert not model_store.has_model(spark, name, "f1")
     monkeypatch.undo()
-    model_store.save_model(spark, "made-up/settings", "f1", {"a": table, "b": table})
-    assert {n: t.count() for n, t in model_store.load_model(spark, "made-up/settings", "f1").items()} == {"a": 3, "b": 3}
+    model_store.save_model(spark, name, "f1", {"a": table, "b": table})
+    assert {n: t.count() for n, t in model_store.load_model(spark, name, "f1").items()} == {"a": 3, "b": 3}
 
 
 def test_every_city_has_a_model_of_its_own(spark, sf0001):

@@ -74,3 +74,30 @@ def test_upsert_is_idempotent_and_resumes(spark, tmp_path):
 def test_upsert_query_matches_batch_aggregate(spark, sf0001):
     from tsforge.streaming.upsert import hourly_series_upsert
     assert_same(hourly_series_upsert(spark, sf0001), HOURLY_OBSERVED_SQL, sf0001)
+
+
+def late_row(i, hour):
+    """A made-up incident that the feed received on 2 July."""
+    return (i, 5, hour, None, None, 9.0, 2.0, 3.0, 4.0, None, None, None, dt.datetime(2023, 7, 2, 9))
+
+
+def test_rows_added_to_an_applied_day_are_merged(spark, tmp_path):
+    from tsforge.streaming.upsert import hourly_series_upsert
+    folder, path = str(tmp_path), str(tmp_path / "incidents.parquet")
+    feed = spark.createDataFrame([late_row(i, f"2023-06-30 1{i}:00") for i in range(6)], INCIDENTS_SCHEMA)
+    feed.where("incident_id < 3").write.parquet(path)
+    assert hourly_series_upsert(spark, folder).count() == 3
+    feed.where("incident_id >= 2").write.mode("append").parquet(path)
+    assert hourly_series_upsert(spark, folder).where("n_incidents = 1").count() == 6
+
+
+@pytest.mark.parametrize("job", ["stream_incident_dedupe", "hourly_series_upsert"])
+def test_rewritten_feed_is_read_anew(spark, tmp_path, job):
+    from tsforge.streaming import upsert
+    run = getattr(upsert if job == "hourly_series_upsert" else si, job)
+    folder, path = str(tmp_path), str(tmp_path / "incidents.parquet")
+    feed = spark.createDataFrame([late_row(i, f"2023-06-30 1{i}:00") for i in range(8)], INCIDENTS_SCHEMA)
+    feed.where("incident_id < 3").write.parquet(path)
+    assert run(spark, folder).count() == 3 == run(spark, folder).count()
+    feed.where("incident_id >= 3").write.mode("overwrite").parquet(path)
+    assert run(spark, folder).count() == 5

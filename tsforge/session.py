@@ -80,6 +80,20 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def data_files(spark: SparkSession, pattern: str) -> set[tuple[str, int, int]]:
+    """Name, size and time of every data file in the files and folders that match ``pattern``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    waiting, found = list(fs.globStatus(target) or []), set()
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(fs.listStatus(status.getPath()))
+        elif not status.getPath().getName().startswith(("_", ".")):
+            found.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return found
+
+
 def source_tag(path: str) -> str:
     """A short stable tag of an input location, to keep outputs of different inputs apart."""
     import hashlib

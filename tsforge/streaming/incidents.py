@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tsforge.functions.scalar import hour_key, hour_key_to_ts
 from tsforge.operators.resample import bucket_agg
-from tsforge.session import checkpoint_root, path_exists, source_tag
+from tsforge.session import checkpoint_root, data_files, list_dir, path_exists, source_tag
 from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, INCIDENTS_SCHEMA, nan_to_null
 
 LATE_AFTER_HOURS = 24
@@ -87,16 +87,19 @@ class DistinctIncidentStore:
             stored = self.read(months).withColumn("_rk", row_key())
             new = (rows.withColumn("_rk", row_key()).alias("b")
                    .join(stored.alias("s"), row_match("b", "s"), "left_anti").drop("_rk"))
-        # by day, so that a month is spread over tasks
-        new.repartition("month", F.substring("incident_date", 1, 10)).write.mode("append").partitionBy("month").parquet(self.path)
+        spread(new, "incident_date").write.mode("append").partitionBy("month").parquet(self.path)
         return months
 
 
+def spread(rows: DataFrame, time_col: str) -> DataFrame:
+    """Deal the rows of a month over tasks by day, and those of a day by a hash of the row."""
+    return rows.repartition("month", F.substring(time_col, 1, 10), F.pmod(F.xxhash64(*rows.columns), F.lit(16)))
+
+
 def replace_months(df: DataFrame, path: str) -> None:
     """Overwrite only the month partitions present in ``df``."""
-    day = F.substring("hour" if "hour" in df.columns else "incident_date", 1, 10)
-    (df.repartition("month", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    (spread(df, "hour" if "hour" in df.columns else "incident_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -155,13 +158,26 @@ def run_stream(spark: SparkSession, source: DataFrame, job_root: str,
 STORE_LAYOUT = "by-month"
 
 
-def job_root(spark: SparkSession, name: str, data_dir: str) -> str:
+def job_root(spark: SparkSession, name: str, data_dir: str, table: str = "incidents") -> str:
     """Outputs and checkpoint of one job over one input, under the shared root.
 
-    The store layout is part of the path, so a changed layout never reads or
+    New files of the feed are added to what is there. Once a file that was read has changed or
+    gone, its old rows could not be taken out again, so the job starts anew in another
+    folder. The store layout is part of the path, so a changed layout never reads or
     extends state written in an older one.
     """
-    return f"{checkpoint_root(spark)}/tsforge/{name}/{source_tag(data_dir)}-{STORE_LAYOUT}"
+    base = f"{checkpoint_root(spark)}/tsforge/{name}/{source_tag(data_dir)}-{STORE_LAYOUT}"
+    files = data_files(spark, f"{data_dir}/{table}*.parquet")
+    versions = sorted(int(v) for v in list_dir(spark, base) if v.isdigit())
+    known: set[tuple[str, int, int]] = set()
+    if versions and path_exists(spark, f"{base}/{versions[-1]}/files"):
+        known = {tuple(r) for r in spark.read.parquet(f"{base}/{versions[-1]}/files").toLocalIterator()}
+    root = f"{base}/{versions[-1] if known and known <= files else len(versions)}"
+    if known and known <= files:
+        files = files - known
+    if files:
+        spark.createDataFrame(sorted(files), "name string, size long, time long").write.mode("append").parquet(f"{root}/files")
+    return root
 
 
 HOURLY_COLUMNS = ["city_id", "hour", "n_incidents", *INCIDENT_MEASURES]

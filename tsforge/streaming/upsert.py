@@ -6,7 +6,8 @@ merged through the distinct-row store of :mod:`tsforge.streaming.incidents`:
 rows never seen before are appended, and the hourly rows of the incident months
 the batch touches are recomputed and replaced. Re-applying a batch appends
 nothing and recomputes the same rows, so it changes nothing. A marker per
-applied batch lets a stopped run resume at the first unapplied batch.
+applied batch, with its number of rows, lets a stopped run resume at the first
+unapplied batch; a day that has received more rows since is applied again.
 """
 
 from __future__ import annotations
@@ -59,14 +60,14 @@ class HourlyUpsertTable:
 def apply_feed_in_batches(spark: SparkSession, feed: DataFrame, table: HourlyUpsertTable,
                           cutoff: str = FIRST_LOAD_BEFORE) -> list[str]:
     """Apply every not yet applied batch of ``feed`` in order; return those applied."""
-    tagged = feed.withColumn("_batch", batch_id(cutoff))
-    names = sorted(r["_batch"] for r in tagged.select("_batch").distinct().collect() if r["_batch"] is not None)
+    sizes = feed.groupBy(batch_id(cutoff).alias("name")).count().where("name is not null").orderBy("name").collect()
     done = table.applied()
     applied = []
-    for name in names:
-        if name in done:
+    for name, rows in sizes:
+        marker = f"{name}_{rows}"
+        if marker in done:
             continue
-        table.apply(feed.where(batch_filter(name, cutoff)), name)
+        table.apply(feed.where(batch_filter(name, cutoff)), marker)
         applied.append(name)
     return applied
 
