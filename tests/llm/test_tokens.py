@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,19 +15,35 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def odd_texts():
     rng = random.Random(1)
     signs = list("aB1é漢'.$") + [" ", " ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "'s", "'LL", "̈", "Σ",
-                               "\U0001f600", "<|endoftext|>", enc.MARK, "word", "Word"]
+                               "\U0001f600", "<|endoftext|>", "<|startoftext|>", "\ufeff", "\u3000", "\u2003", "\u200b", "İ", enc.MARK, "word", "Word"]
     texts = ["", " ", "\n", "a", " a", "\na", "a\n", "a  b", "a   b", "a\n b", "a \nb", "a\n\nb", "x " * 5000, "é" * 9000]
     return texts + ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 25))) for _ in range(4000)]
 
 
+def assert_ids_equal_plain_ones(words, name, texts):
+    plain = Tokenizer.from_file(enc.tokenizer_file(name))
+    ids, ends = words.encode(pa.array([*texts, None]), 7)
+    start = 0
+    for text, end in zip([*texts, ""], ends.tolist(), strict=True):
+        assert ids[start:end].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], repr(text)
+        start = end
+
+
 @pytest.mark.parametrize("name", FILES)
-def test_cached_ids_equal_whole_text_ids(name):
-    path = enc.tokenizer_file(name)
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = odd_texts()
-    for text, got in zip(texts, enc.WordEncoder(path).encode(texts)):
-        assert np.frombuffer(got, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+def test_cached_ids_equal_whole_text_ids(name, monkeypatch):
+    words, texts = enc.WordEncoder(enc.tokenizer_file(name)), odd_texts()
+    assert_ids_equal_plain_ones(words, name, texts)
+    assert_ids_equal_plain_ones(words, name, texts[::-1])
+    monkeypatch.setattr(enc, "REMEMBERED", 300)
+    monkeypatch.setattr("tsforge.llm.words.CHUNK_BYTES", 400)
+    assert_ids_equal_plain_ones(words, name, texts)
+
+
+def test_words_that_share_a_hash_are_told_apart(monkeypatch):
+    real = enc.byte_hashes
+    monkeypatch.setattr(enc, "byte_hashes", lambda *args: real(*args) % np.uint64(50))
+    monkeypatch.setattr("tsforge.llm.words.CHUNK_BYTES", 2000)
+    assert_ids_equal_plain_ones(enc.WordEncoder(enc.tokenizer_file(FILES[1])), FILES[1], odd_texts()[:1500])
 
 
 def full_ids(name, text, end):

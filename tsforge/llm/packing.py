@@ -23,18 +23,16 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _pieces(tokenizer: str, end_id: int, capacity: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                ids, ends = encoder(tokenizer).encode(part.column(1), end_id)
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(part.column(1).to_pylist())):
-                    ids += end
-                    for k, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[start:start + 4 * capacity]
-                        rows.append((doc, k, start // 4, len(piece) // 4, zlib.crc32(piece)))
+                for doc, first, end in zip(part.column(0).to_pylist(), [0, *ends.tolist()], ends.tolist()):
+                    for k, start in enumerate(range(first, end, capacity)):
+                        piece = ids[start:min(start + capacity, end)]
+                        rows.append((doc, k, start - first, len(piece), zlib.crc32(piece)))
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32"])

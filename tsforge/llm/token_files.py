@@ -51,15 +51,14 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
                 f"{name}.documents.arrows") as b, pa.ipc.new_stream(a, schema) as sequences, pa.ipc.new_stream(
                 b, DOCUMENTS) as documents:
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
-                    found = [np.append(np.frombuffer(ids, "<u4"), end_id).astype(kind)
-                             for ids in words.encode(part.column(1).to_pylist())]
-                    sizes = np.array([len(ids) for ids in found], dtype=np.int64)
+                for at in range(0, batch.num_rows, 1024):
+                    part = batch.slice(at, 1024)
+                    ids, ends = words.encode(part.column(1), end_id)
+                    sizes = np.diff(ends, prepend=0)
                     documents.write_batch(pa.RecordBatch.from_arrays(
-                        [part.column(0), pa.array(total + np.cumsum(sizes) - sizes), pa.array(sizes)], schema=DOCUMENTS))
-                    total, docs = total + int(sizes.sum()), docs + len(found)
-                    held = np.concatenate([held, *found])
+                        [part.column(0), pa.array(total + ends - sizes), pa.array(sizes)], schema=DOCUMENTS))
+                    total, docs = total + len(ids), docs + len(ends)
+                    held = np.concatenate([held, ids.astype(kind)])
                     while len(held) >= BATCH_SEQUENCES * length:
                         sequences.write_batch(_sequence_batch(held[:BATCH_SEQUENCES * length], length))
                         held = held[BATCH_SEQUENCES * length:]

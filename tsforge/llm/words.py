@@ -101,15 +101,25 @@ def utf8_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return offsets, data
 
 
-def word_chunks(texts: pa.Array, members: np.ndarray, lower: bool = False) -> Iterator[Words]:
-    """Words of every text, half a megabyte of whole documents at a time."""
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, edges, bytes)`` of half a megabyte of whole texts at a time; text i lies at ``edges[i]:edges[i + 1]``."""
     offsets, data = utf8_buffers(texts)
-    table = _LOWER if lower else _PLAIN
     row, rows = 0, len(offsets) - 1
     while row < rows:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
-        part = data[offsets[row]:offsets[stop]]
-        edges = offsets[row:stop + 1] - offsets[row]
+        yield row, offsets[row:stop + 1] - offsets[row], data[offsets[row]:offsets[stop]]
+        row = stop
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _PLAIN) -> np.ndarray:
+    """Hash of every stretch of bytes, independent of where it lies."""
+    return _run_hashes(table[data], starts, ends, BASE) if len(starts) else np.zeros(0, dtype=np.uint64)
+
+
+def word_chunks(texts: pa.Array, members: np.ndarray, lower: bool = False) -> Iterator[Words]:
+    """Words of every text, half a megabyte of whole documents at a time."""
+    table = _LOWER if lower else _PLAIN
+    for row, edges, part in text_chunks(texts):
         inside = members[part]
         cut = np.zeros(len(part) + 1, dtype=bool)
         cut[edges] = True
@@ -117,6 +127,4 @@ def word_chunks(texts: pa.Array, members: np.ndarray, lower: bool = False) -> It
         after = np.concatenate((inside, [False]))
         starts = np.flatnonzero(after & (~before | cut))
         ends = np.flatnonzero(before & (~after | cut))
-        hashes = _run_hashes(table[part], starts, ends, BASE) if len(starts) else np.zeros(0, dtype=np.uint64)
-        yield Words(row, np.searchsorted(starts, edges), hashes, starts, ends, part)
-        row = stop
+        yield Words(row, np.searchsorted(starts, edges), byte_hashes(part, starts, ends, table), starts, ends, part)
