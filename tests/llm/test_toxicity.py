@@ -28,7 +28,8 @@ def scored(spark):
     # made-up insults, set apart from their neighbours by nothing but the reader's knowledge of words
     disguised += ["you are a z o r g l i n g", "z o r g l i n g b l i m p i s h", "river z o r g l i n g.", "\"Z  O  R  G  L  I  N  G\"!",
                   "stone b\nl\ni\nm\np\ni\ns\nh", "h a p p y b l 1 m p i s h r i v e r"]
-    disguised += ["river zorggling stone", "bliimpish"]
+    disguised += ["river zorggling stone", "bliimpish", "z" + "0" * 90 + "rgling", "river z o r" + " g" * 70 + " l i n g stone",
+                  "b" + "-" * 80 + "l1mpish", "h a p p y " * 30 + "b l i m p" + " i" * 200 + " s h"]
     clean = ["river stone", "", None, "a b c d e f", "12345 66777 $$$", "happyyy coffee" * 2000, "x" * 100000, "street 221 4th",
              "h a p p y r i v e r", "1 0 " * 2000]
     docs = spark.createDataFrame([(i, t, 0) for i, t, _ in rows] + [(1000 + i, t, 0) for i, t in enumerate(disguised)]
@@ -45,7 +46,7 @@ def test_held_out_texts(scored):
 
 def test_disguised_words_are_restored(scored):
     _, got = scored
-    assert [i for i in range(1000, 1015) if got[i].score < 0.5] == []
+    assert [i for i in range(1000, 1019) if got[i].score < 0.5] == []
 
 
 def test_clean_and_odd_texts_stay_below_half(scored):
@@ -77,6 +78,19 @@ def test_search_finds_the_cheapest_letters():
         assert min(total(t, c) for t, c in ways(written) if t == restorer.decode(written)) == pytest.approx(best, abs=1e-4)
 
 
+def test_listed_words_and_stems_in_a_tree():
+    tree = tox.WordTree(frozenset({"abc", "ab", "zorgl-", "zorgling", "x-"}))
+
+    def hit(word):
+        node = 0
+        for letter in word:
+            node = tree.step(node, letter)
+        return node in tree.ends
+
+    assert [w for w in ("a", "ab", "abc", "abcd", "zorg", "zorgl", "zorgling", "zorgly", "x", "x-", "") if hit(w)] == [
+        "ab", "abc", "zorgl", "zorgling", "zorgly", "x-"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "river")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

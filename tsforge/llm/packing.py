@@ -144,15 +144,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     pieces = materialize(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer, end_id, capacity), PIECES))
     # pieces of one length are ranked in several groups, as a length may be very frequent
     pieces = pieces.withColumn("part", F.expr(f"pmod(hash(doc_id, piece), {spark.conf.get('spark.sql.shuffle.partitions')})"))
-    counts: dict[int, int] = {}
-    before = []
-    for length, part, n in pieces.groupBy("length", "part").count().orderBy("length", "part").toLocalIterator():
-        before.append((length, part, counts.get(length, 0)))
-        counts[length] = counts.get(length, 0) + n
-    plan = plan_packing(counts, capacity)
+    sizes = pieces.groupBy("length", "part").count()
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    plan = plan_packing(dict(sizes.groupBy("length").agg(F.sum("count")).toLocalIterator()), capacity)
     table = np.array(sorted(plan.entries), dtype=np.int64).reshape(-1, 4)
     shared = spark.sparkContext.broadcast((table[:, 0] << 44 | table[:, 1], table[:, 2], table[:, 3]))
-    offsets = spark.createDataFrame(before, "length long, part int, before long")
     order = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     ranked = pieces.withColumn("rank", F.row_number().over(order)).join(offsets, ["length", "part"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before") - 1).alias("rank"))

@@ -35,10 +35,8 @@ SYMBOLS = 64
 LABELLED_TEXTS = 20_000
 #: A word counts as toxic from so many different places in toxic texts on.
 TOXIC_PLACES = 5
-#: Longest decoded stretch; a longer one is decoded in consecutive stretches.
-STRETCH = 64
-#: Longest word looked for in a run of single letters, and nats by which a listed word is likelier there than its letters.
-SPREAD_WORD, LISTED = 32, 10.0
+#: Nats by which a listed word is likelier in a run of single letters than its letters.
+LISTED = 10.0
 #: Longer words also count under their first letters, so that a stem covers its inflections.
 STEMS = (5, 7)
 REMEMBERED = 500_000
@@ -86,6 +84,37 @@ def with_stems(words: set[str]) -> set[str]:
     return words | {f"{w[:n]}-" for w in words for n in STEMS if len(w) >= n}
 
 
+def letters_of(link: tuple | None) -> list:
+    """What a path has read, from its beginning on; a path links back to the one it goes on from."""
+    found = []
+    while link:
+        link, letter = link
+        found.append(letter)
+    return found[::-1]
+
+
+class WordTree:
+    """Listed words and stems as a tree of letters. Node 0 is the root; ``OFF`` has left the tree, ``HIT`` holds a listed stem."""
+
+    OFF, HIT = -1, -2
+
+    def __init__(self, listed: frozenset[str]):
+        self.next: dict[tuple[int, str], int] = {}
+        self.ends = {self.HIT}
+        for word in sorted(listed, key=lambda w: (not w.endswith("-"), w)):  # stems first: nothing grows behind them
+            node, stem = 0, word.endswith("-") and len(word) - 1 in STEMS
+            letters = word[:-1] if stem else word
+            for i, letter in enumerate(letters, 1):
+                last = self.HIT if stem and i == len(letters) else len(self.next) + 1
+                node = self.next.setdefault((node, letter), last)
+                if node == self.HIT:
+                    break
+            self.ends.add(node)
+
+    def step(self, node: int, letter: str) -> int:
+        return node if node < 0 else self.next.get((node, letter), self.OFF)
+
+
 @dataclass
 class Restorer:
     """Restores words under a character model; remembers what it has read.
@@ -97,70 +126,82 @@ class Restorer:
     listed: frozenset[str] | None = None
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
     flat: list[float] = field(init=False, repr=False)
+    tree: WordTree = field(init=False, repr=False)
 
     def __post_init__(self):
         self.flat = self.costs.ravel().tolist()  # single numbers are read faster from a list
+        self.tree = WordTree(self.listed or frozenset())
 
     def decode(self, written: str) -> str:
         """The likeliest letters behind a disguised, lower-cased word."""
-        return "".join(self._stretch(written[i:i + STRETCH]) for i in range(0, len(written), STRETCH))
-
-    def _stretch(self, written: str) -> str:
-        paths = {(0, 0): (0.0, "")}  # the last two symbols, with the cheapest way there
+        paths = {(0, 0): (0.0, None)}  # the last two symbols, with the cheapest way there
         for at, sign in enumerate(written):
             paths = self._step(paths, sign, at > 0 and written[at - 1] == sign)
-        return self._end(paths)[1]
+        return "".join(letters_of(min(((cost + self.flat[(a * SYMBOLS + b) * SYMBOLS], link) for (a, b), (cost, link) in paths.items()),
+                                      key=lambda way: way[0])[1]))
+
+    @staticmethod
+    def _moves(sign: str, again: bool) -> list[tuple[str, int, float]]:
+        """Letters that a sign may stand for, or none, with their symbols and costs. The sign may repeat the last one."""
+        if sign.isalpha():
+            moves = [(sign, 0.0)] + ([("", REPEATED)] if again else [])
+        else:
+            moves = [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
+            moves.append(("", (REPEATED if again else ADDED) if sign in LOOKALIKES else INSERTED))
+        return [(letter, symbol(letter) if letter else 0, cost) for letter, cost in moves]
 
     def _step(self, paths: dict, sign: str, again: bool) -> dict:
-        """The cheapest ways after one more sign, which may repeat the last one."""
+        """The cheapest ways after one more sign of a word."""
         flat = self.flat
         if len(paths) == 1 and not again and sign.isalpha():
-            ((a, b), (cost, text)), = paths.items()
+            ((a, b), (cost, link)), = paths.items()
             c = symbol(sign)
-            return {(b, c): (cost + flat[(a * SYMBOLS + b) * SYMBOLS + c], text + sign)}
-        moves = []
-        if sign.isalpha():
-            moves.append((sign, 0.0))
-            if again:
-                moves.append(("", REPEATED))
-        else:
-            moves += [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
-            moves.append(("", (REPEATED if again else ADDED) if sign in LOOKALIKES else INSERTED))
-        coded = [(letter, symbol(letter) if letter else 0, extra) for letter, extra in moves]
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, text) in paths.items():
+            return {(b, c): (cost + flat[(a * SYMBOLS + b) * SYMBOLS + c], (link, sign))}
+        coded = self._moves(sign, again)
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (cost, link) in paths.items():
             for letter, c, extra in coded:
-                if letter:
-                    key, total, so_far = (b, c), cost + extra + flat[(a * SYMBOLS + b) * SYMBOLS + c], text + letter
-                else:
-                    key, total, so_far = (a, b), cost + extra, text
+                key = (b, c) if letter else (a, b)
+                total = cost + extra + (flat[(a * SYMBOLS + b) * SYMBOLS + c] if letter else 0.0)
                 if key not in reached or total < reached[key][0]:
-                    reached[key] = total, so_far
+                    reached[key] = total, (link, letter) if letter else link
         return reached
 
-    def _end(self, paths: dict) -> tuple[float, str]:
-        return min((cost + self.flat[(a * SYMBOLS + b) * SYMBOLS], text) for (a, b), (cost, text) in paths.items())
-
     def divide(self, letters: list[str]) -> set[str]:
-        """The likeliest words behind a run of single letters, each with the signs that touch it."""
-        best: list[tuple[float, int, set[str]]] = [(0.0, 0, set())] + [(math.inf, 0, set())] * len(letters)
-        for start in range(len(letters)):
-            paths, written = {(0, 0): (best[start][0], "")}, ""
-            for stop in range(start + 1, min(start + SPREAD_WORD, len(letters)) + 1):
-                for sign in letters[stop - 1]:
-                    paths = self._step(paths, sign, written.endswith(sign))
-                    written += sign
-                cost, restored = self._end(paths)
-                words = {w for w in (written.strip(_EDGES), restored) if w}
-                if self.listed is not None and self.report(words):
-                    cost -= LISTED
-                if cost < best[stop][0]:
-                    best[stop] = cost, start, words
-        found, at = set(), len(letters)
-        while at:
-            _, at, words = best[at]
-            found |= words
-        return found
+        """The likeliest words behind a run of single letters, each with the signs that touch it.
+
+        A word may end behind any letter. Paths also keep their place in the tree of listed
+        words, so that one of any length is recognised at its end.
+        """
+        flat, tree = self.flat, self.tree
+        paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
+        last = ""
+        for at, signs in enumerate(letters, 1):
+            for sign in signs:
+                fresh, more = self._moves(sign, False), self._moves(sign, sign == last)
+                reached: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
+                for (a, b, node), (cost, link) in paths.items():
+                    for letter, c, extra in more if b else fresh:
+                        if letter:
+                            key, way = (b, c, tree.step(node, letter)), (link, letter)
+                            total = cost + extra + flat[(a * SYMBOLS + b) * SYMBOLS + c]
+                        else:
+                            key, way, total = (a, b, node), link, cost + extra
+                        if key not in reached or total < reached[key][0]:
+                            reached[key] = total, way
+                paths, last = reached, sign
+            cost, link = min(((cost + flat[(a * SYMBOLS + b) * SYMBOLS] - LISTED * (node in tree.ends), link)
+                              for (a, b, node), (cost, link) in paths.items()), key=lambda way: way[0])
+            if (0, 0, 0) not in paths or cost <= paths[0, 0, 0][0]:
+                paths[0, 0, 0] = cost, (link, at)  # a number marks the end of a word
+        found, start, restored = set(), 0, ""
+        for letter in letters_of((link, len(letters))):
+            if isinstance(letter, str):
+                restored += letter
+            else:
+                found |= {"".join(letters[start:letter]).strip(_EDGES), restored}
+                start, restored = letter, ""
+        return found - {""}
 
     def report(self, words: set[str]) -> tuple[str, ...]:
         found = with_stems(words)
