@@ -40,3 +40,13 @@ def test_frequent_texts_do_not_deepen_the_directory(spark):
 
 def test_empty_table(spark):
     assert ed.exact_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id_are_told_apart_by_text(spark):
+    rows = [(1, "a b", 0), (1, "ab", 1), (1, "a b", 2), (2, "ab", 3), (2, "only here", 4), (3, "plain", 5), (None, "ab", 6), (4, None, 7), (5, " ", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    got = ed.without_exact_copies(docs)
+    assert got.columns == docs.columns
+    # empty texts are copies of each other, and the longer one stays
+    assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, "ab"), (1, "a b"), (2, "only here"), (3, "plain"), (5, " ")]
+    assert ed.without_exact_copies(docs.where("doc_id = 3")).count() == 1

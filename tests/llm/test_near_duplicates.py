@@ -102,3 +102,13 @@ def test_shared_signatures_across_batches():
             for part in (rows[i:i + size] for i in range(0, len(rows), size))]
         got = [(s, n) for b in nd._shared_only(batches) for s, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
         assert got == want
+
+
+def test_rows_that_share_an_id_are_told_apart_by_text_when_dropped(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, base), (1, base + " end"), (2, base + " more"), (2, "only here once and never again"), (3, None), (None, base)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, text_hash int")
+    got = nd.without_near_copies(docs)
+    assert got.columns == docs.columns
+    left = [(r.doc_id, r.text) for r in got.collect()]
+    assert len(left) == 4 and {rows[3], rows[4], rows[5]} < set(left) and len(set(left) & set(rows[:2])) == 1

@@ -19,4 +19,8 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, sf001, tmp_path):
 
 
 def test_odd_rows(spark, odd):
-    assert corpus_pipeline.run(spark, odd).count() > 0
+    docs = read(spark, odd, "documents")
+    packed = corpus_pipeline.run(spark, odd)
+    found = packed.select("doc_id").distinct()
+    assert found.join(docs, "doc_id", "left_anti").count() == 0 and 0.5 * docs.count() < found.count() < docs.count()
+    assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 4096").count() == 0

@@ -51,5 +51,16 @@ def test_a_full_sketch_loses_nothing(spark, monkeypatch):
     assert {tuple(r) for r in rp.remove_repeated_passages(docs).collect()} == brute_force(rows, 50)
 
 
+def test_rows_in_another_order_on_each_read(spark):
+    rows = made_up_rows()
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.sample(frac=1.0)  # unseeded, so no two reads are alike
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInPandas(shuffled, "doc_id long, text string")
+    assert {tuple(r) for r in rp.remove_repeated_passages(docs, 12).collect()} == brute_force(rows, 12)
+
+
 def test_empty_table(spark):
     assert rp.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -17,9 +17,10 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tsforge.llm.group_join import join_groups
 from tsforge.session import checkpoint_root, ensure_importable, materialize
 
 BUCKET_ENTRIES = 1 << 16
@@ -28,11 +29,15 @@ FREQUENT_SHARE = 8
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def text_digest() -> Column:
+    """Digest of the text without blanks, as lower-case hexadecimal digits."""
+    return F.sha2(F.translate(F.coalesce("text", F.lit("")), BLANKS, "").cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_chars, digest, key)``: the digest of the text without blanks and its first 63 bits."""
-    text = F.coalesce("text", F.lit(""))
-    digest = F.sha2(F.translate(text, BLANKS, "").cast("binary"), 256)
-    return docs.select("doc_id", F.length(text).alias("n_chars"), F.unhex(digest).alias("digest")).withColumn(
+    length = F.length(F.coalesce("text", F.lit("")))
+    return docs.select("doc_id", length.alias("n_chars"), F.unhex(text_digest()).alias("digest")).withColumn(
         "key", F.shiftrightunsigned(F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long"), 1))
 
 
@@ -104,8 +109,24 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
      .select("bucket", "page", "digest", "n_chars", "doc_id").write.parquet(index))
     found = spark.read.parquet(index).groupBy("bucket", "page").applyInArrow(
         _resolve, "digest binary, n_chars int, keep_id long, copies long")
-    groups = found.groupBy("digest").agg(
-        F.max(F.struct("n_chars", (-F.col("keep_id")).alias("id"))).alias("best"), F.sum("copies").alias("group_size"))
-    return entries.join(groups, "digest").select(
+    groups = materialize(found.groupBy("digest").agg(
+        F.max(F.struct("n_chars", (-F.col("keep_id")).alias("id"))).alias("best"), F.sum("copies").alias("group_size")))
+    return join_groups(entries, groups, "digest", "group_size").select(
         "doc_id", (-F.col("best.id")).alias("keep_id"), "group_size",
         (F.col("doc_id") == -F.col("best.id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns and one row of each group of equal texts, the longest original of the smallest ``doc_id``.
+
+    Rows that share an id are told apart by their texts. Rows without an id stay.
+    """
+    found = materialize(exact_duplicate_groups(docs).select("doc_id", F.col("text_sha256").alias("digest"), "kept"))
+    rows = docs.select("doc_id", text_digest().alias("digest"), F.struct(*docs.columns).alias("row"))
+    left = rows.join(found.where("not kept"), ["doc_id", "digest"], "left_anti")
+    again = found.where("kept").groupBy("doc_id", "digest").count().where("count > 1").drop("count")
+    if not again.isEmpty():  # several rows have both the id and the text that stay
+        order = Window.partitionBy("doc_id", "digest").orderBy(F.desc(F.length("row.text")), "row.text")
+        one = rows.join(again, ["doc_id", "digest"]).withColumn("rank", F.row_number().over(order)).where("rank = 1").drop("rank")
+        left = left.join(again, ["doc_id", "digest"], "left_anti").unionByName(one)
+    return left.select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsforge.llm.components import connected_components
+from tsforge.llm.group_join import join_groups
 from tsforge.llm.remembered import forget
 from tsforge.llm.words import NOT_BLANK, mix, word_chunks
 from tsforge.session import ensure_importable, materialize
@@ -107,8 +108,8 @@ def _describe(size: int):
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), size))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([set_id(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "set_id", "n_shingles"])
+                [batch.column(0), batch.column(2), pa.array([set_id(s) for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "text_hash", "set_id", "n_shingles"])
     return run
 
 
@@ -265,22 +266,14 @@ def cluster_links(docs: DataFrame, members: DataFrame, size: int, threshold: Fra
     return links.union(_links(docs, members, size, threshold))
 
 
-def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Link documents whose shingle sets reach a Jaccard similarity, and return their components.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words end
-    at blanks, A-Z count as a-z, and ``size`` consecutive words are a shingle.
-    Returns ``(doc_id, n_shingles, component_id)``, the component being the
-    smallest ``doc_id`` reachable by links. Documents without words, and null
-    texts, have no shingles and link with nothing; rows that repeat a
-    ``doc_id`` are returned as often as they come. Equal sets are joined as
-    one, so the number of copies does not matter.
-    """
+def _components(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, first)`` of each row; ``first`` is the id and text hash of the component's row that stays."""
     spark = docs.sparkSession
     ensure_importable(spark)
     exact = Fraction(str(threshold))
     docs = docs.select("doc_id", "text")
-    described = materialize(docs.mapInArrow(_describe(size), "doc_id long, set_id long, n_shingles long"))
+    described = materialize(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe(size), "doc_id long, text_hash long, set_id long, n_shingles long"))
     emitted = docs.select("text").mapInArrow(_emit(size, exact), "sig long, set_id long, band int")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = materialize(emitted.repartition(parts, "sig").sortWithinPartitions("sig", "set_id")
@@ -291,13 +284,40 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
     clusters = connected_components(
         shared.join(centres.where("centre < last"), "sig").select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
     members = clusters.union(clusters.select("root", "root").distinct()).toDF("set_id", "cluster")
-    holders = (described.where("n_shingles > 0").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")))
+    filled = described.where("n_shingles > 0")
+    holders = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     members = materialize(members.join(holders, "set_id"))
-    joined = connected_components(cluster_links(docs, members, size, exact))
-    named = (described.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    smallest = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    joined = connected_components(cluster_links(docs, members, size, exact)).withColumnRenamed("node", "set_id")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    sets = materialize(filled.groupBy("set_id").agg(F.min(row).alias("own"), F.count("*").alias("copies"))
+                       .join(joined, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+    roots = materialize(sets.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("sets")))
+    named = materialize(join_groups(sets, roots, "root", "sets").select("set_id", "copies", "first"))
+    columns = ["doc_id", "text_hash", "n_shingles", "first"]
+    return join_groups(filled, named, "set_id", "copies").select(*columns).unionByName(
+        described.where("n_shingles = 0").withColumn("first", F.struct("doc_id", "text_hash")).select(*columns))
+
+
+def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Link documents whose shingle sets reach a Jaccard similarity, and return their components.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words end
+    at blanks, A-Z count as a-z, and ``size`` consecutive words are a shingle.
+    Returns ``(doc_id, n_shingles, component_id)``, the component being the
+    smallest ``doc_id`` reachable by links. Documents without words, and null
+    texts, have no shingles and link with nothing; rows that repeat a
+    ``doc_id`` are returned as often as they come. Equal sets are joined as
+    one, so the number of copies does not matter.
+    """
+    return _components(docs, size, threshold).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with all its columns, and of each component only the rows with its smallest ``doc_id``.
+
+    Where rows of a component share that id, those of one text stay. Rows without an id stay.
+    """
+    gone = _components(docs, size, threshold).where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    left = rows.join(gone.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_anti")
+    return left.select(*(F.col("row")[c].alias(c) for c in docs.columns))

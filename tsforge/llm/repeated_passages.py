@@ -24,6 +24,7 @@ ANCHOR_WORDS = 10
 SKETCH_ROWS, SLICE_BITS = 2, 20
 #: Most cells of a sketch row, as a power of two. A fuller sketch passes more windows on; it never loses one.
 MAX_ROW_BITS = 30
+STARTS = pa.list_(pa.int32())
 
 
 def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +123,10 @@ def _settle(ids: np.ndarray, at: np.ndarray, h1: np.ndarray, h2: np.ndarray) ->
     return known
 
 
-def _candidates(window: int, bits: int, shared, settled: bool):
-    """Windows estimated to repeat; ``settled`` ones have their earlier copy in the same batch.
+def _candidates(window: int, bits: int, shared):
+    """Windows estimated to repeat, by their hashes, and those whose earlier copy is in the same batch, by document.
 
-    The others are at most one document's windows for each batch, so a passage
+    The former are at most one document's windows for each batch, so a passage
     found everywhere is shuffled once a batch and not once a document.
     """
     def run(batches):
@@ -139,13 +140,22 @@ def _candidates(window: int, bits: int, shared, settled: bool):
                     doc = np.searchsorted(words.bounds, starts[twice], side="right") - 1
                     found.append((ids[words.first_row + doc], (starts[twice] - words.bounds[doc]).astype(np.int32),
                                   *(words.runs(window, seed)[1][twice].view(np.int64) for seed in (0, 1))))
-            rows = [np.concatenate(c) for c in zip(*found)]
-            if len(rows[0]):
-                known = _settle(*rows) == settled
-                yield pa.RecordBatch.from_arrays([pa.array(c[known]) for c in rows], ["doc_id", "at", "h1", "h2"])
+            doc, at, h1, h2 = (np.concatenate(c) for c in zip(*found))
+            if len(doc):
+                known = _settle(doc, at, h1, h2)
+                yield _rows(doc[~known], at[~known], h1[~known], h2[~known], pa.nulls(int((~known).sum()), STARTS))
+                order = np.flatnonzero(known)[np.argsort(doc[known], kind="stable")]
+                owner, first = np.unique(doc[order], return_index=True)
+                starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(at[order]))
+                # no window has a null hash, so these rows meet no other
+                yield _rows(owner, pa.nulls(len(owner), pa.int32()), owner, pa.nulls(len(owner), pa.int64()), starts)
     return run
 
 
+def _rows(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["doc_id", "at", "h1", "h2", "starts"])
+
+
 def _without(words: list[bytes], starts: list[int], window: int) -> list[bytes]:
     removed = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(removed, starts, 1)
@@ -177,12 +187,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     bits, bitmap = repeated_cells(docs, window)
     shared = spark.sparkContext.broadcast(bitmap)
-    schema = "doc_id long, at int, h1 long, h2 long"
-    settled = docs.mapInArrow(_candidates(window, bits, shared, True), schema)
-    first = F.min("doc_id").over(Window.partitionBy("h1", "h2"))
-    others = docs.mapInArrow(_candidates(window, bits, shared, False), schema).withColumn("first", first)
-    return (settled.select("doc_id", "at").union(others.where("doc_id > first").select("doc_id", "at"))
-            .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+    found = docs.mapInArrow(_candidates(window, bits, shared), "doc_id long, at int, h1 long, h2 long, starts array<int>")
+    found = found.withColumn("first", F.min("doc_id").over(Window.partitionBy("h1", "h2")))
+    return (found.where("starts is not null or doc_id > first")
+            .groupBy("doc_id").agg(F.flatten(F.collect_list(F.coalesce("starts", F.array("at")))).alias("starts")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
