@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tsforge.llm.decontamination import without_benchmark
 from tsforge.llm.encoder import tokenizer_file
-from tsforge.llm.exact_duplicates import exact_duplicate_groups
-from tsforge.llm.near_duplicates import near_duplicate_components
+from tsforge.llm.exact_duplicates import without_exact_copies
+from tsforge.llm.near_duplicates import without_near_copies
 from tsforge.llm.packing import pack_documents
 from tsforge.llm.toxicity import without_toxic
 from tsforge.session import checkpoint_root
@@ -27,13 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
-    return docs.join(exact_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group linked by similar word shingles."""
-    found = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return without_near_copies(docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
