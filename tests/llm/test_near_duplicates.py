@@ -112,3 +112,28 @@ def test_rows_that_share_an_id_are_told_apart_by_text_when_dropped(spark):
     assert got.columns == docs.columns
     left = [(r.doc_id, r.text) for r in got.collect()]
     assert len(left) == 4 and {rows[3], rows[4], rows[5]} < set(left) and len(set(left) & set(rows[:2])) == 1
+
+
+def test_a_set_keeps_its_rarest_signatures(spark):
+    held = {1: [10, 11, 12, 13], 2: [10, 11, 12, 14], 3: [12, 13, 14], 4: [12]}
+    often = {10: 2, 11: 2, 12: 4, 13: 2, 14: 2}
+    rows = [(sig, name, 5 << 24 | (3 if name < 3 else 2), often[sig]) for name, sigs in held.items() for sig in sigs]
+    got = nd.rarest_signatures(spark.createDataFrame(rows, "sig long, set_id long, band int, often int")).collect()
+    assert {n: {r.sig for r in got if r.set_id == n} for n in held} == {1: {10, 11}, 2: {10, 11}, 3: {13, 14}, 4: set()}
+
+
+def test_shared_signatures_are_counted_across_batches(monkeypatch):
+    monkeypatch.setattr(nd, "COMMON", 6)
+    rng = random.Random(5)
+    for _ in range(300):
+        rows = sorted((rng.randrange(4), rng.randrange(12)) for _ in range(rng.randrange(30)))
+        batches, at = [], 0
+        while at < len(rows):
+            part = rows[at:at + rng.randrange(9)]
+            batches.append(part)
+            at += len(part)
+        arrow = [pa.RecordBatch.from_arrays([pa.array([r[0] for r in b], pa.int64()), pa.array([r[1] for r in b], pa.int64()),
+                                             pa.array([7] * len(b), pa.int32())], ["sig", "set_id", "band"]) for b in batches]
+        got = [tuple(r.values()) for b in nd._shared_only(iter(arrow)) for r in b.to_pylist()]
+        names = {sig: {n for s, n in rows if s == sig} for sig, _ in rows}
+        assert got == [(s, n, 7, min(6, len(names[s]))) for s in sorted(names) if len(names[s]) > 1 for n in sorted(names[s])]

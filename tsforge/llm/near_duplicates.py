@@ -5,8 +5,9 @@ Sets are compared by size band. Two linked sets of a band differ in at most
 partitions they agree on some partitions entirely. Each set therefore emits one
 signature per filled partition (of all subsets of partitions that could be
 enumerated, single ones need the fewest signatures at this threshold), and
-linked sets share some. How many they must share at least is known too, which
-removes sets that merely quote a common passage.
+linked sets share some. How many they must share at least is known too, so a set
+only needs its rarest signatures, and texts that merely quote a common passage
+or fill in the same template do not meet.
 
 Sets that share signatures form candidate clusters. A cluster is cut into
 blocks of bounded size, and each block is compared within itself and with the
@@ -22,10 +23,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsforge.llm.components import connected_components
@@ -38,6 +40,10 @@ from tsforge.session import ensure_importable, materialize
 BAND_GROWTH, SPREAD = 1.25, 1.25
 #: Bands that allow fewer differences use every shingle as a signature of its own.
 FEW_DIFFERENCES = 40
+#: Sets from which on a signature counts as common.
+COMMON = 10_000
+#: Cells, as a power of two, of the bitmap that tells which texts are needed again.
+FILTER_BITS = 23
 #: Size of a block of a cluster, in shingles; every set counts as ``SET_COST`` more.
 BLOCK_SIZE, SET_COST = 1 << 17, 128
 
@@ -138,26 +144,45 @@ def _emit(size: int, threshold: Fraction):
 def _shared_only(batches):
     """Of rows sorted by signature and set, keep one per set where several sets share the signature.
 
-    Only the last row is carried from batch to batch, so a signature may be
-    shared by any number of sets.
+    ``often`` is the number of sets that share it, or ``COMMON`` if they are more. No more
+    than so many rows are held back, so a signature may be shared by any number of sets.
     """
-    held, passed_on = None, False
-    for batch in batches:
-        rows = [c.to_numpy() for c in batch.columns]
-        if held is not None:
-            rows = [np.concatenate((h, c)) for h, c in zip(held, rows)]
+    held, flowing = [np.zeros(0, k) for k in (np.int64, np.int64, np.int32)], False
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else [np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns)]
         if not len(rows[0]):
             continue
         sig, name, _ = rows
         fresh = np.concatenate(([True], (sig[1:] != sig[:-1]) | (name[1:] != name[:-1])))
         rows = [c[fresh] for c in rows]
-        same = np.concatenate(([False], rows[0][1:] == rows[0][:-1], [False]))
-        shared = same[1:] | same[:-1]
-        after_last = bool(shared[-1]) or (len(shared) == 1 and passed_on)
-        if passed_on:
-            shared[0] = False
-        held, passed_on = [c[-1:] for c in rows], after_last
-        yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], ["sig", "set_id", "band"])
+        starts = np.flatnonzero(np.concatenate(([True], rows[0][1:] != rows[0][:-1])))
+        sizes = np.diff(np.append(starts, len(rows[0])))
+        often = np.repeat(np.minimum(sizes, COMMON), sizes).astype(np.int32)
+        if flowing:
+            often[:sizes[0]] = COMMON
+        shared = often > 1
+        if flowing:
+            shared[0] = False  # passed on before
+        if batch is not None:
+            flowing = bool(often[-1] == COMMON)
+            if not flowing:  # the next batch may go on with the last signature
+                shared[starts[-1]:] = False
+            held = [c[-1 if flowing else starts[-1]:] for c in rows]
+        yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in (*rows, often)], ["sig", "set_id", "band", "often"])
+
+
+def rarest_signatures(shared: DataFrame) -> DataFrame:
+    """``(sig, set_id)``: the signatures by which each set must meet all sets that it links with.
+
+    Linked sets have at least the needed number n of signatures in common. In an
+    order that is the same for all sets, the first common one has n - 1 others behind it in
+    both. So each set can leave out its last n - 1 signatures, which are those that
+    most sets share. Sets with fewer than n shared signatures link with nothing.
+    """
+    own = Window.partitionBy("set_id", "band")
+    return shared.select(
+        "sig", "set_id", F.expr("band & 16777215").alias("needed"), F.row_number().over(own.orderBy("often", "sig")).alias("rank"),
+        F.count("*").over(own).alias("n")).where("rank <= n - needed + 1").select("sig", "set_id")
 
 
 def _load(size: int):
@@ -231,12 +256,37 @@ def _block_count() -> Column:
     return F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK_SIZE)
 
 
+def _cell(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)).cast("int")
+
+
+def _possible(shared):
+    def run(batches):
+        bits = shared.value
+        for batch in batches:
+            cell = batch.column(2).to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(pa.array((bits[cell >> 3] >> (cell & 7) & 1).astype(bool)))
+    return run
+
+
+def possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows that are not in ``members``, so that their texts need not be shuffled.
+
+    A bitmap of fixed size marks the hashes of the members' ids. It never leaves out a member; a fuller one keeps more of the others.
+    """
+    cells = members.select(_cell("doc_id").alias("cell")).distinct().toArrow()["cell"].to_numpy()
+    bits = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
+    bits[cells] = 1
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    return docs.withColumn("cell", _cell("doc_id")).mapInArrow(_possible(shared), docs.schema)
+
+
 def _links(docs: DataFrame, members: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Links between the sets of a cluster that meet in one of their ``tasks``.
 
     ``(a, b)``: of every component found in a task, each set with the smallest one.
     """
-    loaded = docs.join(members, "doc_id").select("text", "set_id", "cluster", "tasks").mapInArrow(
+    loaded = possible_members(docs, members).join(members, "doc_id").select("text", "set_id", "cluster", "tasks").mapInArrow(
         _load(size), "set_id long, cluster long, tasks array<bigint>, shingles binary")
     return (loaded.select("cluster", F.explode("tasks").alias("task"), "set_id", "shingles")
             .groupBy("cluster", "task").applyInArrow(_compare(threshold), "a long, b long"))
@@ -276,10 +326,9 @@ def _components(docs: DataFrame, size: int, threshold: float) -> DataFrame:
         _describe(size), "doc_id long, text_hash long, set_id long, n_shingles long"))
     emitted = docs.select("text").mapInArrow(_emit(size, exact), "sig long, set_id long, band int")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = materialize(emitted.repartition(parts, "sig").sortWithinPartitions("sig", "set_id")
-                         .mapInArrow(_shared_only, "sig long, set_id long, band int"))
-    supported = shared.groupBy("set_id", "band").count().where(F.col("count") >= F.expr("band & 16777215"))
-    shared = shared.join(supported.select("set_id", "band"), ["set_id", "band"], "left_semi").select("sig", "set_id")
+    shared = emitted.repartition(parts, "sig").sortWithinPartitions("sig", "set_id").mapInArrow(
+        _shared_only, "sig long, set_id long, band int, often int")
+    shared = materialize(rarest_signatures(shared))
     centres = shared.groupBy("sig").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
     clusters = connected_components(
         shared.join(centres.where("centre < last"), "sig").select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
