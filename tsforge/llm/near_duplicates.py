@@ -262,6 +262,7 @@ def _cell(column: str) -> Column:
 
 def _possible(shared):
     def run(batches):
+        forget()
         bits = shared.value
         for batch in batches:
             cell = batch.column(2).to_numpy()
@@ -286,7 +287,8 @@ def _links(docs: DataFrame, members: DataFrame, size: int, threshold: Fraction)
 
     ``(a, b)``: of every component found in a task, each set with the smallest one.
     """
-    loaded = possible_members(docs, members).join(members, "doc_id").select("text", "set_id", "cluster", "tasks").mapInArrow(
+    # a merge join parts the filter from the next step, so that no task needs two Python workers
+    loaded = possible_members(docs, members).join(members.hint("merge"), "doc_id").select("text", "set_id", "cluster", "tasks").mapInArrow(
         _load(size), "set_id long, cluster long, tasks array<bigint>, shingles binary")
     return (loaded.select("cluster", F.explode("tasks").alias("task"), "set_id", "shingles")
             .groupBy("cluster", "task").applyInArrow(_compare(threshold), "a long, b long"))
