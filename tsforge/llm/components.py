@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsforge.llm.group_join import join_groups
 from tsforge.session import materialize
 
 
@@ -13,27 +14,31 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _lowest(links: DataFrame) -> DataFrame:
+    """The smallest neighbour of every ``a``, and its number of links."""
+    return links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("links"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(node, root)`` for every node of ``links(a, b)`` except the roots themselves.
 
     ``root`` is the smallest node reachable. Each pass hangs the larger
     neighbours of every node, then the smaller ones, onto its smallest
     neighbour, until the links form stars; the number of passes grows with the
-    logarithm of the longest path. Only minima are grouped, so a node with very
-    many links costs no task more than its share. Links with a null end and
-    loops are ignored; no links give no rows.
+    logarithm of the longest path. The links of a node with very many of them
+    stay where they are and its smallest neighbour is brought to them. Links
+    with a null end and loops are ignored; no links give no rows.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = materialize(pairs)
     before = _fingerprint(pairs)
     while before[0]:
         both = pairs.union(pairs.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        hung = (both.where("b > a").join(lowest, "a")
-                .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
+        hung = materialize(join_groups(both.where("b > a"), _lowest(both), "a", "links")
+                           .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        lowest = _lowest(hung)
         pairs = materialize(
-            hung.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            join_groups(hung, lowest, "a", "links").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select("a", "low")).distinct())
         after = _fingerprint(pairs)
         if after == before:
