@@ -79,3 +79,19 @@ def test_exact_quantiles_of_a_group_spread_over_tasks(spark):
     for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
         assert abs(getattr(out[1], name) - np.percentile(hot, p * 100)) < 1e-12
     assert out[1].n == 6000 and (out[2].q25, out[2].q50) == (1.5, 2.0) and 3 not in out
+
+
+def test_only_values_near_the_quantiles_are_ranked(spark):
+    import numpy as np
+    from tsforge.operators.profile import QUARTILES, exact_quantiles, ranked_near
+    rng = np.random.default_rng(8)
+    groups = {n: rng.normal(size=n) for n in (*range(1, 14), 40, 333, 20000)}
+    rows = [(n, float(v)) for n, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "g long, value double").repartition(6)
+    for r in exact_quantiles(df, ["g"]).collect():
+        assert r.n == r.g
+        np.testing.assert_allclose((r.q25, r.q50, r.q75), np.quantile(groups[r.g], QUARTILES), atol=1e-12)
+    ranked = ranked_near(df.where("g = 20000"), ["g"], QUARTILES).collect()
+    in_order = np.sort(groups[20000])
+    assert 0 < len(ranked) < 1000
+    assert all(in_order[r.before] == r.value and r.n == 20000 for r in ranked)

@@ -2,18 +2,19 @@
 approximate quantiles, box-plot figures, histograms and label shares.
 
 Statistics are computed on a long table ``(keys..., measure, value)`` so one
-aggregation covers every measure. Exact quantiles never hold a group's values
-in one hash map or one task: values are first counted per ``(group, value)``
-(a partial, map-side aggregate that collapses repeats), the counts are
-range-partitioned over many tasks, and each value's rank is its task offset
-plus a running count inside the task. The order statistics are then picked by
-a partially aggregated max, so a group holding most of the rows is spread
-over every task.
+aggregation covers every measure. Exact quantiles start from a sketch that
+brackets each wanted position between two values. Values outside the brackets
+are only counted where they lie; those inside are counted per ``(group, value)``,
+range-partitioned over many tasks and ranked, a value's rank being its task's
+offset plus a running count inside the task. So few values are shuffled, and a
+group holding most of the rows is spread over every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from tsforge.session import materialize, store_table
 from tsforge.sources.tables import nan_to_null
 
 QUARTILES = (0.25, 0.5, 0.75)
+#: Accuracy of the sketch that brackets quantiles; its ranks are off by a group's size over this number.
+SKETCH_ACCURACY = 1000
 
 
 def long_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
@@ -32,14 +35,47 @@ def long_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
     return long.unpivot(list(ids), list(measures), measure_col, value_col)
 
 
-def value_counts(long: DataFrame, group: Sequence[str], value_col: str = "value") -> DataFrame:
-    """``(group..., value, c)``: how often each non-null value occurs per group."""
-    return (long.where(F.col(value_col).isNotNull())
-            .groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("c")))
+def _brackets(values: DataFrame, group: Sequence[str], probs: Sequence[float], value_col: str) -> DataFrame:
+    """Per group its size ``_n`` and for every quantile a bracket ``lo, hi`` that holds the values it is made of.
+
+    ``outside`` is the number of smaller values that are in no bracket. If a
+    bracket of the sketch turns out to miss its position, as happens in very small
+    groups, the group's brackets are widened to all of its values.
+    """
+    v, margin = F.col(value_col), 3 / SKETCH_ACCURACY
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    near = store_table(values.groupBy(*group).agg(F.percentile_approx(v, ends, SKETCH_ACCURACY).alias("_near")))
+    bounds = [(F.col("_near")[2 * i], F.col("_near")[2 * i + 1]) for i in range(len(probs))]
+    inside = reduce(or_, [v.between(lo, hi) for lo, hi in bounds])
+    counted = values.join(near, list(group)).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"), F.first("_near").alias("_near"),
+        *[count.alias(f"_{name}{i}") for i, (lo, hi) in enumerate(bounds) for name, count in (
+            ("below", F.count_if(v < lo)), ("upto", F.count_if(v <= hi)), ("outside", F.count_if((v < lo) & ~inside)))])
+    at = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    held = reduce(and_, [(F.col(f"_below{i}") <= F.floor(k)) & (F.col(f"_upto{i}") > F.ceil(k)) for i, k in enumerate(at)])
+    return store_table(counted.select(*group, "_n", F.array(*[
+        F.struct(F.when(held, lo).otherwise(F.col("_min")).alias("lo"), F.when(held, hi).otherwise(F.col("_max")).alias("hi"),
+                 F.when(held, F.col(f"_outside{i}")).otherwise(0).alias("outside"))
+        for i, (lo, hi) in enumerate(bounds)]).alias("_brackets")))
+
+
+def ranked_near(long: DataFrame, group: Sequence[str], probs: Sequence[float], value_col: str = "value") -> DataFrame:
+    """``(group..., value, c, before, n)`` for the values around every quantile.
+
+    A value occurs ``c`` times in its group of ``n`` values, ``before`` of which are smaller.
+    """
+    values = long.select(*group, value_col).where(F.col(value_col).isNotNull())
+    brackets = [F.col("_brackets")[i] for i in range(len(probs))]
+    outside = F.coalesce(*[F.when(F.col(value_col).between(b["lo"], b["hi"]), b["outside"]) for b in brackets])
+    counts = (values.join(_brackets(values, group, probs, value_col), list(group))
+              .withColumn("_outside", outside).where("_outside is not null")
+              .groupBy(*group, value_col, "_outside", "_n").agg(F.count(F.lit(1)).alias("c")))
+    ranked = _ranked(counts, group, value_col)
+    return ranked.select(*group, value_col, "c", (F.col("before") + F.col("_outside")).alias("before"), F.col("_n").alias("n"))
 
 
 def _ranked(counts: DataFrame, group: Sequence[str], value_col: str) -> DataFrame:
-    """Add ``before`` (how many values of the group are smaller) and ``n``.
+    """Add ``before``: how many of the group's counted values are smaller.
 
     The count table is range-partitioned on ``(group..., value)``, so even a
     group holding most of the rows is cut over many tasks. Each task sums its
@@ -53,8 +89,7 @@ def _ranked(counts: DataFrame, group: Sequence[str], value_col: str) -> DataFram
     spread = materialize(counts.repartitionByRange(parts, *g, value_col).withColumn("_pid", F.spark_partition_id()))
     totals = spread.groupBy("_pid", *g).agg(F.sum("c").alias("_s"))
     earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *g, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"),
-                            F.sum("_s").over(Window.partitionBy(*g)).alias("n"))
+    offsets = totals.select("_pid", *g, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_pid", *g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     ranked = spread.withColumn("_in", F.coalesce(F.sum("c").over(inside), F.lit(0)))
     return (ranked.join(offsets, ["_pid", *g])
@@ -85,7 +120,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], probs: Sequence[float
 
     Returns ``group..., n, <names>`` for groups with at least one value.
     """
-    ranked = _ranked(value_counts(long, group, value_col), group, value_col)
+    ranked = ranked_near(long, group, probs, value_col)
     return ranked.groupBy(*group).agg(F.first("n").cast("bigint").alias("n"),
                                       *quantile_aggs(probs, names, value_col))
 
@@ -132,20 +167,16 @@ def box_stats(long: DataFrame, group: Sequence[str], k: float = 1.5,
     Whiskers are the furthest values within the fences, never inside the box.
     A value is an outlier exactly when it lies outside the fences.
     """
-    counts = value_counts(long, group, value_col)
-    ranked = _ranked(counts, group, value_col)
-    quart = ranked.groupBy(*group).agg(
-        F.first("n").cast("bigint").alias("n"),
-        *quantile_aggs(QUARTILES, ("q1", "median", "q3"), value_col))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
+    quart = exact_quantiles(long, group, names=("q1", "median", "q3"), value_col=value_col)
+    quart = store_table(quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "lower_fence": F.col("q1") - k * F.col("iqr"),
         "upper_fence": F.col("q3") + k * F.col("iqr"),
-    })
+    }))
     v, lf, uf = F.col(value_col), F.col("lower_fence"), F.col("upper_fence")
-    tails = counts.join(quart.select(*group, "lower_fence", "upper_fence"), list(group)).groupBy(*group).agg(
+    tails = long.join(quart.select(*group, "lower_fence", "upper_fence"), list(group)).groupBy(*group).agg(
         F.min(F.when(v >= lf, v)).alias("_lw"),
         F.max(F.when(v <= uf, v)).alias("_uw"),
-        F.sum(F.when((v < lf) | (v > uf), F.col("c")).otherwise(0)).cast("bigint").alias("n_outliers"),
+        F.count_if((v < lf) | (v > uf)).alias("n_outliers"),
     )
     out = all_groups(long, group).join(quart, list(group), "left").join(tails, list(group), "left")
     return out.select(

@@ -20,7 +20,7 @@ from tsforge.operators.profile import (
     summary_stats,
     within_fences,
 )
-from tsforge.session import materialize
+from tsforge.session import materialize, store_table
 from tsforge.sources.tables import INCIDENT_COLUMNS, INCIDENT_MEASURES, nan_to_null, read_incidents
 
 # The five delay-magnitude labels of the feed, matched exactly.
@@ -95,9 +95,10 @@ def incident_box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataF
 
 def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the per-city 1.5·IQR rule on length and, separately, on delay."""
-    fences = iqr_fences(stored_distinct(spark, data_dir, ["city_id", *QUEUE_MEASURES]), ["city_id"], QUEUE_MEASURES)
+    feed = store_table(distinct_incidents(spark, data_dir))
+    fences = iqr_fences(feed, ["city_id"], QUEUE_MEASURES)
     passed = F.array_compact(F.array(*[F.when(within_fences(c), F.lit(c)) for c in QUEUE_MEASURES]))
-    return (distinct_incidents(spark, data_dir).join(fences, "city_id")
+    return (feed.join(fences, "city_id")
             .select(F.explode(passed).alias("filter_column"), *INCIDENT_COLUMNS))
 
 
