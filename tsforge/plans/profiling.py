@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsforge.functions.scalar import first_match
@@ -249,6 +249,11 @@ def incident_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("city_id", "category", "n", (100.0 * F.col("n") / total).alias("pct"), "n_without_road")
 
 
+def named_roads(text: str) -> Column:
+    """The different road codes in a comma-separated list."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, ","), lambda c: F.trim(c)), lambda c: c != ""))
+
+
 def road_incident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads of every city by number of incidents, with the delay and queues on them.
 
@@ -256,9 +261,8 @@ def road_incident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     for every different road it names.
     """
     filled = backfill_roads(distinct_incidents(spark, data_dir))
-    codes = F.array_distinct(F.filter(F.transform(F.split("affected_roads", ","), lambda c: F.trim(c)), lambda c: c != ""))
     roads = filled.select("city_id", "backfilled", nan_to_null("delay_in_seconds").alias("delay"),
-                          nan_to_null("length_in_meters").alias("length"), F.explode(codes).alias("road"))
+                          nan_to_null("length_in_meters").alias("length"), F.explode(named_roads("affected_roads")).alias("road"))
     found = roads.groupBy("city_id", "road").agg(
         F.count("*").alias("n_incidents"), F.count_if("backfilled").alias("n_backfilled"),
         F.sum("delay").alias("total_delay"), F.avg("length").alias("mean_length"))
