@@ -71,3 +71,14 @@ def test_reliable_labelers_outweigh_a_random_one():
 
 def test_empty_table(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_known_names_can_be_given(spark):
+    rows = [f"then Zorvan Kolti{chr(97 + i % 26)} left" for i in range(30)] + [f"mr Anna Costa{chr(97 + i % 26)}" for i in range(30)]
+    rows += [f"page Grand Hotel{chr(97 + i % 26)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+
+    def named(**names):
+        return {r.doc_id for r in pd.find_personal_data(docs, **names).collect() if r.spans}
+    assert named() == set(range(30, 60))
+    assert named(given_names=["Anna", "Zorvan"]) == set(range(60))

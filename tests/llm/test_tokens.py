@@ -128,3 +128,19 @@ def test_empty_table(spark, tmp_path):
     assert packing.pack_documents(docs, enc.tokenizer_file(FILES[0])).count() == 0
     files = token_files.write_token_files(docs, tmp_path.as_uri(), enc.tokenizer_file(FILES[1]))
     assert token_files.token_file_digests(files, tmp_path.as_uri()).count() == 0
+
+
+def test_sequences_are_opened_by_number(spark, tmp_path):
+    docs, length = made_up_documents(), 4
+    folder = f"file://{tmp_path}/tokens"
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    files = token_files.write_token_files(table, folder, enc.tokenizer_file(FILES[1]), length=length).collect()
+    ids = np.concatenate([full_ids(FILES[1], t, 2) for _, t in docs])
+    for file in files:
+        count = -(-file.n_tokens // length)
+        asked = [count - 1, 0, count // 2] if count else []
+        for number, found in zip(asked, token_files.read_sequences(folder, file.name, asked), strict=True):
+            start = file.start + number * length
+            assert found.tolist() == ids[start:min(start + length, file.start + file.n_tokens)].tolist()
+            assert not found.flags.owndata
+    assert max(-(-f.n_tokens // length) for f in files) > token_files.BATCH_SEQUENCES

@@ -14,6 +14,7 @@ there are a few hundred at most.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,26 @@ NAME = r"(?<!\p{L})\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++){1,3}+(?!\p{L})"
 #: Forms of personal numbers, and of dates and measures that look like them.
 PERSONAL_NUMBER = r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
 OTHER_NUMBER = r"^[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}$|^[0-9]{2,3}(\x20[0-9]{3})+$"
-#: Frequent given names, and endings of mail hosts.
-GIVEN_NAMES = ["Anna", "Carlos", "Charles", "David", "Elizabeth", "Emma", "Hans", "James", "Jean", "John", "José", "Juan",
-               "Julia", "Karl", "Laura", "Linda", "Maria", "Marie", "Mary", "Michael", "Patricia", "Paul", "Peter", "Pierre",
-               "Richard", "Robert", "Sarah", "Sophie", "Susan", "Thomas", "William"]
-MAIL_ENDINGS = ["com", "de", "edu", "es", "eu", "fr", "gov", "info", "io", "net", "org", "pt", "uk"]
+#: Frequent given names in English, French, German, Portuguese and Spanish.
+GIVEN_NAMES = [
+    "Ahmed", "Alberto", "Alejandro", "Alexander", "Alice", "Amanda", "Amélie", "Ana", "Andrea", "Andreas", "Andrew",
+    "Angela", "Anna", "Anne", "Antoine", "Antonio", "António", "Barbara", "Beatriz", "Benjamin", "Bernd", "Birgit", "Brian",
+    "Bruno", "Camille", "Carla", "Carlos", "Carmen", "Carol", "Catarina", "Catherine", "Charles", "Charlotte", "Chloé",
+    "Christian", "Christine", "Christopher", "Claire", "Claudia", "Cristina", "Daniel", "David", "Deborah", "Diana", "Diego",
+    "Diogo", "Dominique", "Donald", "Dorothy", "Edward", "Elena", "Elizabeth", "Emily", "Emma", "Eric", "Fatima", "Felix",
+    "Fernanda", "Fernando", "Filipe", "Florian", "Francisco", "Frank", "François", "Françoise", "Friedrich", "Gabriel",
+    "George", "Gerhard", "Gonçalo", "Guillaume", "Hannah", "Hans", "Heike", "Helen", "Helena", "Henry", "Hugo", "Inês",
+    "Isabel", "Isabelle", "Jacques", "James", "Jan", "Javier", "Jean", "Jennifer", "Jessica", "Joana", "John", "Jonas",
+    "Jorge", "Joseph", "José", "João", "Juan", "Julia", "Julie", "Julien", "Jürgen", "Karen", "Karin", "Karl", "Katharina",
+    "Kevin", "Klaus", "Laura", "Lea", "Linda", "Lisa", "Louis", "Lucas", "Lucía", "Luis", "Lukas", "Luís", "Madeleine",
+    "Manuel", "Manuela", "Margaret", "Maria", "Mariana", "Marie", "Mark", "Markus", "Marta", "Martin", "Mary", "María",
+    "Mateo", "Matthew", "Maximilian", "Michael", "Michel", "Miguel", "Mohamed", "Monika", "Nancy", "Nathalie", "Nicolas",
+    "Nicole", "Nuno", "Olivia", "Olivier", "Pablo", "Patricia", "Paul", "Paula", "Paulo", "Pedro", "Peter", "Petra",
+    "Philippe", "Pierre", "Rafael", "Rebecca", "Ricardo", "Richard", "Robert", "Rosa", "Ruth", "Sabine", "Samuel", "Sandra",
+    "Sara", "Sarah", "Sebastian", "Sergio", "Sofia", "Sophie", "Stefan", "Stephen", "Steven", "Susan", "Susanne", "Teresa",
+    "Thierry", "Thomas", "Tiago", "Ursula", "Valérie", "Werner", "William", "Wolfgang"]
+#: Endings of mail hosts: those of countries have two letters, these are the common others.
+MAIL_ENDINGS = "^(?:[a-z]{2}|com|edu|gov|info|mil|net|org)$"
 #: Words that announce personal data, or something else, right before a span.
 ANNOUNCED = r"(?i)\b(?:call|card|cell|contact|fax|from|mail|mobile|mr|mrs|ms|name|phone|ssn|tel|visa)\b[^A-Za-z]*$"
 OTHER = r"(?i)\b(?:chapter|invoice|isbn|item|order|page|section|table|total|version)\b[^A-Za-z]*$"
@@ -61,7 +77,7 @@ def _is_card(span: Column) -> Column:
     return F.when(F.length(digits) <= 19, passes_luhn(digits)).otherwise(False)
 
 
-def _described(kind: str, spans: Column) -> Column:
+def _described(kind: str, spans: Column, given_names: Sequence[str] = ()) -> Column:
     """Spans with the labelers' votes (1, 0 or -1) and the features of the classifier."""
     def describe(span: Column) -> Column:
         value, before = span["value"], span["before"]
@@ -70,9 +86,9 @@ def _described(kind: str, spans: Column) -> Column:
         else:
             form = F.lit(0 if kind == "name" else 1)
         if kind == "name":
-            known = F.when(F.substring_index(value, " ", 1).isin(GIVEN_NAMES), 1).otherwise(-1)
+            known = F.when(F.substring_index(value, " ", 1).isin(*given_names), 1).otherwise(-1)
         elif kind == "email":
-            known = F.when(F.lower(F.substring_index(value, ".", -1)).isin(MAIL_ENDINGS), 1).otherwise(-1)
+            known = F.when(F.lower(F.substring_index(value, ".", -1)).rlike(MAIL_ENDINGS), 1).otherwise(-1)
         else:
             known = F.lit(0)
         context = F.when(before.rlike(ANNOUNCED), 1).when(before.rlike(OTHER), -1).otherwise(0)
@@ -120,13 +136,14 @@ def train_classifier(rows: list[tuple[tuple[str, ...], float, float]], rounds: i
     return weights
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
     """Spans of personal data in every text.
 
     ``docs`` needs ``doc_id`` and ``text``. Mail addresses, IPv4 addresses, card
     numbers with a right check digit and international phone numbers are always
     reported; other numbers and names where the trained classifier finds them
-    likelier than not, and outside the former. Returns ``(doc_id, known, spans)``:
+    likelier than not, and outside the former. ``given_names`` are known first words
+    of people's names, for corpora in other languages. Returns ``(doc_id, known, spans)``:
     arrays of ``kind``, ``start`` and ``end`` in code points, by kind in the order
     of ``KINDS`` and then start. Null and empty texts have none.
     """
@@ -139,7 +156,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         _described("card", F.filter(match_spans(text, CARD), _is_card)),
         _described("phone", F.filter(match_spans(text, PHONE), lambda s: count(_digits(s["value"])).between(9, 15))),
     ]
-    loose = [_described("number", match_spans(text, NUMBER)), _described("name", match_spans(text, NAME))]
+    loose = [_described("number", match_spans(text, NUMBER)), _described("name", match_spans(text, NAME), given_names)]
     found = docs.select("doc_id", F.concat(*strict).alias("known"), F.concat(*loose).alias("loose"))
     found = materialize(found.withColumn("loose", F.filter("loose", lambda s: ~overlaps(F.col("known"), s))))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +111,24 @@ def read_documents(folder: str, name: str) -> Iterator[tuple[int, int, list[np.n
                 yield doc, first - sum(map(len, ids)), ids
 
 
+def read_sequences(folder: str, name: str, numbers: Sequence[int]) -> list[np.ndarray]:
+    """Sequences of a file by their number from 0, without the padding that their mask marks.
+
+    Batches have a known number of sequences, so only those asked for are looked at. In a local
+    folder the file is mapped and the ids are views of it.
+    """
+    store, root = fs.FileSystem.from_uri(folder)
+    opened = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
+    with opened(f"{root}/{name}.sequences.arrows") as file:
+        batches = list(pa.ipc.open_stream(file))
+    found = []
+    for number in numbers:
+        row = batches[number // BATCH_SEQUENCES].slice(number % BATCH_SEQUENCES, 1)
+        ids, mask = (row.column(c).flatten() for c in ("ids", "mask"))
+        found.append(ids.to_numpy()[:mask.true_count])
+    return found
+
+
 def _digest(folder: str):
     def run(batches):
         for batch in batches:
