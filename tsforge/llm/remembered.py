@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
+
 Kept = TypeVar("Kept")
 _kept: dict[str, object] = {}
 
@@ -16,11 +18,16 @@ def remembered(name: str, make: Callable[[], Kept]) -> Kept:
     take room when the next one runs.
     """
     if name not in _kept:
-        _kept.clear()
+        forget()
         _kept[name] = make()
     return _kept[name]
 
 
 def forget() -> None:
-    """Free the memory of earlier operators; for those that need room but remember nothing."""
+    """Free the memory of earlier operators; for those that need room but remember nothing.
+
+    Freed memory is given back to the system, or the worker would keep it beside what comes next.
+    """
     _kept.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
