@@ -101,3 +101,32 @@ def test_rewritten_feed_is_read_anew(spark, tmp_path, job):
     assert run(spark, folder).count() == 3 == run(spark, folder).count()
     feed.where("incident_id >= 3").write.mode("overwrite").parquet(path)
     assert run(spark, folder).count() == 5
+
+
+def test_daily_batches_are_stored_in_one_pass_and_merged_one_by_one(spark, tmp_path, monkeypatch):
+    from tsforge.streaming import upsert
+    # made-up incidents, two of every day's three in the same hour; the feed received them on that day
+    rows = [(i, 5, f"2023-07-0{1 + i // 6} 1{i % 3 // 2}:00:00", None, None, float(i), None, 3.0, 4.0, None, None, None,
+             dt.datetime(2023, 7, 1 + i // 3, 9)) for i in range(12)]
+    feed, passes = spark.createDataFrame(rows + rows[:4], INCIDENTS_SCHEMA), []
+    add, table = si.DistinctIncidentStore.add, HourlyUpsertTable(spark, str(tmp_path / "u"))
+    monkeypatch.setattr(si.DistinctIncidentStore, "add", lambda self, batch: passes.append(1) or add(self, batch))
+
+    def found():
+        return {r.hour: (r.n_incidents, r.length_in_meters) for r in table.read().collect()}
+
+    def stop(spark, path):
+        touch(spark, path)
+        if "2023-07-03" in path:
+            raise InterruptedError
+
+    touch = upsert.touch
+    monkeypatch.setattr(upsert, "touch", stop)
+    with pytest.raises(InterruptedError):
+        apply_feed_in_batches(spark, feed, table)
+    # the rows of 4 July are stored, but not merged yet
+    assert len(passes) == 1 and found() == {
+        "2023-07-01 10": (4, 2.0), "2023-07-01 11": (2, 3.5), "2023-07-02 10": (2, 6.5), "2023-07-02 11": (1, 8.0)}
+    monkeypatch.setattr(upsert, "touch", touch)
+    assert apply_feed_in_batches(spark, feed, table) == ["2023-07-04"]
+    assert found()["2023-07-02 10"] == (4, 8.0) and found()["2023-07-02 11"] == (2, 9.5)

@@ -81,7 +81,7 @@ class DistinctIncidentStore:
     def add(self, batch: DataFrame) -> DataFrame:
         """Append the batch's rows not stored yet; return the months it touches."""
         rows = with_month(batch.select(*INCIDENT_COLUMNS).dropDuplicates())
-        months = rows.select("month").distinct()
+        months = with_month(batch).select("month").distinct()
         new = rows
         if self.exists():
             stored = self.read(months).withColumn("_rk", row_key())
