@@ -32,3 +32,22 @@ def test_components_of_stars_paths_and_loose_links(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_few_links_take_few_tasks(spark):
+    kept = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    context = spark.sparkContext
+    links = spark.createDataFrame([(i, i + 1) for i in range(6)], "a long, b long").coalesce(1)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        context.setJobGroup("few links", "components of a short path")
+        assert connected_components(links).count() == 6
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few links") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert tasks < 1500, tasks

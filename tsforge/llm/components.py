@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsforge.llm.group_join import join_groups
 from tsforge.session import materialize
 
+#: Links that one task handles at least, so that few links do not leave shuffle files of many tasks in every pass.
+LINKS_PER_TASK = 50_000
+
 
 def _fingerprint(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
@@ -33,13 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = materialize(pairs)
     before = _fingerprint(pairs)
     while before[0]:
+        tasks = math.ceil(before[0] / LINKS_PER_TASK)
+        pairs = pairs.coalesce(tasks)
         both = pairs.union(pairs.select("b", "a"))
         hung = materialize(join_groups(both.where("b > a"), _lowest(both), "a", "links")
-                           .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+                           .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).coalesce(tasks).distinct()).coalesce(tasks)
         lowest = _lowest(hung)
         pairs = materialize(
             join_groups(hung, lowest, "a", "links").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(lowest.select("a", "low")).distinct())
+            .union(lowest.select("a", "low")).coalesce(tasks).distinct())
         after = _fingerprint(pairs)
         if after == before:
             break
