@@ -46,6 +46,14 @@ def test_words_that_share_a_hash_are_told_apart(monkeypatch):
     assert_ids_equal_plain_ones(enc.WordEncoder(enc.tokenizer_file(FILES[1])), FILES[1], odd_texts()[:1500])
 
 
+def test_remembered_words_are_not_copied_as_they_grow():
+    words = enc.WordEncoder(enc.tokenizer_file(FILES[0]))
+    stores = [words.hashes, words.bytes, words.ids, words.byte_ends, words.id_ends]
+    before = [store.all for store in stores]
+    assert_ids_equal_plain_ones(words, FILES[0], [" ".join(f"madeup{i}x{k}" for k in range(100)) for i in range(200)])
+    assert words.hashes.size >= 20_000 and all(store.all is values for store, values in zip(stores, before, strict=True))
+
+
 def full_ids(name, text, end):
     plain = Tokenizer.from_file(enc.tokenizer_file(name))
     return np.array(plain.encode(text or "", add_special_tokens=False).ids + [end], dtype="<u4")

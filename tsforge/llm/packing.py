@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsforge.llm.encoder import encoder
+from tsforge.llm.remembered import give_back
 from tsforge.session import ensure_importable, materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -36,6 +37,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32"])
+            give_back()
     return run
 
 

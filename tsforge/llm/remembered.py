@@ -24,10 +24,12 @@ def remembered(name: str, make: Callable[[], Kept]) -> Kept:
 
 
 def forget() -> None:
-    """Free the memory of earlier operators; for those that need room but remember nothing.
-
-    Freed memory is given back to the system, or the worker would keep it beside what comes next.
-    """
+    """Free the memory of earlier operators; for those that need room but remember nothing."""
     _kept.clear()
+    give_back()
+
+
+def give_back() -> None:
+    """Give freed memory back to the system, or the worker would keep it beside what comes next."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
