@@ -1,9 +1,13 @@
 import random
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tsforge.llm import toxicity as tox
+from tsforge.llm.remembered import remembered
 
 VOCABULARY = ["river", "stone", "garden", "letter", "happy", "street", "window", "little", "coffee", "market"]
 BAD = ["zorgling", "blimpish"]  # made-up stand-ins for insults
@@ -91,6 +95,31 @@ def test_listed_words_and_stems_in_a_tree():
         "ab", "abc", "zorgl", "zorgling", "zorgly", "x-"]
 
 
+def test_words_are_counted_in_small_pieces():
+    rows = made_up_rows(2, 2 * tox.COUNTED_TEXTS + 1)
+    batch = pa.RecordBatch.from_arrays([pa.array([t for _, t, _ in rows]), pa.array([y for _, _, y in rows])], ["text", "toxic"])
+    model = SimpleNamespace(value=np.ones((tox.SYMBOLS,) * 3, dtype=np.float32))
+
+    def counted(batches):
+        total = Counter()
+        for found in batches:
+            for r in found.to_pylist():
+                total[r["word"], r["place"], "toxic"] += r["toxic"]
+                total[r["word"], r["place"], "clean"] += r["clean"]
+        return total
+
+    pieces = list(tox._word_counts("pieces", model)([batch]))
+    assert len(pieces) == 3
+    assert counted(pieces) == counted(tox._word_counts("pieces", model)(batch.slice(i, 1) for i in range(len(rows))))
+
+
+def test_letters_are_counted_without_memory_of_earlier_operators():
+    first = remembered("earlier operator", object)
+    found = next(tox._trigrams([pa.RecordBatch.from_arrays([pa.array(["river", None])], ["text"])]))
+    assert sum(found.column("n").to_pylist()) == 5
+    assert remembered("earlier operator", object) is not first
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "river")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

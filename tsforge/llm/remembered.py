@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -9,6 +10,8 @@ import pyarrow as pa
 
 Kept = TypeVar("Kept")
 _kept: dict[str, object] = {}
+#: The C library's own call for it, where it has one. Without it, room between blocks in use stays with the worker.
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)
 
 
 def remembered(name: str, make: Callable[[], Kept]) -> Kept:
@@ -31,5 +34,6 @@ def forget() -> None:
 
 def give_back() -> None:
     """Give freed memory back to the system, or the worker would keep it beside what comes next."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)

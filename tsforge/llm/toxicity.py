@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tsforge.llm.remembered import remembered
+from tsforge.llm.remembered import forget, remembered
 from tsforge.session import ensure_importable
 
 #: Letters that a digit or sign may stand for.
@@ -40,6 +40,8 @@ LISTED = 10.0
 #: Longer words also count under their first letters, so that a stem covers its inflections.
 STEMS = (5, 7)
 REMEMBERED = 500_000
+#: Texts whose words are counted together. The counts take room in a worker until they are passed on.
+COUNTED_TEXTS = 200
 
 _ALONE = r"(?>(?:[^\w\s]|_)*+[^\W_](?:[^\w\s]|_)*+(?!\S)|\S(?!\S))"
 _SPREAD = re.compile(rf"(?<!\S){_ALONE}(?:\s++{_ALONE}){{2,}}+")
@@ -60,6 +62,7 @@ def _symbols(text: str) -> np.ndarray:
 
 
 def _trigrams(batches):
+    forget()
     counts = np.zeros(SYMBOLS ** 3, dtype=np.int64)
     for batch in batches:
         for text in batch.column(0):
@@ -247,7 +250,7 @@ def _restorer(model: str, costs: np.ndarray, listed: frozenset[str] | None = Non
 def _word_counts(model: str, shared):
     """Words of clean texts with their number, and words of toxic ones with the places where they stand."""
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, COUNTED_TEXTS) for b in batches for at in range(0, b.num_rows, COUNTED_TEXTS)):
             restorer, toxic, clean = _restorer(model, shared.value), Counter(), Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if label:
